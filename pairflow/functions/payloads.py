@@ -28,6 +28,7 @@ FIELDS = {
     "smap": ("map<string,bigint>", pa.map_(pa.string(), pa.int64())),
     "n_items": ("int", pa.int32()),
     "str": ("string", pa.string()),
+    "item_texts": ("array<string>", pa.list_(pa.string())),
 }
 
 
@@ -70,6 +71,8 @@ def describe(payload: bytes | None, fields: tuple[str, ...]) -> dict:
         if "smap" in out and all(
                 k.kind == "string" and v.kind == "int" for k, v in node.value):
             out["smap"] = list(_last_by_key(node).items())
+    if kind == "list" and "item_texts" in out:
+        out["item_texts"] = [tb.canonical_text(x) for x in node.value]
     if kind in ("list", "map") and "n_items" in out:
         out["n_items"] = len(node.value)
     return out
@@ -140,6 +143,21 @@ def decode(col: Column | str, *fields: str) -> Column:
     return F.struct(*parts)
 
 
+def is_string_payload(col: Column | str) -> Column:
+    """True for a well-formed string payload: code 07 and a length that
+    accounts for exactly the remaining bytes."""
+    c = F.col(col) if isinstance(col, str) else col
+    n = F.length(c)
+    len32 = F.conv(F.hex(F.substring(c, 2, 4)), 16, 10).cast("bigint")
+    return F.coalesce((first_code(c) == tb.STRING) & (n >= 5) & (len32 == n - 5), F.lit(False))
+
+
+def string_payload(col: Column | str) -> Column:
+    """The decoded text of a well-formed string payload, else null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(is_string_payload(c), F.decode(F.substring(c, 6, 2**31 - 1), "UTF-8"))
+
+
 def _json_string(s: Column) -> Column:
     """The JSON string literal of a text, quotes included."""
     return F.regexp_extract(F.to_json(F.array(s)), r"^\[(.*)\]$", 1)
@@ -186,6 +204,11 @@ def encode_int(n: Column) -> Column:
         F.concat(_code(tb.LONG), int64_be(n)))
 
 
+def encode_int32(n: Column) -> Column:
+    """Code 03 and the 4-byte big-endian value."""
+    return F.concat(_code(tb.INT), int32_be(n))
+
+
 def encode_string_list(arr: Column) -> Column:
     """Code 08, the item count and each item as a string payload."""
     items = F.aggregate(arr, F.lit(b"").cast("binary"),

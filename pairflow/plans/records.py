@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairflow.functions.payloads import decode, payload_hex
+from pairflow.functions import typedbytes as tb
+from pairflow.functions.payloads import decode, is_string_payload, payload_hex, string_payload
 from pairflow.operators import jobs
 from pairflow.operators.pairs import with_positions
+from pairflow.operators.sketches import heavy_hitters
 from pairflow.session import fresh_path, read_table
 
 SUM_SCHEMA = "key_kind string, key_text string, total decimal(38,0), n bigint"
@@ -163,10 +165,11 @@ def record_kind_counters(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ string-key reducers
 
 def _string_keyed(records: DataFrame, *value_fields: str) -> DataFrame:
-    d = distinct_records(records).select(
-        decode("key_tb", "kind", "str").alias("k"),
-        decode("value_tb", *value_fields).alias("v"))
-    return d.where(F.col("k.kind") == "string").select(F.col("k.str").alias("key"), "v")
+    """Records whose key is a well-formed string (decoded by Spark
+    expressions), with the chosen fields of the value."""
+    d = distinct_records(records).where(is_string_payload("key_tb"))
+    return d.select(string_payload("key_tb").alias("key"),
+                    decode("value_tb", *value_fields).alias("v"))
 
 
 def reduce_iterator(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,9 +233,8 @@ def sort_keys(keys: DataFrame, key: str, output_path: str, partitions: int | Non
 
 def sort_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct well-formed string keys in UTF-8 byte order with positions."""
-    d = distinct_records(records_table(spark, base_dir)).select(
-        decode("key_tb", "kind", "str").alias("k"))
-    keys = d.where(F.col("k.kind") == "string").select(F.col("k.str").alias("key"))
+    d = distinct_records(records_table(spark, base_dir)).where(is_string_payload("key_tb"))
+    keys = d.select(string_payload("key_tb").alias("key"))
     return sort_keys(keys, "key", fresh_path(spark, "sort_by_key")).select("key", "pos")
 
 
@@ -257,3 +259,227 @@ def group_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
                           "value_tb").agg(F.count(F.lit(1)).alias("c"))
     return per_value.groupBy("key_kind", "key_text").agg(
         F.sum("c").cast("bigint").alias("n"), F.count(F.lit(1)).alias("values"))
+
+
+# ------------------------------------------------------------------ value views
+
+def _values(records: DataFrame, *fields: str) -> DataFrame:
+    return distinct_records(records).select(
+        "file_path", "record_pos", decode("value_tb", *fields).alias("v"))
+
+
+def flat_map_words(records: DataFrame) -> DataFrame:
+    """Emit each word of every string value with its 1-based position among
+    the pieces split at single spaces (empty pieces are counted, not emitted)."""
+    d = _values(records, "kind", "str").where(F.col("v.kind") == "string")
+    pieces = d.select("file_path", "record_pos",
+                      F.posexplode(F.split(F.col("v.str"), " ", -1)).alias("p", "word"))
+    return pieces.where(F.col("word") != "").select(
+        "file_path", "record_pos", (F.col("p") + 1).cast("int").alias("pos"), "word")
+
+
+def flat_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every string value, zero or more per record."""
+    return flat_map_words(records_table(spark, base_dir))
+
+
+def to_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two-item list values as (pair_key, pair_value) canonical texts; every
+    list of another length is reported with ok false (the quarantine form)."""
+    d = _values(records_table(spark, base_dir), "kind", "item_texts").where(
+        F.col("v.kind") == "list")
+    items = F.col("v.item_texts")
+    ok = F.size(items) == 2
+    return d.select("file_path", "record_pos",
+                    F.when(ok, F.element_at(items, 1)).alias("pair_key"),
+                    F.when(ok, F.element_at(items, 2)).alias("pair_value"),
+                    ok.alias("ok"))
+
+
+def coerce_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numbers reduced to the writable types: ints to 64-bit, floats to
+    double, list leaves (at any depth) flattened to doubles."""
+    d = _values(records_table(spark, base_dir), "kind", "ival", "dval", "dvals")
+    kind = F.col("v.kind")
+    keep = kind.isin("int", "double") | ((kind == "list") & F.col("v.dvals").isNotNull())
+    return d.where(keep).select(
+        "file_path", "record_pos",
+        F.col("v.ival").alias("as_long"),
+        F.col("v.dval").alias("as_double"),
+        F.col("v.dvals").alias("as_doubles"))
+
+
+def decode_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List values of int items decoded to native arrays (the empty map, the
+    old writer's empty list, decodes to an empty array)."""
+    d = _values(records_table(spark, base_dir), "ivals").where(F.col("v.ivals").isNotNull())
+    items = F.col("v.ivals")
+    return d.select("file_path", "record_pos", items.alias("items"),
+                    F.size(items).cast("int").alias("n"),
+                    F.try_element_at(items, F.lit(1)).cast("double").alias("first_value"))
+
+
+def string_int_maps(records: DataFrame) -> DataFrame:
+    """Map values with string keys and int values; the last repeated key wins."""
+    d = _values(records, "smap", "n_items").where(F.col("v.smap").isNotNull())
+    return d.select("file_path", "record_pos", F.col("v.smap").alias("m"),
+                    F.col("v.n_items").cast("int").alias("n_entries"))
+
+
+def entries_to_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Serialized entry lists turned into maps, last duplicate key winning."""
+    return string_int_maps(records_table(spark, base_dir))
+
+
+def map_to_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map values exploded into entries positioned by the key's UTF-8 order."""
+    m = string_int_maps(records_table(spark, base_dir))
+    e = m.select("file_path", "record_pos",
+                 F.posexplode(F.array_sort(F.map_entries("m"))).alias("p", "e"))
+    return e.select("file_path", "record_pos", (F.col("p") + 1).cast("int").alias("pos"),
+                    F.col("e.key").alias("key"), F.col("e.value").alias("value"))
+
+
+# ------------------------------------------------------------------ schema inference
+
+def _merge_type_names(names: list[str], side: str) -> str:
+    t = tb.VOID
+    for n in names:
+        t = tb.merge_types(t, tb.CONFLICT if n == tb.CONFLICT else tb.parse_type_name(n))
+    if side == "key":
+        if t == tb.CONFLICT or tb.has_non_string_map_key(t):
+            return "binary"
+    elif t == tb.CONFLICT:
+        return "variant"
+    return tb.type_name(t)
+
+
+def infer_pair_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One key type and one value type per dataset, widened where allowed:
+    ints to the widest int, floats to double, collections item-wise; a value
+    conflict is variant, a key conflict (or a map key that is not a string)
+    binary.  Malformed payloads are skipped."""
+    d = distinct_records(records_table(spark, base_dir)).select(
+        dataset_of().alias("dataset"),
+        decode("key_tb", "type").alias("k"), decode("value_tb", "type").alias("v"))
+    # The distinct type names per dataset are few, whatever the data size.
+    per_type = d.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.collect_set("k.type").alias("key_types"),
+        F.collect_set("v.type").alias("value_types"))
+    merge_key = F.udf(lambda ns: _merge_type_names(sorted(ns), "key"), "string")
+    merge_value = F.udf(lambda ns: _merge_type_names(sorted(ns), "value"), "string")
+    return per_type.select("dataset", merge_key("key_types").alias("key_type"),
+                           merge_value("value_types").alias("value_type"), "records")
+
+
+# ------------------------------------------------------------------ data quality
+
+def malformed_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Malformed key and value payloads per dataset by the first fault found."""
+    d = distinct_records(records_table(spark, base_dir)).select(
+        dataset_of().alias("dataset"),
+        decode("key_tb", "fault").alias("k"), decode("value_tb", "fault").alias("v"))
+    sides = d.select("dataset", F.explode(F.array(
+        F.struct(F.lit("key").alias("side"), F.col("k.fault").alias("fault")),
+        F.struct(F.lit("value").alias("side"), F.col("v.fault").alias("fault")))).alias("s"))
+    return (sides.where(F.col("s.fault").isNotNull())
+            .groupBy("dataset", F.col("s.side").alias("side"), F.col("s.fault").alias("fault"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def key_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dataset, how concentrated records are on the most frequent raw key."""
+    d = distinct_records(records_table(spark, base_dir)).select(
+        dataset_of().alias("dataset"), "key_tb")
+    per_key = d.groupBy("dataset", "key_tb").agg(F.count(F.lit(1)).alias("c"))
+    hexed = per_key.select("dataset", payload_hex("key_tb").alias("key_hex"), "c")
+    out = hexed.groupBy("dataset").agg(
+        F.sum("c").cast("bigint").alias("records"),
+        F.count(F.lit(1)).alias("keys"),
+        F.min_by("key_hex", F.struct(-F.col("c"), F.col("key_hex"))).alias("top_key_hex"),
+        F.max("c").alias("top_records"))
+    return out.select("dataset", "records", "keys", "top_key_hex", "top_records",
+                      (F.col("top_records") / F.col("records")).alias("top_share"))
+
+
+def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files, rows, records, payload bytes and repeats of every dataset."""
+    raw = records_table(spark, base_dir)
+    per_record = raw.groupBy("file_path", "record_pos").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first(F.length("key_tb")).alias("kb"),
+        F.first(F.length("value_tb")).alias("vb"),
+        F.first(is_string_payload("key_tb").cast("int")).alias("sk"))
+    per_file = per_record.groupBy("file_path").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("records"),
+        F.sum("kb").alias("kb"), F.sum("vb").alias("vb"), F.max("vb").alias("mvb"),
+        F.sum("sk").alias("sk"))
+    per_ds = per_file.groupBy(dataset_of().alias("dataset")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum("kb").cast("bigint").alias("key_bytes"),
+        F.sum("vb").cast("bigint").alias("value_bytes"),
+        F.max("mvb").cast("bigint").alias("max_value_bytes"),
+        F.sum("sk").alias("sk"))
+    return per_ds.select("dataset", "files", "rows", "records", "key_bytes", "value_bytes",
+                         "max_value_bytes",
+                         (F.col("sk") / F.col("records")).cast("double").alias("string_key_share"))
+
+
+def dedupe(records: DataFrame, clean_path: str) -> DataFrame:
+    """Write the clean record table (each record once, all four columns) and
+    report, per file, the rows read, kept and removed.  The written table is a
+    pure function of the input, so a rerun gives the same table."""
+    clean = distinct_records(records).select("file_path", "record_pos", "key_tb", "value_tb")
+    jobs.publish(clean.sortWithinPartitions("file_path", "record_pos"), clean_path,
+                 overwrite=True, name="dedupe_records")
+    per_record = records.groupBy("file_path", "record_pos").agg(F.count(F.lit(1)).alias("c"))
+    return per_record.groupBy("file_path").agg(
+        F.sum("c").cast("bigint").alias("rows_in"),
+        F.count(F.lit(1)).alias("rows_out")).select(
+        "file_path", "rows_in", "rows_out", (F.col("rows_in") - F.col("rows_out")).alias("repeats"))
+
+
+def dedupe_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove records read twice, writing a clean table, with a per-file report."""
+    return dedupe(records_table(spark, base_dir), fresh_path(spark, "clean_records"))
+
+
+# ------------------------------------------------------------------ approximate
+
+def approx_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct raw key payloads per dataset from an HLL sketch (about 0.8%
+    standard error; small sets are counted exactly by the sketch's list mode)."""
+    d = records_table(spark, base_dir).select(dataset_of().alias("dataset"), "key_tb")
+    return d.groupBy("dataset").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("key_tb", 14)).cast("bigint").alias("approx_keys"))
+
+
+HEAVY_COUNTERS = 4000
+
+
+def approx_top_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heavy-hitter raw keys over all distinct records, from mergeable
+    Misra-Gries summaries (undercount at most N/4001): keys of at least 1% of
+    records are always reported, keys under 0.5% never."""
+    keys = distinct_records(records_table(spark, base_dir)).select("key_tb")
+    keys = jobs.materialize(keys)
+    n = keys.count()
+    hh = heavy_hitters(keys, "key_tb", HEAVY_COUNTERS)
+    return hh.where(F.col("est") >= F.lit(0.0075 * n)).select(
+        payload_hex("key_tb").alias("key_hex"), "est")
+
+
+def approx_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartiles and tail of int values per string key with at
+    least 1,000 values (rank error at most n/10000; partial on the map side)."""
+    d = (_string_keyed(records_table(spark, base_dir), "kind", "ival")
+         .where(F.col("v.kind") == "int").select("key", F.col("v.ival").alias("x")))
+    q = d.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("x", [0.25, 0.5, 0.9, 0.99], 10000).alias("q"))
+    return q.where(F.col("n") >= 1000).select(
+        "key", "n", *[F.col("q")[i].cast("bigint").alias(a)
+                      for i, a in enumerate(["p25", "p50", "p90", "p99"])])
