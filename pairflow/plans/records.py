@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from pairflow.functions import typedbytes as tb
 from pairflow.functions.payloads import decode, is_string_payload, payload_hex, string_payload
 from pairflow.operators import jobs
-from pairflow.operators.pairs import with_positions
+from pairflow.operators import pairs as pairops
+from pairflow.operators.pairs import ERROR, STATUS, split_status, with_positions
 from pairflow.operators.sketches import heavy_hitters
 from pairflow.session import fresh_path, read_table
+from pairflow.sources.tables import read_table as read_table_as
+from pairflow.sources.tables import write_table
 
 SUM_SCHEMA = "key_kind string, key_text string, total decimal(38,0), n bigint"
 COUNT_SCHEMA = "key_kind string, key_text string, n bigint"
@@ -483,3 +486,82 @@ def approx_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.where(F.col("n") >= 1000).select(
         "key", "n", *[F.col("q")[i].cast("bigint").alias(a)
                       for i, a in enumerate(["p25", "p50", "p90", "p99"])])
+
+
+# ------------------------------------------------------------------ quarantine
+
+def canonical_pair_mapper(row: dict):
+    """Mapper: emit (key, value) as canonical texts; raise on a malformed
+    payload, naming the side ('key' or 'value') and the fault."""
+    try:
+        key = tb.parse(row["key_tb"])
+    except tb.Malformed as exc:
+        raise ValueError(f"key: {exc.fault}") from None
+    try:
+        value = tb.parse(row["value_tb"])
+    except tb.Malformed as exc:
+        raise ValueError(f"value: {exc.fault}") from None
+    yield tb.canonical_text(key), tb.canonical_text(value)
+
+
+def quarantine_job(records: DataFrame, output_path: str, quarantine_path: str) -> jobs.JobResult:
+    """Run the mapper under the quarantine policy: a failing call's output is
+    dropped and its record set aside.  Good pairs are published to
+    ``output_path``, failing records (raw payloads and the side that failed)
+    to ``quarantine_path``; counter records.bad counts them exactly, from the
+    materialised tagged rows."""
+    d = distinct_records(records).select("file_path", "record_pos", "key_tb", "value_tb")
+    tagged = pairops.flat_map(d, canonical_pair_mapper, "key string, value string", on_error="quarantine",
+                      keep=["file_path", "record_pos", "key_tb", "value_tb"])
+    tagged = jobs.materialize(tagged.withColumn(
+        "error_kind", F.when(F.col(STATUS) == "error", F.regexp_extract(ERROR, "^(key|value):", 1))))
+    good, bad = split_status(tagged)
+    jobs.publish(good.select("key", "value"), output_path, name="quarantine_job")
+    jobs.publish(bad.select("file_path", "record_pos", "key_tb", "value_tb", "error_kind"),
+                 quarantine_path, name="quarantine_records")
+    counters = jobs.counters_from(tagged, "records",
+                                  bad=(F.col(STATUS) == "error").cast("int"),
+                                  good=(F.col(STATUS) == "ok").cast("int"))
+    status = tagged.select("file_path", "record_pos", (F.col(STATUS) == "error").alias("quarantined"),
+                           "error_kind")
+    return jobs.JobResult(output_path, status, counters)
+
+
+def bad_record_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status of every record under the quarantine policy."""
+    return quarantine_job(records_table(spark, base_dir), fresh_path(spark, "good_pairs"),
+                          fresh_path(spark, "quarantined")).output
+
+
+# ------------------------------------------------------------------ export / rerun
+
+EXPORT_TARGETS = (("csv", "result.csv.gz"), ("tsv", "result.tsv"), ("json", "result.json"),
+                  ("parquet", "result.parquet"))
+
+
+def export_and_read_back(result: DataFrame, root: str, schema: str = SUM_SCHEMA) -> DataFrame:
+    """Write ``result`` to one new target per format (chosen by extension,
+    gzip by suffix) and read each back with the declared schema."""
+    spark = result.sparkSession
+    out = None
+    for fmt, name in EXPORT_TARGETS:
+        target = f"{root}/{name}"
+        write_table(result, target)
+        back = read_table_as(spark, target, schema).select(F.lit(fmt).alias("fmt"), "*")
+        out = back if out is None else out.unionByName(back)
+    return out
+
+
+def table_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sum-by-key result exported as csv.gz, tsv, json and parquet and read back."""
+    res = sum_by_key(records_table(spark, base_dir), fresh_path(spark, "sum_by_key"))
+    return export_and_read_back(res.output, fresh_path(spark, "exports"))
+
+
+def rerun_sum_by_key(records: DataFrame, output_path: str) -> DataFrame:
+    """Rerun the sum-by-key job over the records under /data/pairs/ into an
+    output directory that may already exist: the old directory (older result,
+    stray files, a stopped run's leftovers) is replaced whole and the new
+    result published with one _SUCCESS marker."""
+    pairs = records.where(F.col("file_path").startswith("/data/pairs/"))
+    return sum_by_key(pairs, output_path, overwrite=True, name="sum_by_key_rerun").output
