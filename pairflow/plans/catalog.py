@@ -12,6 +12,7 @@ no report joins directories with files pairwise.
 
 from __future__ import annotations
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from pairflow.functions import paths as P
 from pairflow.operators import jobs
 from pairflow.operators.globs import glob_join
 from pairflow.session import fresh_path, read_table
+from pairflow.sources.files import filesystem
 
 ENTRY_COLUMNS = ["path", "fs_id", "kind", "bytes", "modified", "accessed", "replication",
                  "block_size", "owner", "grp", "permission", "listed_at"]
@@ -267,3 +269,100 @@ def path_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return j.select("path", F.col("bytes").cast("bigint").alias("bytes"),
                     F.date_trunc("millisecond", "modified").alias("modified"),
                     F.when(F.col("kind").isNull(), "missing").otherwise("ok").alias("status"))
+
+
+# ------------------------------------------------------------------ daily merge
+
+UPSERT_COLUMNS = ["path", "kind", "bytes", "modified", "listed_at", "first_seen", "versions",
+                  "changed"]
+_STATE = ("path string, kind string, bytes bigint, modified timestamp, listed_at timestamp, "
+          "first_seen timestamp, first_bytes bigint, first_modified timestamp, versions bigint")
+
+
+class CrawlCatalog:
+    """A catalog table merged from one crawl batch (a UTC day of listings)
+    at a time.
+
+    Versions live in ``<path>/v=<day>``; a marker ``<path>/_merged/<day>`` is
+    written after a version is complete, so a restart resumes with the first
+    day without a marker.  Merging is idempotent: only listings later than a
+    path's current row can replace it or add a version, so merging a day
+    again changes nothing.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def merged_days(self) -> list[str]:
+        fs, base = filesystem(self.path + "/_merged")
+        infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+        return sorted(i.base_name for i in infos if i.type == pafs.FileType.File)
+
+    def _mark(self, day: str) -> None:
+        fs, base = filesystem(self.path + "/_merged")
+        fs.create_dir(base, recursive=True)
+        with fs.open_output_stream(f"{base}/{day}"):
+            pass
+
+    def state(self, spark: SparkSession) -> DataFrame:
+        days = self.merged_days()
+        if not days:
+            return spark.createDataFrame([], _STATE)
+        return spark.read.parquet(f"{self.path}/v={days[-1]}")
+
+    def merge(self, batch: DataFrame, day: str) -> None:
+        """Merge one day's listings into the newest merged version."""
+        spark = batch.sparkSession
+        old = self.state(spark)
+        known = old.select("path", F.col("listed_at").alias("old_at"))
+        fresh = (batch.join(known, "path", "left")
+                 .where(F.col("old_at").isNull() | (F.col("listed_at") > F.col("old_at"))))
+        cols = ["kind", "bytes", "modified", "listed_at"]
+        agg = fresh.groupBy("path").agg(
+            F.max_by(F.struct(*cols), "listed_at").alias("last"),
+            F.min_by(F.struct(*cols), "listed_at").alias("first"),
+            F.count_distinct("listed_at").alias("n"))
+        j = old.alias("o").join(agg.alias("b"), "path", "full")
+        has_new = F.col("b.last").isNotNull()
+        has_old = F.col("o.listed_at").isNotNull()
+        merged = j.select(
+            "path",
+            F.when(has_new, F.col("b.last.kind")).otherwise(F.col("o.kind")).alias("kind"),
+            F.when(has_new, F.col("b.last.bytes")).otherwise(F.col("o.bytes")).alias("bytes"),
+            F.when(has_new, F.col("b.last.modified")).otherwise(F.col("o.modified")).alias("modified"),
+            F.when(has_new, F.col("b.last.listed_at")).otherwise(F.col("o.listed_at")).alias("listed_at"),
+            F.when(has_old, F.col("o.first_seen")).otherwise(F.col("b.first.listed_at")).alias("first_seen"),
+            F.when(has_old, F.col("o.first_bytes")).otherwise(F.col("b.first.bytes")).alias("first_bytes"),
+            F.when(has_old, F.col("o.first_modified")).otherwise(F.col("b.first.modified"))
+            .alias("first_modified"),
+            (F.coalesce(F.col("o.versions"), F.lit(0)) + F.coalesce(F.col("b.n"), F.lit(0)))
+            .cast("bigint").alias("versions"))
+        merged.write.mode("overwrite").parquet(f"{self.path}/v={day}")
+        self._mark(day)
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        s = self.state(spark)
+        changed = ~(F.col("bytes").eqNullSafe(F.col("first_bytes"))
+                    & F.col("modified").eqNullSafe(F.col("first_modified")))
+        return s.select("path", "kind", "bytes", "modified", "listed_at", "first_seen", "versions",
+                        changed.alias("changed"))
+
+
+def merge_daily_crawls(entries: DataFrame, catalog: CrawlCatalog) -> DataFrame:
+    """Merge every not yet merged day of listings, in day order."""
+    spark = entries.sparkSession
+    day = F.date_format(F.col("listed_at"), "yyyy-MM-dd")
+    days = [r[0] for r in entries.select(day.alias("d")).distinct().orderBy("d").collect()]
+    done = set(catalog.merged_days())
+    last = max(done) if done else ""
+    cols = ["path", "kind", "bytes", "modified", "listed_at"]
+    for d in days:
+        if d in done or d <= last:
+            continue
+        catalog.merge(entries.where(day == d).select(*cols), d)
+    return catalog.report(spark)
+
+
+def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's crawl merged into a persistent catalog with history columns."""
+    return merge_daily_crawls(listings(spark, base_dir), CrawlCatalog(fresh_path(spark, "crawl_catalog")))
