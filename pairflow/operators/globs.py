@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairflow.functions.paths import ancestors, depth, glob_anchor, glob_regex
+from pairflow.functions.paths import ancestors, glob_anchor, glob_regex
+
+
+def _segments(col: str):
+    """Number of "/"-separated pieces (the root "/" has two empty ones)."""
+    return F.size(F.split(F.col(col), "/"))
 
 
 def glob_join(patterns: DataFrame, pattern_col: str, paths: DataFrame, path_col: str) -> DataFrame:
@@ -22,8 +27,9 @@ def glob_join(patterns: DataFrame, pattern_col: str, paths: DataFrame, path_col:
     names starting with ``_`` or ``.`` can match.
     """
     p = patterns.select("*", glob_anchor(pattern_col).alias("_anchor"),
-                        depth(pattern_col).alias("_depth"), glob_regex(pattern_col).alias("_re"))
-    q = paths.select("*", F.explode(ancestors(path_col)).alias("_anchor"),
-                     depth(path_col).alias("_depth"))
+                        _segments(pattern_col).alias("_depth"), glob_regex(pattern_col).alias("_re"))
+    # The root "/" is one empty segment below "/", so "/*" can match it.
+    anchors = F.when(F.col(path_col) == "/", F.array(F.lit("/"))).otherwise(ancestors(path_col))
+    q = paths.select("*", F.explode(anchors).alias("_anchor"), _segments(path_col).alias("_depth"))
     joined = p.join(q, ["_anchor", "_depth"])
     return joined.where(F.expr(f"`{path_col}` RLIKE _re")).drop("_anchor", "_depth", "_re")
