@@ -366,3 +366,71 @@ def merge_daily_crawls(entries: DataFrame, catalog: CrawlCatalog) -> DataFrame:
 def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each day's crawl merged into a persistent catalog with history columns."""
     return merge_daily_crawls(listings(spark, base_dir), CrawlCatalog(fresh_path(spark, "crawl_catalog")))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the same tables that state what some reports above
+# return; the tests compare them.
+
+_CURRENT_SQL = """
+WITH c AS (SELECT * FROM fs_entries
+           QUALIFY row_number() OVER (PARTITION BY path ORDER BY listed_at DESC) = 1)
+"""
+
+CATALOG_CURRENT_SQL = _CURRENT_SQL + """
+SELECT path, fs_id, kind, bytes, modified, accessed, replication, block_size, owner, grp,
+       permission, listed_at FROM c
+"""
+
+STORAGE_BY_OWNER_SQL = _CURRENT_SQL + """
+SELECT owner, regexp_extract(path, '^/([^/]*)', 1) AS area, count(*) AS files,
+       sum(bytes)::BIGINT AS bytes, sum(bytes * replication)::BIGINT AS raw_bytes
+FROM c WHERE kind = 'File' GROUP BY owner, area
+"""
+
+PERMISSION_AUDIT_SQL = _CURRENT_SQL + """
+SELECT path, kind, owner, permission FROM c
+WHERE substr(permission, 8, 1) = 'w'
+  AND NOT (kind = 'Directory' AND substr(permission, 9, 1) IN ('t', 'T'))
+"""
+
+COLD_DATA_SQL = _CURRENT_SQL + """
+SELECT owner, count(*) AS cold_files, sum(bytes)::BIGINT AS cold_bytes,
+       count(*) FILTER (WHERE accessed IS NULL) AS never_read
+FROM c, (SELECT max(listed_at) AS now FROM fs_entries) n
+WHERE kind = 'File' AND (accessed IS NULL OR accessed < n.now - INTERVAL 60 DAY)
+GROUP BY owner
+"""
+
+SMALL_FILES_SQL = _CURRENT_SQL + """
+SELECT dir, count(*) AS files, count(*) FILTER (WHERE bytes < 1048576) AS small_files,
+       coalesce(sum(bytes) FILTER (WHERE bytes < 1048576), 0)::BIGINT AS small_bytes,
+       (count(*) FILTER (WHERE bytes < 1048576))::DOUBLE / count(*) AS small_share
+FROM (SELECT *, CASE WHEN regexp_extract(path, '^(.*)/[^/]*$', 1) = '' THEN '/'
+                     ELSE regexp_extract(path, '^(.*)/[^/]*$', 1) END AS dir FROM c)
+WHERE kind = 'File' GROUP BY dir HAVING count(*) FILTER (WHERE bytes < 1048576) >= 10
+"""
+
+DIR_USAGE_SQL = _CURRENT_SQL + """
+SELECT d.path AS dir, count(f.path) AS files, coalesce(sum(f.bytes), 0)::BIGINT AS bytes,
+       (CASE WHEN d.path = '/' THEN 0 ELSE length(d.path) - length(replace(d.path, '/', '')) END)::INTEGER AS depth
+FROM c d LEFT JOIN c f ON f.kind = 'File' AND (d.path = '/' OR starts_with(f.path, d.path || '/'))
+WHERE d.kind = 'Directory' GROUP BY d.path
+"""
+
+SIDE_DATA_SQL = _CURRENT_SQL + """
+SELECT f.uri, count(*) FILTER (WHERE kind = 'File') AS files,
+       count(*) FILTER (WHERE kind = 'Directory') AS dirs,
+       coalesce(sum(bytes) FILTER (WHERE kind = 'File'), 0)::BIGINT AS bytes,
+       coalesce(sum(bytes * c.replication) FILTER (WHERE kind = 'File'), 0)::BIGINT AS raw_bytes
+FROM c LEFT JOIN filesystems f USING (fs_id) GROUP BY f.uri
+"""
+
+PATH_PROBE_SQL = _CURRENT_SQL + """
+, p AS (SELECT DISTINCT CASE WHEN length(x) > 1 AND x LIKE '%/' THEN left(x, length(x) - 1) ELSE x END AS path
+        FROM (SELECT src AS x FROM fs_requests UNION ALL SELECT dst FROM fs_requests)
+        WHERE x IS NOT NULL AND x NOT LIKE '%*%' AND x NOT LIKE '%?%')
+SELECT p.path, coalesce(c.kind, 'None') AS type, c.kind IS NOT NULL AS exists,
+       coalesce(c.kind = 'File', false) AS is_file, coalesce(c.kind = 'Directory', false) AS is_dir
+FROM p LEFT JOIN c USING (path)
+"""

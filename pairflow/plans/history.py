@@ -230,3 +230,79 @@ def table_elements(spark: SparkSession, base_dir: str, skip: int = 10, take: int
     top = r.orderBy("req_id").limit(skip + take)
     pos = F.row_number().over(Window.orderBy("req_id")).cast("bigint")
     return top.select(pos.alias("pos"), "req_id", "op", "src").where(F.col("pos") > skip)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the same tables (registered as views by name) that
+# state what some of the queries above return; the tests compare them.
+
+HOST_FAILURE_SQL = """
+SELECT host, count(*) AS attempts,
+       count(*) FILTER (WHERE state = 'FAILED') AS failed,
+       count(*) FILTER (WHERE state = 'KILLED') AS killed,
+       (count(*) FILTER (WHERE state = 'FAILED'))::DOUBLE / count(*) AS fail_rate
+FROM task_attempts WHERE state IN ('SUCCEEDED', 'FAILED', 'KILLED') GROUP BY host
+"""
+
+TASK_RETRY_SQL = """
+WITH t AS (
+  SELECT job_id, task_type, task_no, count(*) AS a,
+         max(CASE WHEN state = 'SUCCEEDED' THEN 1 ELSE 0 END) AS ok,
+         count(*) FILTER (WHERE state = 'FAILED') AS f,
+         count(*) FILTER (WHERE state = 'KILLED') AS k
+  FROM task_attempts GROUP BY job_id, task_type, task_no)
+SELECT job_id, count(*) AS tasks, sum(a)::BIGINT AS attempts, sum(ok)::BIGINT AS succeeded_tasks,
+       count(*) FILTER (WHERE a > 1) AS retried_tasks, sum(f)::BIGINT AS failed_attempts,
+       sum(k)::BIGINT AS killed_attempts, max(a)::INTEGER AS max_attempts
+FROM t GROUP BY job_id
+"""
+
+JOB_COUNTERS_SQL = """
+WITH f AS (SELECT attempt_id, counter_group, counter_name, arg_max(value, reported_at) AS value
+           FROM task_counters GROUP BY attempt_id, counter_group, counter_name)
+SELECT a.job_id, f.counter_group, f.counter_name, sum(f.value)::BIGINT AS value, count(*) AS tasks
+FROM f JOIN task_attempts a USING (attempt_id) WHERE a.state = 'SUCCEEDED'
+GROUP BY a.job_id, f.counter_group, f.counter_name
+"""
+
+OUTPUT_CONFLICT_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY output_path ORDER BY submitted_at, job_id) AS rn
+           FROM job_runs)
+SELECT output_path, count(*) AS jobs, max(CASE WHEN rn = 1 THEN job_id END) AS first_job_id,
+       max(CASE WHEN rn = 1 THEN state END) AS first_state,
+       count(*) FILTER (WHERE rn > 1 AND state IN ('FAILED', 'KILLED')) AS later_failed,
+       count(DISTINCT owner) AS owners
+FROM r GROUP BY output_path HAVING count(*) >= 2
+"""
+
+JOB_DURATION_SQL = """
+WITH r AS (SELECT lower(regexp_replace(job_name, '^\\s+|\\s+$', '', 'g')) AS name, state,
+                  (epoch_us(finished_at) - epoch_us(submitted_at)) / 1e6 AS d FROM job_runs)
+SELECT name, count(*) AS runs, count(*) FILTER (WHERE state = 'SUCCEEDED') AS succeeded,
+       count(*) FILTER (WHERE state IN ('FAILED', 'KILLED')) AS failed,
+       count(*) FILTER (WHERE state = 'RUNNING') AS running,
+       median(d) FILTER (WHERE state = 'SUCCEEDED')::DOUBLE AS median_s,
+       max(d) FILTER (WHERE state = 'SUCCEEDED')::DOUBLE AS max_s
+FROM r GROUP BY name
+"""
+
+STRAGGLER_SQL = """
+WITH a AS (SELECT attempt_id, job_id, task_type, host, (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS duration_s
+           FROM task_attempts WHERE state = 'SUCCEEDED' AND finished_at IS NOT NULL),
+     m AS (SELECT job_id, task_type, median(duration_s) AS median_s FROM a
+           GROUP BY job_id, task_type HAVING count(*) >= 5)
+SELECT a.attempt_id, a.job_id, a.task_type, a.host, a.duration_s, m.median_s,
+       a.duration_s / m.median_s AS ratio
+FROM a JOIN m USING (job_id, task_type) WHERE a.duration_s > 3 * m.median_s
+"""
+
+TABLE_ELEMENTS_SQL = """
+SELECT * FROM (SELECT row_number() OVER (ORDER BY req_id) AS pos, req_id, op, src FROM fs_requests)
+WHERE pos BETWEEN 11 AND 110
+"""
+
+EMIT_INPUTS_SQL = """
+SELECT job_id, i::INTEGER AS pos, inputs[i] AS input,
+       (inputs[i] LIKE '%*%' OR inputs[i] LIKE '%?%') AS is_glob
+FROM (SELECT job_id, inputs, generate_subscripts(inputs, 1) AS i FROM job_runs)
+"""

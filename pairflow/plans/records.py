@@ -565,3 +565,24 @@ def rerun_sum_by_key(records: DataFrame, output_path: str) -> DataFrame:
     result published with one _SUCCESS marker."""
     pairs = records.where(F.col("file_path").startswith("/data/pairs/"))
     return sum_by_key(pairs, output_path, overwrite=True, name="sum_by_key_rerun").output
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the record table that state what some of the jobs
+# above return; the tests compare them.
+
+KEY_SKEW_SQL = """
+WITH d AS (SELECT DISTINCT ON (file_path, record_pos) * FROM tb_records),
+     k AS (SELECT regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS dataset, lower(hex(key_tb)) AS key_hex,
+                  count(*) AS c FROM d GROUP BY ALL)
+SELECT dataset, sum(c)::BIGINT AS records, count(*) AS keys,
+       arg_min(key_hex, (-c, key_hex)) AS top_key_hex, max(c) AS top_records,
+       max(c)::DOUBLE / sum(c) AS top_share
+FROM k GROUP BY dataset
+"""
+
+DEDUPE_SQL = """
+SELECT file_path, count(*) AS rows_in, count(DISTINCT record_pos) AS rows_out,
+       count(*) - count(DISTINCT record_pos) AS repeats
+FROM tb_records GROUP BY file_path
+"""
