@@ -18,6 +18,7 @@ split size.
 from __future__ import annotations
 
 import gzip
+import json
 import os
 import struct
 import uuid
@@ -325,40 +326,73 @@ def _glob(fs: pafs.FileSystem, pattern: str) -> list[str]:
     return current
 
 
+OPEN_COST = 4 << 20
+PACK_SIZE = 128 << 20
+
+
 class SplitPartition(InputPartition):
-    def __init__(self, path: str, start: int, end: int):
-        super().__init__((path, start, end))
-        self.path, self.start, self.end = path, start, end
+    """One task's work: byte ranges ``(path, start, end)`` of one or more files."""
+
+    def __init__(self, ranges: list[tuple[str, int, int]]):
+        super().__init__(ranges)
+        self.ranges = ranges
+
+
+def plan_splits(files: list[tuple[str, int]], split: int, pack: int = PACK_SIZE,
+                open_cost: int = OPEN_COST) -> list[list[tuple[str, int, int]]]:
+    """Cut files into byte ranges of at most ``split`` bytes and pack ranges
+    together, each counted with ``open_cost``, up to ``pack`` bytes per task
+    (the rules of Spark's own file sources)."""
+    ranges = []
+    for path, size in files:
+        start = 0
+        while True:
+            end = min(start + split, size)
+            ranges.append((path, start, end if end < size else size + 1, end - start))
+            if end >= size:
+                break
+            start = end
+    total = sum(n + open_cost for *_, n in ranges)
+    target = max(min(pack, total // 8 or 1), open_cost)
+    packs, current, load = [], [], 0
+    for path, start, end, n in ranges:
+        cost = n + open_cost
+        if current and load + cost > target:
+            packs.append(current)
+            current, load = [], 0
+        current.append((path, start, end))
+        load += cost
+    if current:
+        packs.append(current)
+    return packs
 
 
 class SeqFileReader(DataSourceReader):
     def __init__(self, options: dict):
-        self.inputs = [p for p in options["paths"].split("\n") if p]
         self.split = int(options.get("splitSize", DEFAULT_SPLIT))
+        self.pack = int(options.get("packSize", PACK_SIZE))
+        self.open_cost = int(options.get("openCost", OPEN_COST))
+        if "files" in options:
+            self.files = [(p, int(n)) for p, n in json.loads(options["files"])]
+        else:
+            self.files = expand_inputs([p for p in options["paths"].split("\n") if p])
 
     def partitions(self):
-        parts = []
-        for path, size in expand_inputs(self.inputs):
-            start = 0
-            while True:
-                end = min(start + self.split, size)
-                parts.append(SplitPartition(path, start, end if end < size else size + 1))
-                if end >= size:
-                    break
-                start = end
-        return parts
+        return [SplitPartition(p)
+                for p in plan_splits(self.files, self.split, self.pack, self.open_cost)]
 
     def read(self, partition: SplitPartition):
-        fs, p = filesystem(partition.path)
         batch = {"path": [], "offset": [], "key": [], "value": []}
-        for label, off, k, v in read_split(fs, p, partition.start, partition.end, partition.path):
-            batch["path"].append(label)
-            batch["offset"].append(off)
-            batch["key"].append(k)
-            batch["value"].append(v)
-            if len(batch["offset"]) >= 10_000:
-                yield pa.RecordBatch.from_pydict(batch)
-                batch = {"path": [], "offset": [], "key": [], "value": []}
+        for path, start, end in partition.ranges:
+            fs, p = filesystem(path)
+            for label, off, k, v in read_split(fs, p, start, end, path):
+                batch["path"].append(label)
+                batch["offset"].append(off)
+                batch["key"].append(k)
+                batch["value"].append(v)
+                if len(batch["offset"]) >= 10_000:
+                    yield pa.RecordBatch.from_pydict(batch)
+                    batch = {"path": [], "offset": [], "key": [], "value": []}
         if batch["offset"]:
             yield pa.RecordBatch.from_pydict(batch)
 
@@ -382,10 +416,21 @@ def read_pairs(spark: SparkSession, paths: list[str] | str, split_size: int = DE
     """Read typed-bytes SequenceFiles named by files, directories or globs."""
     if isinstance(paths, str):
         paths = [paths]
-    expand_inputs(paths)  # fail early, on the driver, when an input matches nothing
+    files = expand_inputs(paths)  # on the driver, once; fails when an input matches nothing
     spark.dataSource.register(SeqFileDataSource)
-    return (spark.read.format("typedbytes_seq").option("paths", "\n".join(paths))
-            .option("splitSize", str(split_size)).load())
+    conf = spark.conf
+    pack = _bytes(conf.get("spark.sql.files.maxPartitionBytes", str(PACK_SIZE)))
+    cost = _bytes(conf.get("spark.sql.files.openCostInBytes", str(OPEN_COST)))
+    return (spark.read.format("typedbytes_seq").option("files", json.dumps(files))
+            .option("splitSize", str(split_size)).option("packSize", str(pack))
+            .option("openCost", str(cost)).load())
+
+
+def _bytes(v: str) -> int:
+    """A Spark size setting ("134217728", "128m", "4MB") in bytes."""
+    v = v.strip().lower().rstrip("b")
+    mult = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}.get(v[-1:], 1)
+    return int(float(v[:-1] if mult > 1 else v) * mult)
 
 
 # ------------------------------------------------------------------ writer
