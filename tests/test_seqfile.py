@@ -26,7 +26,7 @@ def test_split_reads_equal_whole_reads(tmp_path, compression):
     whole = [(o, k, v) for _, o, k, v in sq.read_split(fs, path, 0, size + 1)]
     assert [(k, v) for _, k, v in whole] == pairs
     assert [o for o, _, _ in whole] == offsets
-    for split in (1, 100, 2500, 7777):
+    for split in (97, 2500, 7777, 50000):
         got = []
         start = 0
         while start < size:
