@@ -180,3 +180,72 @@ def read_text_tree(spark: SparkSession, root: str, start: str = "/") -> DataFram
     files = walk(spark, root, start).where(F.col("kind") == "File").select("path")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return read_files(files.repartition(parts), root)
+
+
+COPY_SCHEMA = "src string, dst string, bytes bigint, status string"
+
+
+def _same_file(fs: pafs.FileSystem, a: str, b: str, chunk: int = 1 << 20) -> bool:
+    ia, ib = fs.get_file_info(a), fs.get_file_info(b)
+    if ia.size != ib.size:
+        return False
+    with fs.open_input_stream(a) as fa, fs.open_input_stream(b) as fb:
+        while True:
+            x, y = fa.read(chunk), fb.read(chunk)
+            if x != y:
+                return False
+            if not x:
+                return True
+
+
+def _copy_batch(src_root: str, dst_root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, sbase = filesystem(src_root)
+        _, dbase = filesystem(dst_root)
+        for b in batches:
+            out = {"src": [], "dst": [], "bytes": [], "status": []}
+            for src, dst, kind in zip(b.column("src").to_pylist(), b.column("dst").to_pylist(),
+                                      b.column("kind").to_pylist()):
+                s, d = _join(sbase, src), _join(dbase, dst)
+                info = fs.get_file_info(s)
+                size = None
+                if info.type == pafs.FileType.NotFound:
+                    status = "missing_source"
+                elif kind == "Directory" or info.type == pafs.FileType.Directory:
+                    fs.create_dir(d, recursive=True)
+                    status = "copied"
+                else:
+                    size = info.size
+                    target = fs.get_file_info(d)
+                    if target.type == pafs.FileType.NotFound:
+                        parent = d.rsplit("/", 1)[0]
+                        fs.create_dir(parent, recursive=True)
+                        tmp = f"{parent}/.{d.rsplit('/', 1)[1]}.tmp-{uuid.uuid4().hex}"
+                        fs.copy_file(s, tmp)
+                        fs.move(tmp, d)
+                        status = "copied"
+                    elif target.type == pafs.FileType.File and _same_file(fs, s, d):
+                        status = "copied"  # a retried copy found its own finished work
+                    else:
+                        status = "target_exists"  # never replace a different file
+                out["src"].append(src)
+                out["dst"].append(dst)
+                out["bytes"].append(size)
+                out["status"].append(status)
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+                ("src", pa.string()), ("dst", pa.string()), ("bytes", pa.int64()),
+                ("status", pa.string())]))
+    return run
+
+
+def copy_files(plan: DataFrame, src_root: str, dst_root: str, status_path: str) -> DataFrame:
+    """Carry out a copy plan (``src``, ``dst``, ``kind`` per path, relative to
+    the two roots) in parallel tasks.  Files go through a temporary name; an
+    existing identical target counts as copied, a different one is kept and
+    reported.  Status rows are written once to ``status_path`` and returned."""
+    spark = plan.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    status = (plan.select("src", "dst", "kind").repartition(parts)
+              .mapInArrow(_copy_batch(src_root, dst_root), COPY_SCHEMA))
+    status.write.mode("errorifexists").parquet(status_path)
+    return spark.read.parquet(status_path)

@@ -82,3 +82,29 @@ def test_pair_import_rules(spark, tmp_path):
         ("/t/d.xml", 1): ("a & b", 5, False), ("/t/d.xml", 2): (None, None, True),
         ("/t/d.xml", 3): (None, None, True),
     }
+
+
+def test_copy_files(spark, tmp_path):
+    from pairflow.sources.files import copy_files
+
+    src = tmp_path / "src"
+    (src / "d" / "e").mkdir(parents=True)
+    (src / "d" / "a.txt").write_text("alpha")
+    (src / "d" / "e" / "b.txt").write_text("")
+    dst = tmp_path / "dst"
+    (dst / "copy").mkdir(parents=True)
+    (dst / "copy" / "a.txt").write_text("alpha")  # identical: a retried copy
+    plan = spark.createDataFrame(
+        [("/d", "/copy", "Directory"), ("/d/a.txt", "/copy/a.txt", "File"),
+         ("/d/e", "/copy/e", "Directory"), ("/d/e/b.txt", "/copy/e/b.txt", "File"),
+         ("/d/zz", "/copy/zz", "File"), ("/d/a.txt", "/other/a.txt", "File")],
+        "src string, dst string, kind string")
+    (dst / "other").mkdir()
+    (dst / "other" / "a.txt").write_text("different")
+    got = {(r.src, r.dst): r.status for r in copy_files(plan, str(src), str(dst), str(tmp_path / "st")).collect()}
+    assert got == {("/d", "/copy"): "copied", ("/d/a.txt", "/copy/a.txt"): "copied",
+                   ("/d/e", "/copy/e"): "copied", ("/d/e/b.txt", "/copy/e/b.txt"): "copied",
+                   ("/d/zz", "/copy/zz"): "missing_source", ("/d/a.txt", "/other/a.txt"): "target_exists"}
+    assert (dst / "other" / "a.txt").read_text() == "different"
+    assert (dst / "copy" / "e" / "b.txt").read_text() == ""
+    assert (src / "d" / "a.txt").exists()
