@@ -33,9 +33,22 @@ def records_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "tb_records")
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (file_path, record_pos); copies are identical."""
-    return records.dropDuplicates(["file_path", "record_pos"])
+RECORD_KEY = ["file_path", "record_pos"]
+
+
+def distinct_records(records: DataFrame, *cols: str) -> DataFrame:
+    """One row per (file_path, record_pos) with the chosen payload columns
+    (all columns when none are named).
+
+    Copies of a record are identical in every column, so a distinct on the
+    record key plus the needed columns keeps one row per record.  Rows are
+    hash-partitioned by the record key first: copies are rare, so a map-side
+    combine would only sort or hash every row for nothing; after the one
+    shuffle, the distinct runs inside each partition.  Only the named columns
+    travel through the shuffle.
+    """
+    keep = RECORD_KEY + [c for c in cols if c not in RECORD_KEY] if cols else records.columns
+    return records.select(*keep).repartition(*RECORD_KEY).distinct()
 
 
 def dataset_of(path_col: str = "file_path"):
@@ -53,7 +66,7 @@ def key_sums(records: DataFrame) -> DataFrame:
     aggregation is partial on the map side, so a hot key costs one row per
     task in the shuffle.
     """
-    d = distinct_records(records).select(
+    d = distinct_records(records, "key_tb", "value_tb").select(
         decode("key_tb", "kind", "text").alias("k"),
         decode("value_tb", "kind", "ival").alias("v"))
     is_int = F.col("v.kind") == "int"
@@ -87,7 +100,7 @@ def sum_by_key(records: DataFrame, output_path: str, *, overwrite: bool = False,
 
 def key_counts(records: DataFrame) -> DataFrame:
     """Records per key; malformed keys are one row with a null key."""
-    d = distinct_records(records).select(decode("key_tb", "kind", "text").alias("k"))
+    d = distinct_records(records, "key_tb").select(decode("key_tb", "kind", "text").alias("k"))
     return d.groupBy(F.col("k.kind").alias("key_kind"), F.col("k.text").alias("key_text")).agg(
         F.count(F.lit(1)).alias("n"))
 
@@ -137,7 +150,7 @@ def kind_counters(records: DataFrame, output_path: str) -> jobs.JobResult:
     """Count-by-key job whose mapper counts values by kind and whose reducer
     counts keys.  Counters come from one materialised aggregate, so they are
     exact however often a task ran."""
-    d = distinct_records(records).select(
+    d = distinct_records(records, "key_tb", "value_tb").select(
         decode("key_tb", "kind", "text").alias("k"),
         decode("value_tb", "kind").alias("v"))
     agg = jobs.materialize(
@@ -170,7 +183,7 @@ def record_kind_counters(spark: SparkSession, base_dir: str) -> DataFrame:
 def _string_keyed(records: DataFrame, *value_fields: str) -> DataFrame:
     """Records whose key is a well-formed string (decoded by Spark
     expressions), with the chosen fields of the value."""
-    d = distinct_records(records).where(is_string_payload("key_tb"))
+    d = distinct_records(records, "key_tb", "value_tb").where(is_string_payload("key_tb"))
     return d.select(string_payload("key_tb").alias("key"),
                     decode("value_tb", *value_fields).alias("v"))
 
@@ -236,7 +249,7 @@ def sort_keys(keys: DataFrame, key: str, output_path: str, partitions: int | Non
 
 def sort_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct well-formed string keys in UTF-8 byte order with positions."""
-    d = distinct_records(records_table(spark, base_dir)).where(is_string_payload("key_tb"))
+    d = distinct_records(records_table(spark, base_dir), "key_tb").where(is_string_payload("key_tb"))
     keys = d.select(string_payload("key_tb").alias("key"))
     return sort_keys(keys, "key", fresh_path(spark, "sort_by_key")).select("key", "pos")
 
@@ -254,7 +267,7 @@ def bytewise_sort_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group records whose keys are lists or maps by canonical text (maps
     ignore entry order), counting records and distinct value payloads."""
-    d = distinct_records(records_table(spark, base_dir)).select(
+    d = distinct_records(records_table(spark, base_dir), "key_tb", "value_tb").select(
         decode("key_tb", "kind", "text").alias("k"), "value_tb")
     d = d.where(F.col("k.kind").isin("list", "map"))
     # Distinct values per key by a two-level aggregation (no per-key sets).
@@ -267,7 +280,7 @@ def group_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ value views
 
 def _values(records: DataFrame, *fields: str) -> DataFrame:
-    return distinct_records(records).select(
+    return distinct_records(records, "value_tb").select(
         "file_path", "record_pos", decode("value_tb", *fields).alias("v"))
 
 
@@ -362,7 +375,7 @@ def infer_pair_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     ints to the widest int, floats to double, collections item-wise; a value
     conflict is variant, a key conflict (or a map key that is not a string)
     binary.  Malformed payloads are skipped."""
-    d = distinct_records(records_table(spark, base_dir)).select(
+    d = distinct_records(records_table(spark, base_dir), "key_tb", "value_tb").select(
         dataset_of().alias("dataset"),
         decode("key_tb", "type").alias("k"), decode("value_tb", "type").alias("v"))
     # The distinct type names per dataset are few, whatever the data size.
@@ -380,7 +393,7 @@ def infer_pair_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def malformed_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Malformed key and value payloads per dataset by the first fault found."""
-    d = distinct_records(records_table(spark, base_dir)).select(
+    d = distinct_records(records_table(spark, base_dir), "key_tb", "value_tb").select(
         dataset_of().alias("dataset"),
         decode("key_tb", "fault").alias("k"), decode("value_tb", "fault").alias("v"))
     sides = d.select("dataset", F.explode(F.array(
@@ -393,7 +406,7 @@ def malformed_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def key_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per dataset, how concentrated records are on the most frequent raw key."""
-    d = distinct_records(records_table(spark, base_dir)).select(
+    d = distinct_records(records_table(spark, base_dir), "key_tb").select(
         dataset_of().alias("dataset"), "key_tb")
     per_key = d.groupBy("dataset", "key_tb").agg(F.count(F.lit(1)).alias("c"))
     hexed = per_key.select("dataset", payload_hex("key_tb").alias("key_hex"), "c")
@@ -467,7 +480,7 @@ def approx_top_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heavy-hitter raw keys over all distinct records, from mergeable
     Misra-Gries summaries (undercount at most N/4001): keys of at least 1% of
     records are always reported, keys under 0.5% never."""
-    keys = distinct_records(records_table(spark, base_dir)).select("key_tb")
+    keys = distinct_records(records_table(spark, base_dir), "key_tb").select("key_tb")
     keys = jobs.materialize(keys)
     n = keys.count()
     hh = heavy_hitters(keys, "key_tb", HEAVY_COUNTERS)

@@ -120,7 +120,7 @@ def multi_path_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each job reads: files and records named by its inputs, as a
     union that keeps duplicates."""
     runs = read_table(spark, base_dir, "job_runs")
-    files = (distinct_records(records_table(spark, base_dir)).groupBy("file_path")
+    files = (distinct_records(records_table(spark, base_dir), "file_path").groupBy("file_path")
              .agg(F.count(F.lit(1)).alias("records")))
     inputs = runs.select("job_id", F.posexplode("inputs").alias("pos", "input"))
     literal = inputs.where(~P.has_wildcard("input"))
