@@ -2,8 +2,8 @@
 
 A listing table has one row per path per crawl (``listed_at``); crawls
 overlap, arrive late and repeat rows.  The *current catalog* keeps each
-path's row with the greatest ``listed_at`` via ``max_by``, which Spark
-combines on the map side, so one shuffle row per path per task.
+path's row with the greatest ``listed_at``: one shuffle by path and a rank
+inside each partition.
 
 Recursive questions ("files under a directory at any depth") explode each
 file into its ancestors (bounded by path depth) and aggregate per ancestor;
@@ -13,7 +13,7 @@ no report joins directories with files pairwise.
 from __future__ import annotations
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairflow.functions import paths as P
@@ -31,13 +31,18 @@ def listings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current(entries: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Each path's row with the greatest listed_at (equal rows are copies)."""
+    """Each path's row with the greatest listed_at (equal rows are copies).
+
+    Rows are shuffled once by path and ranked inside each partition; a path
+    is listed only a few times, so combining on the map side would sort every
+    row for little gain.  Only the chosen columns are read.
+    """
     cols = [c for c in (columns or entries.columns) if c != "path"]
     if "listed_at" not in cols:
         cols.append("listed_at")
-    latest = entries.groupBy("path").agg(
-        F.max_by(F.struct(*cols), F.col("listed_at")).alias("r"))
-    return latest.select("path", *[F.col("r")[c].alias(c) for c in cols])
+    w = Window.partitionBy("path").orderBy(F.col("listed_at").desc())
+    ranked = entries.select("path", *cols).withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def catalog_current(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,36 +313,43 @@ class CrawlCatalog:
         days = self.merged_days()
         if not days:
             return spark.createDataFrame([], _STATE)
-        return spark.read.parquet(f"{self.path}/v={days[-1]}")
+        return spark.read.schema(_STATE).parquet(f"{self.path}/v={days[-1]}")
 
     def merge(self, batch: DataFrame, day: str) -> None:
-        """Merge one day's listings into the newest merged version."""
+        """Merge one day's listings into the newest merged version.
+
+        The day is aggregated per path first (it is small next to the
+        catalog), then joined with the catalog rows of the same paths; the
+        catalog's other rows are copied through unchanged.  Spark's planner
+        can broadcast the day side after checking its size, so the catalog
+        itself is scanned, never shuffled.
+        """
         spark = batch.sparkSession
         old = self.state(spark)
-        known = old.select("path", F.col("listed_at").alias("old_at"))
-        fresh = (batch.join(known, "path", "left")
-                 .where(F.col("old_at").isNull() | (F.col("listed_at") > F.col("old_at"))))
         cols = ["kind", "bytes", "modified", "listed_at"]
-        agg = fresh.groupBy("path").agg(
+        day_rows = batch.groupBy("path").agg(
             F.max_by(F.struct(*cols), "listed_at").alias("last"),
             F.min_by(F.struct(*cols), "listed_at").alias("first"),
-            F.count_distinct("listed_at").alias("n"))
-        j = old.alias("o").join(agg.alias("b"), "path", "full")
-        has_new = F.col("b.last").isNotNull()
-        has_old = F.col("o.listed_at").isNotNull()
-        merged = j.select(
+            F.collect_set("listed_at").alias("ats"))
+        touched = old.join(day_rows.select("path"), "path", "left_semi")
+        untouched = old.join(day_rows.select("path"), "path", "left_anti")
+        j = day_rows.alias("b").join(touched.alias("o"), "path", "left")
+        old_at = F.col("o.listed_at")
+        newer = old_at.isNull() | (F.col("b.last.listed_at") > old_at)
+        later = F.size(F.filter("b.ats", lambda x: old_at.isNull() | (x > old_at)))
+        has_old = old_at.isNotNull()
+        updated = j.select(
             "path",
-            F.when(has_new, F.col("b.last.kind")).otherwise(F.col("o.kind")).alias("kind"),
-            F.when(has_new, F.col("b.last.bytes")).otherwise(F.col("o.bytes")).alias("bytes"),
-            F.when(has_new, F.col("b.last.modified")).otherwise(F.col("o.modified")).alias("modified"),
-            F.when(has_new, F.col("b.last.listed_at")).otherwise(F.col("o.listed_at")).alias("listed_at"),
+            F.when(newer, F.col("b.last.kind")).otherwise(F.col("o.kind")).alias("kind"),
+            F.when(newer, F.col("b.last.bytes")).otherwise(F.col("o.bytes")).alias("bytes"),
+            F.when(newer, F.col("b.last.modified")).otherwise(F.col("o.modified")).alias("modified"),
+            F.when(newer, F.col("b.last.listed_at")).otherwise(old_at).alias("listed_at"),
             F.when(has_old, F.col("o.first_seen")).otherwise(F.col("b.first.listed_at")).alias("first_seen"),
             F.when(has_old, F.col("o.first_bytes")).otherwise(F.col("b.first.bytes")).alias("first_bytes"),
             F.when(has_old, F.col("o.first_modified")).otherwise(F.col("b.first.modified"))
             .alias("first_modified"),
-            (F.coalesce(F.col("o.versions"), F.lit(0)) + F.coalesce(F.col("b.n"), F.lit(0)))
-            .cast("bigint").alias("versions"))
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={day}")
+            (F.coalesce(F.col("o.versions"), F.lit(0)) + later).cast("bigint").alias("versions"))
+        untouched.unionByName(updated).write.mode("overwrite").parquet(f"{self.path}/v={day}")
         self._mark(day)
 
     def report(self, spark: SparkSession) -> DataFrame:
@@ -368,7 +380,7 @@ def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_daily_crawls(listings(spark, base_dir), CrawlCatalog(fresh_path(spark, "crawl_catalog")))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB SQL
 # DuckDB statements over the same tables that state what some reports above
 # return; the tests compare them.
 

@@ -232,7 +232,7 @@ def table_elements(spark: SparkSession, base_dir: str, skip: int = 10, take: int
     return top.select(pos.alias("pos"), "req_id", "op", "src").where(F.col("pos") > skip)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB SQL
 # DuckDB statements over the same tables (registered as views by name) that
 # state what some of the queries above return; the tests compare them.
 

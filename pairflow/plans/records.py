@@ -255,8 +255,9 @@ def sort_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bytewise_sort_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct raw key payloads in unsigned byte order (the old engine's
-    order, where a shorter string sorts first and 1 before -1)."""
+    """Distinct raw key payloads in unsigned byte order, the order of a
+    shuffle that compares serialised keys: a shorter string sorts first and
+    1 before -1."""
     keys = records_table(spark, base_dir).select("key_tb")
     out = sort_keys(keys, "key_tb", fresh_path(spark, "bytewise_sort"))
     return out.select(payload_hex("key_tb").alias("key_hex"), "pos")
@@ -580,9 +581,9 @@ def rerun_sum_by_key(records: DataFrame, output_path: str) -> DataFrame:
     return sum_by_key(pairs, output_path, overwrite=True, name="sum_by_key_rerun").output
 
 
-# ------------------------------------------------------------------ reference SQL
-# DuckDB statements over the record table that state what some of the jobs
-# above return; the tests compare them.
+# ------------------------------------------------------------------ DuckDB SQL
+# Statements over the record table that state what some of the jobs above
+# return; the tests compare them.
 
 KEY_SKEW_SQL = """
 WITH d AS (SELECT DISTINCT ON (file_path, record_pos) * FROM tb_records),
