@@ -145,19 +145,21 @@ def host_failure_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def feeds(runs: DataFrame) -> DataFrame:
     """Edges (job_id, upstream_job_id): the upstream job was submitted
     earlier and wrote a directory the job reads (the directory itself, a path
-    below it, or a glob whose leading segments match it)."""
+    below it, or a glob matching a path below it)."""
     outs = runs.select(F.col("job_id").alias("upstream_job_id"), "output_path",
                        F.col("submitted_at").alias("up_at"))
     inputs = runs.select("job_id", "submitted_at", F.explode("inputs").alias("input"))
     literal = inputs.where(~P.has_wildcard("input")).select(
         "job_id", "submitted_at", F.explode(P.ancestors("input", include_self=True)).alias("output_path"))
     lit_edges = literal.join(outs, "output_path")
-    # A glob feeds from B when its first k segments match B's k-segment output.
+    # A glob feeds from B when it matches B's output followed by at least one
+    # more segment: its first k segments match B's k-segment output, k < its length.
     globs = inputs.where(P.has_wildcard("input"))
     segs = F.split(F.col("input"), "/")
+    globs = globs.where(F.size(segs) > 2)
     prefixes = globs.select(
         "job_id", "submitted_at",
-        F.explode(F.transform(F.sequence(F.lit(2), F.size(segs)),
+        F.explode(F.transform(F.sequence(F.lit(2), F.size(segs) - 1),
                               lambda i: F.array_join(F.slice(segs, 1, i), "/"))).alias("prefix"))
     glob_edges = glob_join(prefixes, "prefix", outs, "output_path")
     edges = (lit_edges.select("job_id", "submitted_at", "upstream_job_id", "up_at")
