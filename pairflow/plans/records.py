@@ -40,15 +40,16 @@ def distinct_records(records: DataFrame, *cols: str) -> DataFrame:
     """One row per (file_path, record_pos) with the chosen payload columns
     (all columns when none are named).
 
-    Copies of a record are identical in every column, so a distinct on the
-    record key plus the needed columns keeps one row per record.  Rows are
-    hash-partitioned by the record key first: copies are rare, so a map-side
-    combine would only sort or hash every row for nothing; after the one
-    shuffle, the distinct runs inside each partition.  Only the named columns
-    travel through the shuffle.
+    Copies of a record are identical, so any one may be kept.  Rows are
+    hash-partitioned by the record key and sorted inside each partition, and
+    the copies, now adjacent, collapse there: copies are rare, so combining
+    on the map side would sort every row for nothing, and keying a hash table
+    on the payloads themselves would hash large binaries.  Only the named
+    columns travel through the one shuffle.
     """
     keep = RECORD_KEY + [c for c in cols if c not in RECORD_KEY] if cols else records.columns
-    return records.select(*keep).repartition(*RECORD_KEY).distinct()
+    return (records.select(*keep).repartition(*RECORD_KEY).sortWithinPartitions(*RECORD_KEY)
+            .dropDuplicates(RECORD_KEY))
 
 
 def dataset_of(path_col: str = "file_path"):
