@@ -297,6 +297,7 @@ class CrawlCatalog:
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self._written: list[str] = []  # versions this object wrote, oldest first
 
     def merged_days(self) -> list[str]:
         fs, base = filesystem(self.path + "/_merged")
@@ -351,6 +352,12 @@ class CrawlCatalog:
             (F.coalesce(F.col("o.versions"), F.lit(0)) + later).cast("bigint").alias("versions"))
         untouched.unionByName(updated).write.mode("overwrite").parquet(f"{self.path}/v={day}")
         self._mark(day)
+        self._written.append(day)
+        # Older versions this object wrote are superseded once the new one is
+        # marked; only those are removed, so disk use stays one or two catalogs.
+        fs, base = filesystem(self.path)
+        while len(self._written) > 1:
+            fs.delete_dir(f"{base}/v={self._written.pop(0)}")
 
     def report(self, spark: SparkSession) -> DataFrame:
         s = self.state(spark)

@@ -28,6 +28,7 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = order
+        self._written: list[int] = []  # versions this object wrote, oldest first
 
     def _versions(self) -> list[int]:
         fs, base = filesystem(self.path)
@@ -65,6 +66,16 @@ class SnapshotTable:
         if earlier:
             merged = self.merge(spark.read.parquet(self._version_path(earlier[-1])), batch)
         merged.write.mode("overwrite").parquet(self._version_path(batch_id))
+        self._written.append(batch_id)
+        self._drop_old_versions()
+
+    def _drop_old_versions(self) -> None:
+        """Remove versions this object wrote itself, except the newest two
+        (a replayed batch may still need the one before the newest)."""
+        fs, _ = filesystem(self.path)
+        while len(self._written) > 2:
+            v = self._written.pop(0)
+            fs.delete_dir(filesystem(self._version_path(v))[1])
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
