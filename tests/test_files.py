@@ -1,9 +1,7 @@
 import pytest
-from pyspark.sql import functions as F
 
 from pairflow.plans import text
-from pairflow.session import fresh_path
-from pairflow.sources.files import read_text_tree, walk, write_text_files
+from pairflow.sources.files import walk, write_text_files
 from pairflow.sources.tables import read_table, write_table
 
 

@@ -1,7 +1,6 @@
 from collections import deque
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
 
 from pairflow.plans import history as H
 from pairflow.streaming import jobs as SJ

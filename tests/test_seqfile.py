@@ -1,5 +1,3 @@
-import struct
-
 import pyarrow.fs as pafs
 import pytest
 
