@@ -483,9 +483,7 @@ def approx_top_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     Misra-Gries summaries (undercount at most N/4001): keys of at least 1% of
     records are always reported, keys under 0.5% never."""
     keys = distinct_records(records_table(spark, base_dir), "key_tb").select("key_tb")
-    keys = jobs.materialize(keys)
-    n = keys.count()
-    hh = heavy_hitters(keys, "key_tb", HEAVY_COUNTERS)
+    hh, n = heavy_hitters(keys, "key_tb", HEAVY_COUNTERS)
     return hh.where(F.col("est") >= F.lit(0.0075 * n)).select(
         payload_hex("key_tb").alias("key_hex"), "est")
 

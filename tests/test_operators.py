@@ -97,7 +97,9 @@ def test_heavy_hitters_bound(spark):
     rnd = random.Random(1)
     items = [("hot" if rnd.random() < 0.3 else f"x{rnd.randrange(3000)}",) for _ in range(30000)]
     df = spark.createDataFrame(items, "k string").repartition(6)
-    est = {r.k: r.est for r in heavy_hitters(df, "k", 50).collect()}
+    summary, n = heavy_hitters(df, "k", 50)
+    assert n == len(items)
+    est = {r.k: r.est for r in summary.collect()}
     true = {}
     for (k,) in items:
         true[k] = true.get(k, 0) + 1
