@@ -288,16 +288,18 @@ class CrawlCatalog:
     """A catalog table merged from one crawl batch (a UTC day of listings)
     at a time.
 
-    Versions live in ``<path>/v=<day>``; a marker ``<path>/_merged/<day>`` is
-    written after a version is complete, so a restart resumes with the first
-    day without a marker.  Merging is idempotent: only listings later than a
-    path's current row can replace it or add a version, so merging a day
-    again changes nothing.
+    Version ``<path>/v=<n>`` is the catalog after ``n`` merged days; a marker
+    ``<path>/_merged/<day>`` is written once version ``n`` is complete.  The
+    current state is the version numbered by the count of markers, so a
+    merge stopped before its marker is simply redone on restart (it rewrites
+    a version nobody reads yet).  Merging a day that has a marker does
+    nothing, and within a merge only listings later than a path's current
+    row can replace it or add a version.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self._written: list[str] = []  # versions this object wrote, oldest first
+        self._written: list[str] = []  # version folders this object wrote, oldest first
 
     def merged_days(self) -> list[str]:
         fs, base = filesystem(self.path + "/_merged")
@@ -310,11 +312,14 @@ class CrawlCatalog:
         with fs.open_output_stream(f"{base}/{day}"):
             pass
 
+    def _version(self, n: int) -> str:
+        return f"{self.path}/v={n:06d}"
+
     def state(self, spark: SparkSession) -> DataFrame:
-        days = self.merged_days()
-        if not days:
+        n = len(self.merged_days())
+        if not n:
             return spark.createDataFrame([], _STATE)
-        return spark.read.schema(_STATE).parquet(f"{self.path}/v={days[-1]}")
+        return spark.read.schema(_STATE).parquet(self._version(n))
 
     def merge(self, batch: DataFrame, day: str) -> None:
         """Merge one day's listings into the newest merged version.
@@ -326,6 +331,9 @@ class CrawlCatalog:
         itself is scanned, never shuffled.
         """
         spark = batch.sparkSession
+        done = self.merged_days()
+        if day in done:
+            return
         old = self.state(spark)
         cols = ["kind", "bytes", "modified", "listed_at"]
         day_rows = batch.groupBy("path").agg(
@@ -350,14 +358,15 @@ class CrawlCatalog:
             F.when(has_old, F.col("o.first_modified")).otherwise(F.col("b.first.modified"))
             .alias("first_modified"),
             (F.coalesce(F.col("o.versions"), F.lit(0)) + later).cast("bigint").alias("versions"))
-        untouched.unionByName(updated).write.mode("overwrite").parquet(f"{self.path}/v={day}")
+        target = self._version(len(done) + 1)
+        untouched.unionByName(updated).write.mode("overwrite").parquet(target)
         self._mark(day)
-        self._written.append(day)
+        self._written.append(target)
         # Older versions this object wrote are superseded once the new one is
         # marked; only those are removed, so disk use stays one or two catalogs.
-        fs, base = filesystem(self.path)
         while len(self._written) > 1:
-            fs.delete_dir(f"{base}/v={self._written.pop(0)}")
+            fs, old_path = filesystem(self._written.pop(0))
+            fs.delete_dir(old_path)
 
     def report(self, spark: SparkSession) -> DataFrame:
         s = self.state(spark)

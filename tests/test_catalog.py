@@ -105,3 +105,28 @@ def test_job_output_and_requests(spark, tables):
     assert copies[(2, "/missing")] == (None, "missing_source")
     assert copies[(3, "/user/a/small/f1")] == (None, "target_is_file")
     assert len([k for k in copies if k[0] == 1]) == 4
+
+
+def test_daily_merge_is_idempotent_and_resumes(spark, tables, tmp_path):
+    rows = tree() + [entry("/user/a/small/f1", "File", 99, at=3, modified=3),
+                     entry("/late", "File", 1, at=0), entry("/late", "File", 2, at=4)]
+    base = tables(fs_entries=(rows, ENTRY_SCHEMA))
+    entries = C.listings(spark, base)
+    day = F.date_format(F.col("listed_at"), "yyyy-MM-dd")
+    days = sorted(r[0] for r in entries.select(day).distinct().collect())
+    cols = ["path", "kind", "bytes", "modified", "listed_at"]
+    path = str(tmp_path / "catalog")
+    first = C.CrawlCatalog(path)
+    for d in days[:2]:  # stop after two days
+        first.merge(entries.where(day == d).select(*cols), d)
+    before = sorted(tuple(r) for r in first.report(spark).collect())
+    again = C.CrawlCatalog(path)
+    again.merge(entries.where(day == days[1]).select(*cols), days[1])  # the same batch again
+    again.merge(entries.where(day == days[0]).select(*cols), days[0])
+    assert sorted(tuple(r) for r in again.report(spark).collect()) == before
+    resumed = C.merge_daily_crawls(entries, C.CrawlCatalog(path))  # restart
+    got = {r.path: r for r in resumed.collect()}
+    assert got["/user/a/small/f1"].bytes == 99 and got["/user/a/small/f1"].changed
+    assert got["/user/a/small/f1"].versions == 2 and got["/late"].versions == 2
+    assert got["/tmp/.hidden"].versions == 2 and got["/tmp/.hidden"].bytes == 3
+    assert not got["/user/a"].changed and got["/user/a"].versions == 1
