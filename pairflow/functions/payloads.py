@@ -143,6 +143,16 @@ def decode(col: Column | str, *fields: str) -> Column:
     return F.struct(*parts)
 
 
+def is_simple_payload(col: Column | str) -> Column:
+    """True for a well-formed string, int32 or int64 payload (decided by Spark
+    expressions, without parsing)."""
+    c = F.col(col) if isinstance(col, str) else col
+    n = F.length(c)
+    code = first_code(c)
+    return F.coalesce(is_string_payload(c) | ((code == tb.INT) & (n == 5))
+                      | ((code == tb.LONG) & (n == 9)), F.lit(False))
+
+
 def is_string_payload(col: Column | str) -> Column:
     """True for a well-formed string payload: code 07 and a length that
     accounts for exactly the remaining bytes."""

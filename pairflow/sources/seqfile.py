@@ -491,7 +491,9 @@ def write_pairs(df: DataFrame, root: str, manifest_path: str, *, file_col: str =
     man.write.mode("errorifexists").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     # Commit: every task succeeded; move each winning attempt's files into place.
-    for (rel, tmp) in manifest.select("file", "tmp").distinct().toLocalIterator():
+    # One (file, temporary path) per written file, the same list a commit
+    # protocol gathers from its tasks.
+    for (rel, tmp) in manifest.select("file", "tmp").distinct().collect():
         target = f"{base}/{rel.strip('/')}"
         fs.create_dir(os.path.dirname(target), recursive=True)
         fs.move(tmp, target)
