@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pairflow.session import checkpoint_dir
+
 COUNTER_SCHEMA = "counter_group string, name string, value bigint"
 
 
@@ -63,6 +65,7 @@ def read_output(spark: SparkSession, output_path: str, schema: StructType | str
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder,
     so that several outputs derived from ``df`` read one computed copy."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -12,16 +12,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Intermediate tables, job outputs and stream checkpoints all go below it,
     so every executor sees them and they outlive a lost executor.
+    When the setting is absent, a folder below the session's warehouse
+    directory (itself shared storage on a cluster) is used instead.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            sc.setCheckpointDir(d)
-            d = sc.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not d:
+            d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(d)
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 

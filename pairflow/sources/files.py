@@ -19,6 +19,8 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairflow.operators.jobs import materialize
+
 LISTING_SCHEMA = "path string, kind string, bytes bigint, modified timestamp"
 STATUS_SCHEMA = "path string, bytes bigint, status string"
 
@@ -89,7 +91,7 @@ def walk(spark: SparkSession, root: str, start: str = "/") -> DataFrame:
     levels = []
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     while True:
-        level = list_dirs(frontier.repartition(parts), root).checkpoint(eager=True)
+        level = materialize(list_dirs(frontier.repartition(parts), root))
         if level.isEmpty():
             break
         levels.append(level)
