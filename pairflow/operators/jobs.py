@@ -78,3 +78,27 @@ def counters_from(df: DataFrame, group: str, **named_sums) -> DataFrame:
     stack = ", ".join(f"'{n}', `{n}`" for n in named_sums)
     return sums.select(F.lit(group).alias("counter_group"),
                        F.expr(f"stack({len(named_sums)}, {stack}) as (name, value)"))
+
+
+def run_job(spark: SparkSession, name: str, inputs: list[str] | str, output_path: str, mapper,
+            reducer, *, input_format: str = "parquet", output_format: str = "parquet",
+            overwrite: bool = False, **map_reduce_options) -> JobResult:
+    """Read every input (files, directories or globs; a union that keeps
+    duplicates, and every input must match something), run ``map_reduce``
+    and publish the result under the job's name."""
+    from pairflow.operators.pairs import map_reduce
+    from pairflow.sources.seqfile import read_pairs
+
+    paths = [inputs] if isinstance(inputs, str) else list(inputs)
+    if not paths:
+        raise ValueError("a job needs at least one input")
+    if input_format == "typedbytes_seq":
+        df = read_pairs(spark, paths)
+    else:
+        frames = [spark.read.format(input_format).load(p) for p in paths]
+        df = frames[0]
+        for f in frames[1:]:
+            df = df.unionByName(f)
+    result = map_reduce(df, mapper, reducer, **map_reduce_options)
+    publish(result, output_path, fmt=output_format, overwrite=overwrite, name=name)
+    return JobResult(output_path, read_output(spark, output_path, fmt=output_format))

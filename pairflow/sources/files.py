@@ -251,3 +251,43 @@ def copy_files(plan: DataFrame, src_root: str, dst_root: str, status_path: str)
               .mapInArrow(_copy_batch(src_root, dst_root), COPY_SCHEMA))
     status.write.mode("errorifexists").parquet(status_path)
     return spark.read.parquet(status_path)
+
+
+STAT_SCHEMA = ("path string, type string, exists boolean, is_file boolean, is_dir boolean, "
+               "bytes bigint, modified timestamp, abs_path string")
+
+
+def _stat_batch(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = filesystem(root)
+        for b in batches:
+            rels = b.column("path").to_pylist()
+            infos = fs.get_file_info([_join(base, r) for r in rels]) if rels else []
+            out = {k: [] for k in ("path", "type", "exists", "is_file", "is_dir", "bytes",
+                                   "modified", "abs_path")}
+            for rel, info in zip(rels, infos):
+                kind = _kind(info.type)
+                found = kind != "None"
+                out["path"].append(rel)
+                out["type"].append(kind)
+                out["exists"].append(found)
+                out["is_file"].append(kind == "File")
+                out["is_dir"].append(kind == "Directory")
+                out["bytes"].append((info.size or 0) if kind == "File" else (0 if found else None))
+                out["modified"].append(info.mtime if found else None)
+                out["abs_path"].append(info.path if found else None)
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+                ("path", pa.string()), ("type", pa.string()), ("exists", pa.bool_()),
+                ("is_file", pa.bool_()), ("is_dir", pa.bool_()), ("bytes", pa.int64()),
+                ("modified", pa.timestamp("us", tz="UTC")), ("abs_path", pa.string())]))
+    return run
+
+
+def stat_paths(paths: DataFrame, root: str, path_col: str = "path") -> DataFrame:
+    """Type (File, Directory or None), size, modification time and absolute
+    path of every path (relative to ``root``), probed in batches on
+    executors; a missing path gives type None instead of an error."""
+    spark = paths.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (paths.select(F.col(path_col).alias("path")).repartition(parts)
+            .mapInArrow(_stat_batch(root), STAT_SCHEMA))

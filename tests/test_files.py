@@ -106,3 +106,16 @@ def test_copy_files(spark, tmp_path):
     assert (dst / "other" / "a.txt").read_text() == "different"
     assert (dst / "copy" / "e" / "b.txt").read_text() == ""
     assert (src / "d" / "a.txt").exists()
+
+
+def test_stat_paths(spark, tmp_path):
+    from pairflow.sources.files import stat_paths
+
+    (tmp_path / "d").mkdir()
+    (tmp_path / "d" / "f.txt").write_text("12345")
+    df = spark.createDataFrame([("/d",), ("/d/f.txt",), ("/missing",)], "path string")
+    got = {r.path: (r.type, r.exists, r.is_file, r.is_dir, r.bytes) for r in
+           stat_paths(df, str(tmp_path)).collect()}
+    assert got == {"/d": ("Directory", True, False, True, 0),
+                   "/d/f.txt": ("File", True, True, False, 5),
+                   "/missing": ("None", False, False, False, None)}

@@ -106,3 +106,32 @@ def test_heavy_hitters_bound(spark):
     for k, e in est.items():
         assert true[k] - len(items) / 51 <= e <= true[k]
     assert "hot" in est
+
+
+def test_map_reduce_forms_and_run_job(spark, tmp_path):
+    from pairflow.operators.jobs import run_job
+
+    df = spark.createDataFrame(LETTERS, "key string, value long")
+    expr = pairs.map_reduce(
+        df, lambda d: F.array(F.struct(F.lit("count").alias("key"), F.col("value").alias("value"))),
+        [F.sum("value").alias("value")])
+    assert [tuple(r) for r in expr.collect()] == [("count", 43)]
+
+    def mapper(row, offsets):
+        yield "count", row["value"] + offsets.get(row["key"], 0)
+
+    def reducer(key, values):
+        yield key, sum(values)
+
+    mapped = pairs.flat_map(df, mapper, "key string, value long", setup=lambda: {"a": 100})
+    assert sorted(r.value for r in mapped.collect()) == [7, 11, 15, 110]
+    py = pairs.map_reduce(df, lambda row: iter([("count", row["value"])]), reducer,
+                          map_schema="key string, value long", reduce_schema="key string, value long")
+    assert [tuple(r) for r in py.collect()] == [("count", 43)]
+    src = str(tmp_path / "in")
+    df.write.parquet(src)
+    res = run_job(spark, "letters", [src, src], str(tmp_path / "out"),
+                  lambda d: F.array(F.struct(F.lit("count").alias("key"), F.col("value").alias("value"))),
+                  [F.sum("value").alias("value")])
+    assert [tuple(r) for r in res.output.collect()] == [("count", 86)]  # an input named twice is read twice
+    assert (tmp_path / "out" / "_SUCCESS").exists()
