@@ -116,28 +116,50 @@ def job_submit_check(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("output_exists", F.lit(False)).alias("output_exists"))
 
 
+def named_files(inputs: DataFrame, files: DataFrame, path_col: str) -> DataFrame:
+    """Every (input row, file row) pair where the input names the file: the
+    file itself, a file directly inside the named directory, or a file the
+    glob matches segment by segment.  ``inputs`` has an ``input`` column;
+    duplicates are kept (an input named twice reads its files twice)."""
+    literal = inputs.where(~P.has_wildcard("input"))
+    by_name = literal.join(files.withColumn("input", F.col(path_col)), "input")
+    by_dir = literal.join(files.withColumn("input", P.parent(path_col)), "input")
+    by_glob = glob_join(inputs.where(P.has_wildcard("input")), "input", files, path_col)
+    return by_name.unionByName(by_dir).unionByName(by_glob)
+
+
+def _input_totals(runs: DataFrame, files: DataFrame, path_col: str, measure: str) -> DataFrame:
+    inputs = runs.select("job_id", F.posexplode("inputs").alias("pos", "input"))
+    named = named_files(inputs, files, path_col)
+    per_input = named.groupBy("job_id", "pos").agg(
+        F.count(F.lit(1)).alias("files"), F.sum(measure).alias("amount"))
+    per_job = per_input.groupBy("job_id").agg(
+        F.sum("files").alias("files"), F.sum("amount").alias("amount"),
+        F.count(F.lit(1)).alias("hit_inputs"))
+    return runs.select("job_id", F.size("inputs").alias("n")).join(per_job, "job_id", "left")
+
+
 def multi_path_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each job reads: files and records named by its inputs, as a
     union that keeps duplicates."""
     runs = read_table(spark, base_dir, "job_runs")
     files = (distinct_records(records_table(spark, base_dir), "file_path").groupBy("file_path")
              .agg(F.count(F.lit(1)).alias("records")))
-    inputs = runs.select("job_id", F.posexplode("inputs").alias("pos", "input"))
-    literal = inputs.where(~P.has_wildcard("input"))
-    by_name = literal.join(files.withColumnRenamed("file_path", "input"), "input")
-    by_dir = literal.join(files.select(P.parent("file_path").alias("input"), "records"), "input")
-    by_glob = glob_join(inputs.where(P.has_wildcard("input")), "input", files, "file_path")
-    named = (by_name.select("job_id", "pos", "records")
-             .unionByName(by_dir.select("job_id", "pos", "records"))
-             .unionByName(by_glob.select("job_id", "pos", "records")))
-    per_input = named.groupBy("job_id", "pos").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("records").alias("records"))
-    per_job = per_input.groupBy("job_id").agg(
-        F.sum("files").alias("files"), F.sum("records").alias("records"),
-        F.count(F.lit(1)).alias("hit_inputs"))
-    j = runs.select("job_id", F.size("inputs").alias("n")).join(per_job, "job_id", "left")
+    j = _input_totals(runs, files, "file_path", "records")
     hit = F.coalesce(F.col("hit_inputs"), F.lit(0))
     status = (F.when(hit == 0, "no_input").when(hit == F.col("n"), "ok").otherwise("partial"))
     return j.select("job_id", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
-                    F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+                    F.coalesce("amount", F.lit(0)).cast("bigint").alias("records"),
                     status.alias("status"))
+
+
+def job_input_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size of what each job reads, from the current filesystem listing:
+    files and bytes its inputs name (files, directory children, glob
+    matches; duplicates kept) and how many inputs name no file."""
+    runs = read_table(spark, base_dir, "job_runs")
+    files = current(listings(spark, base_dir), ["kind", "bytes"]).where(F.col("kind") == "File")
+    j = _input_totals(runs, files.select("path", "bytes"), "path", "bytes")
+    return j.select("job_id", F.coalesce("files", F.lit(0)).cast("bigint").alias("input_files"),
+                    F.coalesce("amount", F.lit(0)).cast("bigint").alias("input_bytes"),
+                    (F.col("n") - F.coalesce("hit_inputs", F.lit(0))).cast("int").alias("missing_inputs"))

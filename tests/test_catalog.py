@@ -130,3 +130,15 @@ def test_daily_merge_is_idempotent_and_resumes(spark, tables, tmp_path):
     assert got["/user/a/small/f1"].versions == 2 and got["/late"].versions == 2
     assert got["/tmp/.hidden"].versions == 2 and got["/tmp/.hidden"].bytes == 3
     assert not got["/user/a"].changed and got["/user/a"].versions == 1
+
+
+def test_job_input_bytes(spark, tables):
+    runs = [("j1", "n", "a", ["/user/a/small", "/user/a/small/f3", "/user/a/out/*/part-*", "/nope"],
+             "/o1", 1, "m", "r", {}, T0, T0, "SUCCEEDED")]
+    run_schema = ("job_id string, job_name string, owner string, inputs array<string>, output_path string, "
+                  "reduce_tasks int, mapper_src string, reducer_src string, conf map<string,string>, "
+                  "submitted_at timestamp, finished_at timestamp, state string")
+    base = tables(fs_entries=(tree(), ENTRY_SCHEMA), job_runs=(runs, run_schema))
+    (r,) = Q.job_input_bytes(spark, base).collect()
+    # 12 small files (0..11 bytes), f3 again, and three part files (10, 0, 7 bytes)
+    assert (r.input_files, r.input_bytes, r.missing_inputs) == (16, sum(range(12)) + 3 + 17, 1)
