@@ -462,3 +462,30 @@ SELECT p.path, coalesce(c.kind, 'None') AS type, c.kind IS NOT NULL AS exists,
        coalesce(c.kind = 'File', false) AS is_file, coalesce(c.kind = 'Directory', false) AS is_dir
 FROM p LEFT JOIN c USING (path)
 """
+
+GLOB_LISTING_SQL = r"""
+WITH g AS (SELECT DISTINCT pattern FROM (SELECT unnest(inputs) AS pattern FROM job_runs)
+           WHERE pattern LIKE '%*%' OR pattern LIKE '%?%'),
+     f AS (SELECT DISTINCT path FROM fs_entries)
+SELECT g.pattern, f.path FROM g JOIN f
+  ON regexp_full_match(f.path, '^' || replace(replace(regexp_escape(g.pattern), '\*', '[^/]*'),
+                                              '\?', '[^/]') || '$')
+"""
+
+FILE_LISTING_SQL = _CURRENT_SQL + r"""
+, kids AS (SELECT path, CASE WHEN regexp_extract(path, '^(.*)/[^/]*$', 1) = '' THEN '/'
+                            ELSE regexp_extract(path, '^(.*)/[^/]*$', 1) END AS dir,
+                  regexp_extract(path, '([^/]*)$', 1) AS name, kind
+           FROM c WHERE path <> '/')
+SELECT k.dir, k.path, k.name, k.kind FROM kids k JOIN c d ON d.path = k.dir AND d.kind = 'Directory'
+WHERE starts_with(k.name, 'part-') OR starts_with(k.name, '_')
+"""
+
+PATH_STATS_SQL = _CURRENT_SQL + """
+, p AS (SELECT DISTINCT CASE WHEN length(src) > 1 AND src LIKE '%/' THEN left(src, length(src) - 1)
+                             ELSE src END AS path
+        FROM fs_requests WHERE src NOT LIKE '%*%' AND src NOT LIKE '%?%')
+SELECT p.path, c.bytes, date_trunc('millisecond', c.modified) AS modified,
+       CASE WHEN c.path IS NULL THEN 'missing' ELSE 'ok' END AS status
+FROM p LEFT JOIN c USING (path)
+"""
