@@ -1,11 +1,14 @@
 """Keyed result tables maintained by streaming micro-batches.
 
-A :class:`SnapshotTable` is a directory of complete versions,
-``v=<batch id>``, each written with Spark's commit protocol (so it has a
-``_SUCCESS`` marker only when whole).  A micro-batch merges its rows into the
-newest version before it and writes its own version.  Replaying a batch after
-a restart recomputes the same version from the same inputs, so updates are
-neither lost nor applied twice; readers take the newest complete version.
+A :class:`SnapshotTable` is log-structured: each micro-batch writes only its
+own rows as ``delta=<batch id>`` (work proportional to the batch, not the
+table), and every ``compact_every`` batches the deltas are folded into a new
+``base=<batch id>``.  Readers take the newest complete base and the deltas
+after it and keep, per key, the winning row.  Every folder is written with
+Spark's commit protocol, so it has a ``_SUCCESS`` marker only when whole.
+Replaying a batch after a restart rewrites the same delta from the same
+input, and a delta already folded into a base is ignored, so updates are
+neither lost nor applied twice.
 """
 
 from __future__ import annotations
@@ -18,64 +21,85 @@ from pyspark.sql import functions as F
 
 from pairflow.sources.files import filesystem
 
+BATCH = "_batch"
+
 
 class SnapshotTable:
     """A table keyed by ``keys``.  With ``order`` set, a key's row is replaced
     only by a row with a greater ``order`` value; otherwise the newer batch's
     row wins."""
 
-    def __init__(self, path: str, keys: list[str], order: str | None = None):
+    def __init__(self, path: str, keys: list[str], order: str | None = None,
+                 compact_every: int = 16):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = order
-        self._written: list[int] = []  # versions this object wrote, oldest first
+        self.compact_every = compact_every
+        self._written: list[str] = []  # folders this object wrote and may remove
 
-    def _versions(self) -> list[int]:
+    def _complete(self, prefix: str) -> list[int]:
         fs, base = filesystem(self.path)
         sel = pafs.FileSelector(base, allow_not_found=True, recursive=False)
         out = []
         for info in fs.get_file_info(sel):
-            if info.type == pafs.FileType.Directory and info.base_name.startswith("v="):
+            if info.type == pafs.FileType.Directory and info.base_name.startswith(prefix + "="):
                 if fs.get_file_info(f"{info.path}/_SUCCESS").type == pafs.FileType.File:
-                    out.append(int(info.base_name[2:]))
+                    out.append(int(info.base_name.split("=", 1)[1]))
         return sorted(out)
 
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/v={v:012d}"
+    def _folder(self, prefix: str, n: int) -> str:
+        return f"{self.path}/{prefix}={n:012d}"
+
+    def _parts(self, spark: SparkSession, upto: int | None = None) -> list[DataFrame]:
+        bases = [b for b in self._complete("base") if upto is None or b <= upto]
+        start = bases[-1] if bases else -1
+        parts = []
+        if bases:
+            parts.append(spark.read.parquet(self._folder("base", start)).withColumn(BATCH, F.lit(start)))
+        for d in self._complete("delta"):
+            if d > start and (upto is None or d <= upto):
+                parts.append(spark.read.parquet(self._folder("delta", d)).withColumn(BATCH, F.lit(d)))
+        return parts
+
+    def _resolve(self, parts: list[DataFrame]) -> DataFrame:
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        cols = [c for c in rows.columns if c not in self.keys and c != BATCH]
+        rank = F.struct(F.col(self.order), F.col(BATCH)) if self.order else F.col(BATCH)
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), rank).alias("r"))
+        return latest.select(*self.keys, *[F.col("r")[c].alias(c) for c in cols])
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
-        vs = self._versions()
-        if not vs:
+        parts = self._parts(spark)
+        if not parts:
             return spark.createDataFrame([], schema) if schema else None
-        return spark.read.parquet(self._version_path(vs[-1]))
-
-    def merge(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        if self.order is None:
-            return old.join(new.select(*self.keys), self.keys, "left_anti").unionByName(new)
-        cols = [c for c in new.columns if c not in self.keys]
-        both = old.unionByName(new)
-        latest = both.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col(self.order)).alias("r"))
-        return latest.select(*self.keys, *[F.col("r")[c].alias(c) for c in cols])
+        return self._resolve(parts)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch target: write version ``batch_id`` from the newest
-        earlier version and this batch's rows."""
+        """foreachBatch target: write this batch's rows as a delta, and fold
+        the deltas into a new base every ``compact_every`` batches."""
         spark = batch.sparkSession
-        earlier = [v for v in self._versions() if v < batch_id]
-        merged = batch
-        if earlier:
-            merged = self.merge(spark.read.parquet(self._version_path(earlier[-1])), batch)
-        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
-        self._written.append(batch_id)
-        self._drop_old_versions()
-
-    def _drop_old_versions(self) -> None:
-        """Remove versions this object wrote itself, except the newest two
-        (a replayed batch may still need the one before the newest)."""
+        delta = self._folder("delta", batch_id)
+        batch.write.mode("overwrite").parquet(delta)
+        if delta not in self._written:
+            self._written.append(delta)
+        bases = self._complete("base")
+        pending = [d for d in self._complete("delta") if d > (bases[-1] if bases else -1)]
+        if len(pending) >= self.compact_every:
+            self._compact(spark, batch_id)
+
+    def _compact(self, spark: SparkSession, upto: int) -> None:
+        base = self._folder("base", upto)
+        self._resolve(self._parts(spark, upto)).write.mode("overwrite").parquet(base)
+        # Folders this object wrote earlier are now folded into the new base.
+        keep = [base]
         fs, _ = filesystem(self.path)
-        while len(self._written) > 2:
-            v = self._written.pop(0)
-            fs.delete_dir(filesystem(self._version_path(v))[1])
+        for folder in self._written:
+            local = filesystem(folder)[1]
+            if fs.get_file_info(local).type == pafs.FileType.Directory:
+                fs.delete_dir(local)
+        self._written = keep
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],

@@ -75,3 +75,23 @@ def test_streams_with_restart_match_batch(spark, tmp_path):
     assert totals == [("MAP_INPUT_RECORDS", 20), ("n", 30)]
     win = sorted((r.window_start.minute, r.records) for r in SJ.progress_windows(spark, ptable, attempts).collect())
     assert win == [(0, 12), (1, 8)]
+
+
+def test_snapshot_table_compaction_and_replay(spark, tmp_path):
+    from pairflow.streaming.tables import SnapshotTable
+
+    schema = "k string, v long, at long"
+    batches = [[("a", 1, 5), ("b", 1, 1)], [("a", 2, 3), ("c", 7, 2)], [("b", 4, 9)],
+               [("a", 9, 6), ("c", 1, 1)], [("d", 3, 3)]]
+    for order, want in ((None, {"a": 9, "b": 4, "c": 1, "d": 3}),
+                        ("at", {"a": 9, "b": 4, "c": 7, "d": 3})):
+        path = str(tmp_path / f"t-{order}")
+        table = SnapshotTable(path, ["k"], order=order, compact_every=2)
+        for i, rows in enumerate(batches):
+            table.upsert(spark.createDataFrame(rows, schema), i)
+            if i == 2:  # a replayed batch changes nothing
+                table.upsert(spark.createDataFrame(rows, schema), i)
+        got = {r.k: r.v for r in table.read(spark).collect()}
+        assert got == want
+        again = SnapshotTable(path, ["k"], order=order, compact_every=2)  # a restarted reader
+        assert {r.k: r.v for r in again.read(spark).collect()} == want
