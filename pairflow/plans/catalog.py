@@ -278,28 +278,27 @@ def path_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ daily merge
 
-UPSERT_COLUMNS = ["path", "kind", "bytes", "modified", "listed_at", "first_seen", "versions",
-                  "changed"]
-_STATE = ("path string, kind string, bytes bigint, modified timestamp, listed_at timestamp, "
-          "first_seen timestamp, first_bytes bigint, first_modified timestamp, versions bigint")
 
 
 class CrawlCatalog:
     """A catalog table merged from one crawl batch (a UTC day of listings)
     at a time.
 
-    Version ``<path>/v=<n>`` is the catalog after ``n`` merged days; a marker
-    ``<path>/_merged/<day>`` is written once version ``n`` is complete.  The
-    current state is the version numbered by the count of markers, so a
-    merge stopped before its marker is simply redone on restart (it rewrites
-    a version nobody reads yet).  Merging a day that has a marker does
-    nothing, and within a merge only listings later than a path's current
-    row can replace it or add a version.
+    Each day is written as ``<path>/delta=<day>``: per path, the day's latest
+    and earliest rows and its number of distinct listing times, work in
+    proportion to the day, not the catalog.  A marker ``<path>/_merged/<day>``
+    follows the delta, so a restart resumes with the first day without one,
+    and merging a day that has a marker does nothing.  Every
+    ``compact_every`` days the deltas are folded into ``base=<day>``.  The
+    catalog is read by keeping, per path, the latest row over base and
+    deltas (a later listing replaces an earlier one, never the reverse), the
+    earliest row, and the sum of listing counts (days do not overlap).
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, compact_every: int = 16):
         self.path = path.rstrip("/")
-        self._written: list[str] = []  # version folders this object wrote, oldest first
+        self.compact_every = compact_every
+        self._written: list[str] = []  # folders this object wrote and may remove
 
     def merged_days(self) -> list[str]:
         fs, base = filesystem(self.path + "/_merged")
@@ -312,67 +311,71 @@ class CrawlCatalog:
         with fs.open_output_stream(f"{base}/{day}"):
             pass
 
-    def _version(self, n: int) -> str:
-        return f"{self.path}/v={n:06d}"
-
-    def state(self, spark: SparkSession) -> DataFrame:
-        n = len(self.merged_days())
-        if not n:
-            return spark.createDataFrame([], _STATE)
-        return spark.read.schema(_STATE).parquet(self._version(n))
+    def _bases(self) -> list[str]:
+        fs, base = filesystem(self.path)
+        infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+        return sorted(i.base_name[5:] for i in infos if i.base_name.startswith("base=")
+                      and fs.get_file_info(f"{i.path}/_SUCCESS").type == pafs.FileType.File)
+
+    def _parts(self, spark: SparkSession) -> list[DataFrame]:
+        bases = self._bases()
+        start = bases[-1] if bases else ""
+        parts = [spark.read.parquet(f"{self.path}/base={start}")] if bases else []
+        parts += [spark.read.parquet(f"{self.path}/delta={d}") for d in self.merged_days() if d > start]
+        return parts
+
+    @staticmethod
+    def _resolve(parts: list[DataFrame]) -> DataFrame:
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return rows.groupBy("path").agg(
+            F.max_by("last", F.col("last.listed_at")).alias("last"),
+            F.min_by("first", F.col("first.listed_at")).alias("first"),
+            F.sum("n").cast("bigint").alias("n"))
 
     def merge(self, batch: DataFrame, day: str) -> None:
-        """Merge one day's listings into the newest merged version.
-
-        The day is aggregated per path first (it is small next to the
-        catalog), then joined with the catalog rows of the same paths; the
-        catalog's other rows are copied through unchanged.  Spark's planner
-        can broadcast the day side after checking its size, so the catalog
-        itself is scanned, never shuffled.
-        """
-        spark = batch.sparkSession
-        done = self.merged_days()
-        if day in done:
+        """Merge one day's listings (path, kind, bytes, modified, listed_at)."""
+        if day in self.merged_days():
             return
-        old = self.state(spark)
         cols = ["kind", "bytes", "modified", "listed_at"]
-        day_rows = batch.groupBy("path").agg(
+        delta = batch.groupBy("path").agg(
             F.max_by(F.struct(*cols), "listed_at").alias("last"),
             F.min_by(F.struct(*cols), "listed_at").alias("first"),
-            F.collect_set("listed_at").alias("ats"))
-        touched = old.join(day_rows.select("path"), "path", "left_semi")
-        untouched = old.join(day_rows.select("path"), "path", "left_anti")
-        j = day_rows.alias("b").join(touched.alias("o"), "path", "left")
-        old_at = F.col("o.listed_at")
-        newer = old_at.isNull() | (F.col("b.last.listed_at") > old_at)
-        later = F.size(F.filter("b.ats", lambda x: old_at.isNull() | (x > old_at)))
-        has_old = old_at.isNotNull()
-        updated = j.select(
-            "path",
-            F.when(newer, F.col("b.last.kind")).otherwise(F.col("o.kind")).alias("kind"),
-            F.when(newer, F.col("b.last.bytes")).otherwise(F.col("o.bytes")).alias("bytes"),
-            F.when(newer, F.col("b.last.modified")).otherwise(F.col("o.modified")).alias("modified"),
-            F.when(newer, F.col("b.last.listed_at")).otherwise(old_at).alias("listed_at"),
-            F.when(has_old, F.col("o.first_seen")).otherwise(F.col("b.first.listed_at")).alias("first_seen"),
-            F.when(has_old, F.col("o.first_bytes")).otherwise(F.col("b.first.bytes")).alias("first_bytes"),
-            F.when(has_old, F.col("o.first_modified")).otherwise(F.col("b.first.modified"))
-            .alias("first_modified"),
-            (F.coalesce(F.col("o.versions"), F.lit(0)) + later).cast("bigint").alias("versions"))
-        target = self._version(len(done) + 1)
-        untouched.unionByName(updated).write.mode("overwrite").parquet(target)
+            F.count_distinct("listed_at").cast("bigint").alias("n"))
+        target = f"{self.path}/delta={day}"
+        delta.write.mode("overwrite").parquet(target)
         self._mark(day)
         self._written.append(target)
-        # Older versions this object wrote are superseded once the new one is
-        # marked; only those are removed, so disk use stays one or two catalogs.
-        while len(self._written) > 1:
-            fs, old_path = filesystem(self._written.pop(0))
-            fs.delete_dir(old_path)
+        bases = self._bases()
+        pending = [d for d in self.merged_days() if d > (bases[-1] if bases else "")]
+        if len(pending) >= self.compact_every:
+            self._compact(batch.sparkSession, day)
+
+    def _compact(self, spark: SparkSession, day: str) -> None:
+        base = f"{self.path}/base={day}"
+        self._resolve(self._parts(spark)).write.mode("overwrite").parquet(base)
+        # Folders this object wrote earlier are folded into the new base.
+        fs, _ = filesystem(self.path)
+        for folder in self._written:
+            local = filesystem(folder)[1]
+            if fs.get_file_info(local).type == pafs.FileType.Directory:
+                fs.delete_dir(local)
+        self._written = [base]
 
     def report(self, spark: SparkSession) -> DataFrame:
-        s = self.state(spark)
-        changed = ~(F.col("bytes").eqNullSafe(F.col("first_bytes"))
-                    & F.col("modified").eqNullSafe(F.col("first_modified")))
-        return s.select("path", "kind", "bytes", "modified", "listed_at", "first_seen", "versions",
+        parts = self._parts(spark)
+        if not parts:
+            return spark.createDataFrame(
+                [], "path string, kind string, bytes bigint, modified timestamp, "
+                    "listed_at timestamp, first_seen timestamp, versions bigint, changed boolean")
+        s = self._resolve(parts)
+        changed = ~(F.col("last.bytes").eqNullSafe(F.col("first.bytes"))
+                    & F.col("last.modified").eqNullSafe(F.col("first.modified")))
+        return s.select("path", F.col("last.kind").alias("kind"), F.col("last.bytes").alias("bytes"),
+                        F.col("last.modified").alias("modified"),
+                        F.col("last.listed_at").alias("listed_at"),
+                        F.col("first.listed_at").alias("first_seen"), F.col("n").alias("versions"),
                         changed.alias("changed"))
 
 
