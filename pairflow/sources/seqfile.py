@@ -7,7 +7,8 @@ codec class name when compressed, a metadata count with text pairs, and a
 length, the key and the value; key and value are each serialised as a 4-byte
 length and a typed-bytes payload.  A record length of -1 introduces a sync
 marker; writers put one about every 2,000 bytes.  With record compression the
-serialised value is compressed on its own.
+serialised value is compressed on its own; with block compression each block
+(after its sync marker) holds a record count and four compressed buffers.
 
 Reading is split by byte ranges: a split owns the blocks whose leading sync
 marker starts inside its range (the first split also owns the block right
@@ -153,8 +154,6 @@ def parse_header(buf: bytes, path: str = "") -> Header:
         raise ValueError(f"truncated SequenceFile header: {path}") from None
     if len(h.sync) != SYNC_SIZE:
         raise ValueError(f"truncated SequenceFile header: {path}")
-    if h.block:
-        raise ValueError(f"block-compressed SequenceFiles are not supported: {path}")
     return h
 
 
@@ -236,6 +235,51 @@ def _find_sync(cur: _Cursor, start: int, sync: bytes) -> int | None:
     return None
 
 
+BLOCK_INDEX_BITS = 20
+
+
+def _cursor_vlong(cur: _Cursor, pos: int) -> tuple[int, int]:
+    first = struct.unpack(">b", cur.read(pos, 1))[0]
+    n = 0 if first >= -112 else (-(first + 120) if first < -120 else -(first + 112))
+    return read_vlong(cur.read(pos, 1 + n), 0)[0], pos + 1 + n
+
+
+def _read_blocks(cur: _Cursor, header: Header, start: int, end: int, size: int, label: str):
+    """Records of a block-compressed file.  Every block starts with a sync
+    marker, then a record count and four compressed buffers: key lengths,
+    keys, value lengths, values.  A record's offset is its block's position
+    times 2**20 plus its index in the block."""
+    if start <= 0:
+        pos = header.end
+    else:
+        found = _find_sync(cur, max(start, header.end), header.sync)
+        if found is None:
+            return
+        pos = found
+    while pos < size and pos < end:
+        if struct.unpack(">i", cur.read(pos, 4))[0] != SYNC_ESCAPE or \
+                cur.read(pos + 4, SYNC_SIZE) != header.sync:
+            raise ValueError(f"bad block start at {pos}: {label}")
+        block = pos
+        n, p = _cursor_vlong(cur, pos + 4 + SYNC_SIZE)
+        buffers = []
+        for _ in range(4):
+            length, p = _cursor_vlong(cur, p)
+            buffers.append(header.decompress(cur.read(p, length)))
+            p += length
+        key_lens, keys, value_lens, values = buffers
+        ko = vo = kp = vp = 0
+        for i in range(n):
+            kl, kp = read_vlong(key_lens, kp)
+            vl, vp = read_vlong(value_lens, vp)
+            k, v = keys[ko:ko + kl], values[vo:vo + vl]
+            ko += kl
+            vo += vl
+            yield (label, (block << BLOCK_INDEX_BITS) | i,
+                   k[4:4 + struct.unpack(">i", k[:4])[0]], v[4:4 + struct.unpack(">i", v[:4])[0]])
+        pos = p
+
+
 def read_split(fs: pafs.FileSystem, path: str, start: int, end: int,
                label: str | None = None) -> Iterator[tuple[str, int, bytes, bytes]]:
     """Yield (path, offset, key payload, value payload) of the records this
@@ -246,6 +290,12 @@ def read_split(fs: pafs.FileSystem, path: str, start: int, end: int,
         head = f.read(min(size, 1 << 16))
         header = parse_header(head, label)
         cur = _Cursor(f, 0, size)
+        if header.block:
+            try:
+                yield from _read_blocks(cur, header, start, end, size, label)
+            except (EOFError, struct.error, zlib.error):
+                raise ValueError(f"truncated or corrupt SequenceFile: {label}") from None
+            return
         if start <= 0:
             pos = header.end
         else:

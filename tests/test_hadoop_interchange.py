@@ -37,8 +37,9 @@ def test_hadoop_reads_our_files(spark, tmp_path):
 
 def test_we_read_hadoop_files(spark, tmp_path):
     jvm, conf, io = _hadoop(spark)
+    conf.setInt("io.seqfile.compress.blocksize", 2000)  # many small blocks
     kinds = io.SequenceFile.CompressionType
-    for name, ctype in (("none", kinds.NONE), ("record", kinds.RECORD)):
+    for name, ctype in (("none", kinds.NONE), ("record", kinds.RECORD), ("block", kinds.BLOCK)):
         path = str(tmp_path / f"hadoop-{name}.seq")
         p = jvm.org.apache.hadoop.fs.Path("file://" + path)
         cls = jvm.java.lang.Class.forName("org.apache.hadoop.io.BytesWritable")
@@ -57,3 +58,4 @@ def test_we_read_hadoop_files(spark, tmp_path):
             split += [(k, v) for _, _, k, v in sq.read_split(fs, path, start, end if end < size else size + 1)]
             start = end
         assert split == PAIRS, name
+    conf.unset("io.seqfile.compress.blocksize")
