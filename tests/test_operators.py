@@ -135,3 +135,12 @@ def test_map_reduce_forms_and_run_job(spark, tmp_path):
                   [F.sum("value").alias("value")])
     assert [tuple(r) for r in res.output.collect()] == [("count", 86)]  # an input named twice is read twice
     assert (tmp_path / "out" / "_SUCCESS").exists()
+
+
+def test_reduce_lists_gives_each_group_whole(spark):
+    df = spark.createDataFrame([("a", 3), ("a", 1), ("a", 2), ("b", 5)], "key string, value long")
+    sizes = pairs.reduce_lists(df, lambda values: F.size(values))
+    assert sorted(tuple(r) for r in sizes.collect()) == [("a", 3), ("b", 1)]
+    median = pairs.reduce_lists(
+        df, lambda v: F.element_at(F.array_sort(v), (F.size(v) / 2 + 1).cast("int")))
+    assert sorted(tuple(r) for r in median.collect()) == [("a", 2), ("b", 5)]
