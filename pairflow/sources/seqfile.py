@@ -109,12 +109,14 @@ class Header:
 
 
 def encode_header(sync: bytes, compression: str | None = None,
-                  metadata: dict[str, str] | None = None) -> bytes:
+                  metadata: dict[str, str] | None = None, block: bool = False) -> bytes:
+    if block and not compression:
+        raise ValueError("block compression needs a codec")
     out = bytearray(b"SEQ\x06")
     _write_text(out, TYPED_BYTES_CLASS)
     _write_text(out, TYPED_BYTES_CLASS)
     out.append(1 if compression else 0)
-    out.append(0)
+    out.append(1 if block else 0)
     if compression:
         _write_text(out, CODECS[compression])
     meta = metadata or {}
@@ -186,17 +188,64 @@ def encode_records(pairs, sync: bytes, start: int, compression: str | None = Non
         pos += len(rec)
 
 
+def _compress(data: bytes, compression: str) -> bytes:
+    return zlib.compress(data) if compression == "zlib" else gzip.compress(data)
+
+
+def encode_blocks(pairs, sync: bytes, start: int, compression: str, block_bytes: int = 1 << 20):
+    """Yield (offsets, bytes) per block: a sync marker, the record count and
+    the compressed key-length, key, value-length and value buffers."""
+    pos = start
+    escape = struct.pack(">i", SYNC_ESCAPE) + sync
+    bufs = [bytearray(), bytearray(), bytearray(), bytearray()]
+    count = 0
+
+    def flush():
+        nonlocal pos
+        out = bytearray(escape)
+        write_vlong(out, count)
+        for b in bufs:
+            c = _compress(bytes(b), compression)
+            write_vlong(out, len(c))
+            out += c
+        offsets = [(pos << BLOCK_INDEX_BITS) | i for i in range(count)]
+        pos += len(out)
+        return offsets, bytes(out)
+
+    for key, value in pairs:
+        k, v = _writable(key), _writable(value)
+        write_vlong(bufs[0], len(k))
+        bufs[1] += k
+        write_vlong(bufs[2], len(v))
+        bufs[3] += v
+        count += 1
+        if len(bufs[1]) + len(bufs[3]) >= block_bytes:
+            yield flush()
+            bufs = [bytearray(), bytearray(), bytearray(), bytearray()]
+            count = 0
+    if count:
+        yield flush()
+
+
 def write_file(fs: pafs.FileSystem, path: str, pairs, compression: str | None = None,
-               metadata: dict[str, str] | None = None) -> list[int]:
-    """Write one SequenceFile; returns the offset of every record."""
+               metadata: dict[str, str] | None = None, block: bool = False,
+               block_bytes: int = 1 << 20) -> list[int]:
+    """Write one SequenceFile; returns the offset of every record.  With
+    ``block`` (and a codec), records are compressed together in blocks of
+    about ``block_bytes`` uncompressed bytes."""
     sync = uuid.uuid4().bytes
-    header = encode_header(sync, compression, metadata)
+    header = encode_header(sync, compression, metadata, block)
     offsets = []
     with fs.open_output_stream(path) as f:
         f.write(header)
-        for off, data in encode_records(pairs, sync, len(header), compression):
-            offsets.append(off)
-            f.write(data)
+        if block:
+            for offs, data in encode_blocks(pairs, sync, len(header), compression, block_bytes):
+                offsets += offs
+                f.write(data)
+        else:
+            for off, data in encode_records(pairs, sync, len(header), compression):
+                offsets.append(off)
+                f.write(data)
     return offsets
 
 
@@ -485,7 +534,7 @@ def _bytes(v: str) -> int:
 
 # ------------------------------------------------------------------ writer
 
-def _write_parts(root: str, compression: str | None):
+def _write_parts(root: str, compression: str | None, block: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -503,7 +552,7 @@ def _write_parts(root: str, compression: str | None):
         for rel, rows in groups.items():
             tmp = f"{staging}/{rel.strip('/')}"
             fs.create_dir(os.path.dirname(tmp), recursive=True)
-            offsets = write_file(fs, tmp, ((k, v) for k, v, _, _ in rows), compression)
+            offsets = write_file(fs, tmp, ((k, v) for k, v, _, _ in rows), compression, block=block)
             for off, (_, _, sf, sp) in zip(offsets, rows):
                 out["file"].append(rel)
                 out["tmp"].append(tmp)
@@ -518,11 +567,14 @@ def _write_parts(root: str, compression: str | None):
 
 def write_pairs(df: DataFrame, root: str, manifest_path: str, *, file_col: str = "file",
                 key_col: str = "key", value_col: str = "value", src_file_col: str = "src_file",
-                src_pos_col: str = "src_pos", compression: str | None = "zlib") -> DataFrame:
+                src_pos_col: str = "src_pos", compression: str | None = "zlib",
+                block: bool = False) -> DataFrame:
     """Write raw key/value payloads as SequenceFiles under a new ``root``.
 
     Each row names its target file (relative to root) in ``file_col``; rows
     should be partitioned so one task writes each file, in the order given.
+    ``compression`` is None, "zlib" or "gzip", per record or, with ``block``,
+    per block of records.
     Tasks write under ``root/_temporary``; once every task succeeded the
     driver moves the files into place and writes ``_SUCCESS``.  The returned
     manifest (one row per record: file, offset and the source columns) is
@@ -536,7 +588,7 @@ def write_pairs(df: DataFrame, root: str, manifest_path: str, *, file_col: str =
     rows = df.select(F.col(file_col).alias("file"), F.col(key_col).alias("key"),
                      F.col(value_col).alias("value"), F.col(src_file_col).alias("src_file"),
                      F.col(src_pos_col).cast("bigint").alias("src_pos"))
-    man = rows.mapInArrow(_write_parts(root, compression),
+    man = rows.mapInArrow(_write_parts(root, compression, block),
                           "file string, tmp string, offset bigint, src_file string, src_pos bigint")
     man.write.mode("errorifexists").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)

@@ -22,9 +22,15 @@ def _hadoop(spark):
 
 def test_hadoop_reads_our_files(spark, tmp_path):
     jvm, conf, io = _hadoop(spark)
-    for compression in (None, "zlib", "gzip"):
-        path = str(tmp_path / f"ours-{compression}.seq")
-        sq.write_file(pafs.LocalFileSystem(), path, PAIRS, compression)
+    for compression, block in ((None, False), ("zlib", False), ("gzip", False), ("zlib", True),
+                               ("gzip", True)):
+        path = str(tmp_path / f"ours-{compression}-{block}.seq")
+        offsets = sq.write_file(pafs.LocalFileSystem(), path, PAIRS, compression, block=block,
+                                block_bytes=1500)
+        fs = pafs.LocalFileSystem()
+        size = fs.get_file_info(path).size
+        ours = list(sq.read_split(fs, path, 0, size + 1))
+        assert [(k, v) for _, _, k, v in ours] == PAIRS and [o for _, o, _, _ in ours] == offsets
         p = jvm.org.apache.hadoop.fs.Path("file://" + path)
         reader = io.SequenceFile.Reader(p.getFileSystem(conf), p, conf)
         key, value = io.BytesWritable(), io.BytesWritable()
