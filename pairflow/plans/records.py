@@ -12,6 +12,7 @@ key, 0.0 and -0.0 are one key, all NaNs one key, and strings compare exactly.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -385,10 +386,17 @@ def infer_pair_schema(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.collect_set("k.type").alias("key_types"),
         F.collect_set("v.type").alias("value_types"))
-    merge_key = F.udf(lambda ns: _merge_type_names(sorted(ns), "key"), "string")
-    merge_value = F.udf(lambda ns: _merge_type_names(sorted(ns), "value"), "string")
-    return per_type.select("dataset", merge_key("key_types").alias("key_type"),
-                           merge_value("value_types").alias("value_type"), "records")
+    return per_type.select("dataset", _merged_types("key_types", "key").alias("key_type"),
+                           _merged_types("value_types", "value").alias("value_type"), "records")
+
+
+def _merged_types(col: str, side: str):
+    """Arrow-batched merge of each row's set of type names into one type."""
+    def merge(sets: pa.Array) -> pa.Array:
+        return pa.array([_merge_type_names(sorted(ns or []), side) for ns in sets.to_pylist()],
+                        type=pa.string())
+
+    return F.arrow_udf(merge, "string")(F.col(col))
 
 
 # ------------------------------------------------------------------ data quality
