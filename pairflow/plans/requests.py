@@ -163,3 +163,31 @@ def job_input_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     return j.select("job_id", F.coalesce("files", F.lit(0)).cast("bigint").alias("input_files"),
                     F.coalesce("amount", F.lit(0)).cast("bigint").alias("input_bytes"),
                     (F.col("n") - F.coalesce("hit_inputs", F.lit(0))).cast("int").alias("missing_inputs"))
+
+
+# ------------------------------------------------------------------ DuckDB SQL
+# A statement that states what job_input_bytes returns; the tests compare them.
+
+JOB_INPUT_BYTES_SQL = r"""
+WITH c AS (SELECT * FROM fs_entries
+           QUALIFY row_number() OVER (PARTITION BY path ORDER BY listed_at DESC) = 1),
+     f AS (SELECT path, bytes,
+                  CASE WHEN regexp_extract(path, '^(.*)/[^/]*$', 1) = '' THEN '/'
+                       ELSE regexp_extract(path, '^(.*)/[^/]*$', 1) END AS parent
+           FROM c WHERE kind = 'File'),
+     i AS (SELECT job_id, inputs[k] AS input, k AS pos
+           FROM (SELECT job_id, inputs, generate_subscripts(inputs, 1) AS k FROM job_runs)),
+     m AS (SELECT i.job_id, i.pos, f.bytes FROM i JOIN f
+             ON i.input NOT LIKE '%*%' AND i.input NOT LIKE '%?%'
+            AND (f.path = i.input OR f.parent = i.input)
+           UNION ALL
+           SELECT i.job_id, i.pos, f.bytes FROM i JOIN f
+             ON (i.input LIKE '%*%' OR i.input LIKE '%?%')
+            AND regexp_full_match(f.path, '^' || replace(replace(regexp_escape(i.input), '\*', '[^/]*'),
+                                                         '\?', '[^/]') || '$')),
+     per AS (SELECT job_id, pos, count(*) AS files, sum(bytes) AS bytes FROM m GROUP BY job_id, pos)
+SELECT r.job_id, coalesce(sum(per.files), 0)::BIGINT AS input_files,
+       coalesce(sum(per.bytes), 0)::BIGINT AS input_bytes,
+       (len(r.inputs) - count(per.pos))::INTEGER AS missing_inputs
+FROM job_runs r LEFT JOIN per USING (job_id) GROUP BY r.job_id, r.inputs
+"""
