@@ -26,20 +26,21 @@ def units(text: Column) -> Column:
 
 def winnowed(found: Column) -> Column:
     """Kept hashes (31 bits) and positions of the units' runs, as ``hash << 31 | 2^31 - 1 - position``.
+    The runs hash the hashes of their units.
 
     Fewer units than a run make one run; no units keep nothing.
     """
-    def keep(found: Column) -> Column:
-        runs = F.greatest(F.size(found) - GRAM, F.lit(0))
-        hashed = F.transform(F.sequence(F.lit(0), runs), lambda i: F.shiftleft(
-            F.shiftrightunsigned(F.xxhash64(*[F.get(found, i + j) for j in range(GRAM)]), 33), 31) + (PLACES - 1 - i).cast("long"))
-        # The minimum over WINDOW numbers, from minima over 2, then 4 numbers.
-        pairs = lambda x, d: F.transform(x, lambda a, i: F.least(a, F.get(x, i + d)))
-        least = bind(bind(bind(hashed, lambda x: pairs(x, 1)), lambda x: pairs(x, 2)), lambda x: pairs(x, WINDOW - 4))
-        # Windows that run over the end only repeat minima of a shorter tail; a short text has just the first.
-        return F.array_distinct(bind(least, lambda x: F.slice(x, F.lit(1), F.greatest(F.size(x) - WINDOW + 1, F.lit(1)))))
+    def keep(each: Column) -> Column:
+        runs = F.slice(each, F.lit(1), F.greatest(F.size(each) - GRAM + 1, F.lit(1)))
+        packed = F.transform(runs, lambda x, i: F.xxhash64(x, *[F.get(each, i + j) for j in range(1, GRAM)])
+                             .bitwiseOR(F.lit(PLACES - 1)).bitwiseAND(F.lit((1 << 62) - 1)) - i)
+        # The least of WINDOW numbers, from the least of every three.
+        threes = bind(packed, lambda x: F.transform(x, lambda a, i: F.least(a, F.get(x, i + 1), F.get(x, i + 2))))
+        least = bind(threes, lambda x: F.transform(
+            F.slice(x, F.lit(1), F.greatest(F.size(x) - WINDOW + 1, F.lit(1))), lambda a, i: F.least(a, F.get(x, i + WINDOW - 3))))
+        return F.array_distinct(least)
 
-    return F.when(F.size(found) > 0, bind(found, keep)).otherwise(F.array().cast("array<bigint>"))
+    return F.when(F.size(found) > 0, bind(F.transform(found, lambda x: F.xxhash64(x)), keep)).otherwise(F.array().cast("array<bigint>"))
 
 
 def hashes(kept: Column) -> Column:
@@ -58,9 +59,11 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(every == 0, F.lit(1.0)).otherwise(common / every)
 
 
-def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, key: str, columns: list[str], derived: dict[str, Column] | None = None) -> DataFrame:
     """``docs`` with ``next_<column>`` from the row next in ``key`` order; the last row gets the first's.
 
+    ``derived`` columns are added too, and computed once per row, after the shuffle.
+
     Rows are dealt to blocks of successive keys, and each block also gets a copy of the
     first row after it, so one shuffle of the rows is enough and no block needs another.
     Equal keys follow each other in the order of ``columns``; null keys come first.
@@ -80,15 +83,18 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     # One row per block: its smallest key opens it.
     opens = sorted(r for r in keys.groupBy((block_of(F.col("key")) if cuts else F.lit(0)).alias("block")).agg(F.min("key").alias("first")).collect())
     if not opens:
-        return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
+        docs = docs.withColumns(derived or {})
+        return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in [*columns, *(derived or {})]])
     before = {first: opens[i - 1][0] for i, (_, first) in enumerate(opens)}
     value = F.coalesce(F.col(key), F.lit(-(1 << 63)))
     guests = F.array(*[F.struct(F.lit(first).cast("long").alias("first"), F.lit(block).alias("block")) for first, block in before.items()])
     own = F.struct((block_of(value) if cuts else F.lit(0)).alias("block"), F.lit(False).alias("guest"))
     copies = F.transform(F.filter(guests, lambda g: g["first"] == value), lambda g: F.struct(g["block"].alias("block"), F.lit(True).alias("guest")))
     placed = docs.select("*", F.explode(F.concat(F.array(own), copies)).alias("_at")).select("*", F.col("_at.block").alias("_block"), F.col("_at.guest").alias("_guest")).drop("_at")
+    # The window below asks for no other shuffle than this.
+    placed = placed.repartition("_block").withColumns(derived or {})
     order = Window.partitionBy("_block").orderBy("_guest", key, *columns)
-    return (placed.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
+    return (placed.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in [*columns, *(derived or {})]])
             .where(~F.col("_guest")).drop("_block", "_guest"))
 
 
@@ -99,11 +105,11 @@ def neighbour_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
-    paired = with_next(docs, "doc_id", ["text"]).select("doc_id", n.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
-    kept = paired.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                         *[winnowed(units(F.col(c))).alias(c) for c in ("text", "edited", "next_text")])
-    own = hashes(F.col("text"))
-    return kept.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("text")).alias("fingerprint"),
+    kept = with_next(docs, "doc_id", ["text"], {"kept": winnowed(units(F.col("text")))}).select(
+        "doc_id", n.cast("long").alias("n_chars"), "kept", "next_kept", edited.alias("edited")).select(
+        "doc_id", "n_chars", "kept", "next_kept", F.sha2("edited", 256).alias("edited_sha256"), winnowed(units(F.col("edited"))).alias("edited"))
+    own = hashes(F.col("kept"))
+    return kept.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("kept")).alias("fingerprint"),
                        fingerprint(F.col("edited")).alias("edited_fingerprint"),
                        likeness(own, hashes(F.col("edited"))).alias("near_edited"),
-                       likeness(own, hashes(F.col("next_text"))).alias("near_next"))
+                       likeness(own, hashes(F.col("next_kept"))).alias("near_next"))
