@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 def components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``a``, ``b``); the component is its least node.
 
-    Each round every node takes the least label among its neighbours', then its label's own
-    label, so long chains shrink quickly.  Labels are checkpointed every round, and the loop
-    ends with the round that changes none.
+    Each round merges every node into its least neighbour, if that is less, and goes on with
+    the edges between merged nodes.  At least half of the nodes that aren't the least of their
+    neighbours go each time, so the rounds are few and all of them together handle little
+    more than the first.  Every round is checkpointed.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")).checkpoint()
-    while True:
-        near = (both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
-                .agg(F.min("component").alias("near")))
-        closer = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("component"))
-        further = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
-        following = (closer.join(further, "component", "left")
-                     .select("node", "old", F.least("component", "further").alias("component")).checkpoint())
-        labels = following.select("node", "component")
-        if not following.where("old <> component").take(1):
-            return labels
+    left = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    rounds = []
+    while left.take(1):
+        both = left.union(left.select("b", "a"))
+        merged = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("into")).checkpoint()
+        rounds.append(merged)
+        a, b = (merged.select(F.col("node").alias(side), F.col("into").alias(f"{side}_into")) for side in "ab")
+        left = (left.join(a, "a").join(b, "b").select(F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b"))
+                .where("a <> b").distinct().checkpoint())
+    found = left.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    for merged in reversed(rounds):
+        later = found.select(F.col("node").alias("into"), "component")
+        found = merged.join(later, "into", "left").select("node", F.coalesce("component", "into").alias("component"))
+    return found.checkpoint()

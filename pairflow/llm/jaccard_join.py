@@ -127,28 +127,33 @@ def prefixes(docs: DataFrame, k: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, node long, spare int, tokens array<long>")
 
 
-def candidate_edges(sets: DataFrame) -> DataFrame:
-    """Edges ``a, b`` that connect every two nodes that may be linked."""
+def candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a, b`` that connect every two nodes that may be linked.
+
+    Linked sets differ in size by no more than the threshold allows.
+    """
     held = (sets.where("tokens is not null").dropDuplicates(["node"])
-            .select("node", "spare", F.explode("tokens").alias("token")))
+            .select("node", "n", "spare", F.explode("tokens").alias("token")))
     crowd = F.count("*").over(Window.partitionBy("token"))
     shared = held.withColumn("crowd", crowd).where("crowd > 1").checkpoint()
     costly = shared.where(F.col("crowd") > CROWD)
     used = costly.groupBy("node").agg(F.count("*").alias("used"), F.first("spare").alias("spare"))
     # Rare tokens: pairs of the few sets that hold each.
-    few = shared.where(F.col("crowd") <= CROWD).groupBy("token").agg(F.sort_array(F.collect_list(F.struct("node", "spare"))).alias("s"))
+    few = shared.where(F.col("crowd") <= CROWD).groupBy("token").agg(F.sort_array(F.collect_list(F.struct("node", "n", "spare"))).alias("s"))
     pair = lambda x, i: F.transform(F.slice("s", i + 2, F.size("s")), lambda y: F.struct(x.alias("x"), y.alias("y")))
-    pairs = (few.select(F.explode(F.flatten(F.transform("s", pair))).alias("p"))
+    near = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    pairs = (few.select(F.explode(F.flatten(F.transform("s", pair))).alias("p")).where(near(F.col("p.x.n"), F.col("p.y.n")))
              .groupBy(F.col("p.x.node").alias("a"), F.col("p.y.node").alias("b"))
              .agg(F.count("*").alias("matches"), F.first("p.x.spare").alias("spare_a"), F.first("p.y.spare").alias("spare_b")))
     for side in "ab":
         pairs = pairs.join(used.select(F.col("node").alias(side), F.col("used").alias(f"used_{side}")), side, "left")
     left = lambda side: F.col(f"spare_{side}") - F.coalesce(f"used_{side}", F.lit(0)) + 1
     pairs = pairs.where(F.col("matches") >= F.greatest(F.lit(1), F.least(left("a"), left("b")))).select("a", "b")
-    # Sets without enough rare tokens meet at the first such set of each costly token.
-    crowded = costly.join(used.where("used > spare").select("node"), "node", "left_semi").select("node", "token")
-    hubs = crowded.groupBy("token").agg(F.min("node").alias("hub"))
-    return pairs.union(crowded.join(hubs, "token").select("hub", "node").distinct())
+    # Sets without enough rare tokens are chained along each costly token, by size.
+    crowded = costly.join(used.where("used > spare").select("node"), "node", "left_semi")
+    order = Window.partitionBy("token").orderBy("n", "node")
+    chained = crowded.select(F.lag("node").over(order).alias("a"), F.col("node").alias("b"), F.lag("n").over(order).alias("m"), "n")
+    return pairs.union(chained.where(near(F.col("m"), F.col("n"))).select("a", "b")).distinct()
 
 
 def links_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -181,7 +186,7 @@ def links_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def links(docs: DataFrame, sets: DataFrame, k: int, percent: int) -> DataFrame:
     """Edges ``a, b`` between nodes that make the same groups as all links do."""
-    clusters = components(candidate_edges(sets))
+    clusters = components(candidate_edges(sets, percent))
     # One document stands for each node; its text is cut into shingles again.
     stands = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")).join(clusters, "node")
     blocks = stands.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
