@@ -121,7 +121,7 @@ def decode(col: Column | str, *fields: str) -> Column:
     is_i32 = (code == tb.INT) & (n == 5)
     is_i64 = (code == tb.LONG) & (n == 9)
     simple = F.coalesce(is_str | is_i32 | is_i64, F.lit(False))
-    s = F.decode(F.substring(c, 6, 2**31 - 1), "UTF-8")
+    s = _utf8(F.substring(c, 6, 2**31 - 1))
     i32 = F.when(len32 >= 2**31, len32 - 2**32).otherwise(len32)
     i64 = F.conv(F.hex(F.substring(c, 2, 8)), 16, -10).cast("bigint")
     ival = F.when(is_i32, i32).when(is_i64, i64)
@@ -165,12 +165,18 @@ def is_string_payload(col: Column | str) -> Column:
 def string_payload(col: Column | str) -> Column:
     """The decoded text of a well-formed string payload, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(is_string_payload(c), F.decode(F.substring(c, 6, 2**31 - 1), "UTF-8"))
+    return F.when(is_string_payload(c), _utf8(F.substring(c, 6, 2**31 - 1)))
+
+
+def _utf8(data: Column) -> Column:
+    """Bytes as text, broken sequences replaced by U+FFFD as in the Python path."""
+    return F.make_valid_utf8(data.cast("string"))
 
 
 def _json_string(s: Column) -> Column:
     """The JSON string literal of a text, quotes included."""
-    return F.regexp_extract(F.to_json(F.array(s)), r"^\[(.*)\]$", 1)
+    listed = F.to_json(F.array(s))
+    return F.substring(listed, F.lit(2), F.length(listed) - 2)
 
 
 # ------------------------------------------------------------ JVM-side helpers

@@ -284,12 +284,12 @@ class CrawlCatalog:
     """A catalog table merged from one crawl batch (a UTC day of listings)
     at a time.
 
-    Each day is written as ``<path>/delta=<day>``: per path, the day's latest
+    Each day is written as ``<path>/delta=<merge number>_<day>``: per path, the day's latest
     and earliest rows and its number of distinct listing times, work in
-    proportion to the day, not the catalog.  A marker ``<path>/_merged/<day>``
+    proportion to the day, not the catalog.  A marker of that name in ``<path>/_merged``
     follows the delta, so a restart resumes with the first day without one,
     and merging a day that has a marker does nothing.  Every
-    ``compact_every`` days the deltas are folded into ``base=<day>``.  The
+    ``compact_every`` days the deltas are folded into ``base=<last merge>``.  The
     catalog is read by keeping, per path, the latest row over base and
     deltas (a later listing replaces an earlier one, never the reverse), the
     earliest row, and the sum of listing counts (days do not overlap).
@@ -300,11 +300,15 @@ class CrawlCatalog:
         self.compact_every = compact_every
         self._written: list[str] = []  # folders this object wrote and may remove
 
-    def merged_days(self) -> list[str]:
+    def _merges(self) -> list[str]:
+        """``<merge number>_<day>`` of every merge, in merge order."""
         fs, base = filesystem(self.path + "/_merged")
         infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
         return sorted(i.base_name for i in infos if i.type == pafs.FileType.File)
 
+    def merged_days(self) -> list[str]:
+        return sorted(m.split("_", 1)[1] for m in self._merges())
+
     def _mark(self, day: str) -> None:
         fs, base = filesystem(self.path + "/_merged")
         fs.create_dir(base, recursive=True)
@@ -321,7 +325,7 @@ class CrawlCatalog:
         bases = self._bases()
         start = bases[-1] if bases else ""
         parts = [spark.read.parquet(f"{self.path}/base={start}")] if bases else []
-        parts += [spark.read.parquet(f"{self.path}/delta={d}") for d in self.merged_days() if d > start]
+        parts += [spark.read.parquet(f"{self.path}/delta={d}") for d in self._merges() if d > start]
         return parts
 
     @staticmethod
@@ -343,12 +347,14 @@ class CrawlCatalog:
             F.max_by(F.struct(*cols), "listed_at").alias("last"),
             F.min_by(F.struct(*cols), "listed_at").alias("first"),
             F.count_distinct("listed_at").cast("bigint").alias("n"))
+        # Numbered, so that a day merged late still counts as newer than the last base.
+        day = f"{len(self._merges()):08d}_{day}"
         target = f"{self.path}/delta={day}"
         delta.write.mode("overwrite").parquet(target)
         self._mark(day)
         self._written.append(target)
         bases = self._bases()
-        pending = [d for d in self.merged_days() if d > (bases[-1] if bases else "")]
+        pending = [d for d in self._merges() if d > (bases[-1] if bases else "")]
         if len(pending) >= self.compact_every:
             self._compact(batch.sparkSession, day)
 
@@ -380,17 +386,19 @@ class CrawlCatalog:
 
 
 def merge_daily_crawls(entries: DataFrame, catalog: CrawlCatalog) -> DataFrame:
-    """Merge every not yet merged day of listings, in day order."""
+    """Merge every not yet merged day of listings, late ones included, in day order."""
     spark = entries.sparkSession
     day = F.date_format(F.col("listed_at"), "yyyy-MM-dd")
     days = [r[0] for r in entries.select(day.alias("d")).distinct().orderBy("d").collect()]
     done = set(catalog.merged_days())
-    last = max(done) if done else ""
     cols = ["path", "kind", "bytes", "modified", "listed_at"]
     for d in days:
-        if d in done or d <= last:
+        if d in done:
             continue
-        catalog.merge(entries.where(day == d).select(*cols), d)
+        # A range on the stored column, which the Parquet scan can skip by.
+        start = F.lit(d).cast("timestamp")
+        listed = F.col("listed_at")
+        catalog.merge(entries.where((listed >= start) & (listed < start + F.expr("interval 1 day"))).select(*cols), d)
     return catalog.report(spark)
 
 

@@ -126,7 +126,7 @@ def straggler_attempts(spark: SparkSession, base_dir: str, factor: float = 3.0,
     j = keyed.join(med.select("grp", F.col("median").alias("median_s")), "grp")
     return j.where(F.col("duration_s") > factor * F.col("median_s")).select(
         "attempt_id", "job_id", "task_type", "host", "duration_s", "median_s",
-        (F.col("duration_s") / F.col("median_s")).alias("ratio"))
+        F.try_divide("duration_s", "median_s").alias("ratio"))
 
 
 def host_failure_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def feeds(runs: DataFrame) -> DataFrame:
             .select("job_id", "upstream_job_id").distinct())
 
 
-def transitive_upstream(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def transitive_upstream(edges: DataFrame) -> DataFrame:
     """All (job, upstream) pairs reachable through edges, with the smallest
     number of steps, by breadth-first rounds of joins.  Each round's frontier
     is checkpointed so the plan does not grow with the number of rounds."""
@@ -176,7 +176,7 @@ def transitive_upstream(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame
     frontier = known
     step = edges.select(F.col("job_id").alias("mid"), F.col("upstream_job_id").alias("up"))
     d = 1
-    while d < max_rounds:
+    while True:
         d += 1
         nxt = (frontier.select("job_id", F.col("upstream_job_id").alias("mid"))
                .join(step, "mid").select("job_id", F.col("up").alias("upstream_job_id"))

@@ -93,7 +93,7 @@ def attempt_duration_model(spark: SparkSession, base_dir: str, cutoff: str = CUT
 def job_examples(runs: DataFrame, entries: DataFrame) -> DataFrame:
     """Submission-time features of every job: its inputs and output against
     the listing as of submission, earlier submissions to the same output,
-    name and owner history, settings and sizes."""
+    settings and sizes; never how any job ended."""
     paths = entries.select("path", "listed_at")
     seen = paths.groupBy("path").agg(F.min("listed_at").alias("first_listed"))
     # Output present before submission (the output or a path under it listed earlier).
@@ -110,8 +110,6 @@ def job_examples(runs: DataFrame, entries: DataFrame) -> DataFrame:
             .select("job_id", "pos").distinct()
             .groupBy("job_id").agg(F.count(F.lit(1)).alias("inputs_seen")))
     w_out = Window.partitionBy("output_path").orderBy("submitted_at")
-    w_name = Window.partitionBy("name").orderBy("submitted_at").rowsBetween(Window.unboundedPreceding, -1)
-    w_owner = Window.partitionBy("owner").orderBy("submitted_at").rowsBetween(Window.unboundedPreceding, -1)
     label = F.when(F.col("state").isin("FAILED", "KILLED"), 1.0).when(F.col("state") == "SUCCEEDED", 0.0)
     base = runs.select(
         "job_id", "owner", "output_path", "submitted_at", "state", normalised_name().alias("name"),
@@ -132,15 +130,13 @@ def job_examples(runs: DataFrame, entries: DataFrame) -> DataFrame:
          .withColumn("out_exists", F.coalesce(
              (F.col("out_first_listed") < F.col("submitted_at")).cast("double"), F.lit(0.0)))
          .withColumn("inputs_seen_frac", F.coalesce(F.col("inputs_seen"), F.lit(0))
-                     / F.greatest(F.col("n_inputs"), F.lit(1.0)))
-         .withColumn("name_prior_fail", F.coalesce(F.avg("label").over(w_name), F.lit(-1.0)))
-         .withColumn("owner_prior_fail", F.coalesce(F.avg("label").over(w_owner), F.lit(-1.0))))
+                     / F.greatest(F.col("n_inputs"), F.lit(1.0))))
     return j
 
 
 FAILURE_FEATURES = ["n_inputs", "n_globs", "reduce_tasks", "mapper_len", "reducer_len", "n_conf",
                     "skip_mode", "hour", "odd_name", "prior_same_output", "out_exists",
-                    "inputs_seen_frac", "name_prior_fail", "owner_prior_fail"]
+                    "inputs_seen_frac"]
 
 
 def job_failure_model(spark: SparkSession, base_dir: str, cutoff: str = CUTOFF) -> DataFrame:

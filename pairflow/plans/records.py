@@ -15,6 +15,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from pairflow.functions import typedbytes as tb
 from pairflow.functions.payloads import decode, is_string_payload, payload_hex, string_payload
@@ -222,6 +223,8 @@ def reduce_list(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_median(df: DataFrame, key: str, value: str) -> DataFrame:
     """Per key: n and the median (mean of the two middle values when even)."""
     counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("c"))
+    if isinstance(df.schema[value].dataType, LongType):  # two large values may add up beyond 64 bits
+        counts = counts.withColumn(value, F.col(value).cast("decimal(38,0)"))
     w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = counts.select(key, value, "c",
                            F.sum("c").over(w).alias("upto"),
@@ -233,7 +236,7 @@ def exact_median(df: DataFrame, key: str, value: str) -> DataFrame:
     return ranked.groupBy(key).agg(
         F.first("n").alias("n"),
         ((F.min(F.when((first <= lo) & (F.col("upto") >= lo), F.col(value)))
-          + F.min(F.when((first <= hi) & (F.col("upto") >= hi), F.col(value)))) / 2.0)
+          + F.min(F.when((first <= hi) & (F.col("upto") >= hi), F.col(value)))) / 2).cast("double")
         .alias("median"))
 
 
@@ -477,10 +480,12 @@ def dedupe_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct raw key payloads per dataset from an HLL sketch (about 0.8%
-    standard error; small sets are counted exactly by the sketch's list mode)."""
+    standard error; small sets are counted exactly by the sketch's list mode).
+
+    Sketches ignore empty values, so every key gets a byte in front."""
     d = records_table(spark, base_dir).select(dataset_of().alias("dataset"), "key_tb")
     return d.groupBy("dataset").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("key_tb", 14)).cast("bigint").alias("approx_keys"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit(b"k"), "key_tb"), 14)).cast("bigint").alias("approx_keys"))
 
 
 HEAVY_COUNTERS = 4000

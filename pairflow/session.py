@@ -12,14 +12,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Intermediate tables, job outputs and stream checkpoints all go below it,
     so every executor sees them and they outlive a lost executor.
-    When the setting is absent, a folder below the session's warehouse
-    directory (itself shared storage on a cluster) is used instead.
+    When the setting is absent, a session on one machine uses a folder below
+    its warehouse directory; on a cluster that is an error.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
         if not d:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(d)
         d = sc.getCheckpointDir()

@@ -49,22 +49,15 @@ DEFAULT_SPLIT = 64 << 20
 # ------------------------------------------------------------------ varints
 
 def write_vlong(out: bytearray, i: int) -> None:
-    """Hadoop's variable-length integer encoding (WritableUtils.writeVLong)."""
-    if -112 <= i <= 127:
-        out += struct.pack(">b", i)
+    """Append an integer in the variable-length form of SequenceFiles."""
+    if i in range(-112, 128):
+        out.append(i % 256)
         return
-    length = -112
-    if i < 0:
-        i = ~i
-        length = -120
-    tmp = i
-    while tmp != 0:
-        tmp >>= 8
-        length -= 1
-    out += struct.pack(">b", length)
-    n = -(length + 120) if length < -120 else -(length + 112)
-    for idx in range(n, 0, -1):
-        out.append((i >> ((idx - 1) * 8)) & 0xFF)
+    # A first byte from -113 or -121 downwards gives the sign and the number of bytes.
+    marker, magnitude = (-112, i) if i > 0 else (-120, -i - 1)
+    body = magnitude.to_bytes((magnitude.bit_length() + 7) // 8, "big")
+    out.append((marker - len(body)) % 256)
+    out += body
 
 
 def read_vlong(buf: bytes, pos: int) -> tuple[int, int]:
@@ -329,6 +322,20 @@ def _read_blocks(cur: _Cursor, header: Header, start: int, end: int, size: int,
         pos = p
 
 
+def _read_header(f, size: int, label: str):
+    """The header, however long its metadata is."""
+    n = 1 << 16
+    while True:
+        f.seek(0)
+        head = f.read(min(size, n))
+        try:
+            return parse_header(head, label)
+        except (ValueError, IndexError, struct.error):
+            if n >= size:
+                raise
+            n *= 8
+
+
 def read_split(fs: pafs.FileSystem, path: str, start: int, end: int,
                label: str | None = None) -> Iterator[tuple[str, int, bytes, bytes]]:
     """Yield (path, offset, key payload, value payload) of the records this
@@ -336,8 +343,7 @@ def read_split(fs: pafs.FileSystem, path: str, start: int, end: int,
     label = label or path
     with fs.open_input_file(path) as f:
         size = f.size()
-        head = f.read(min(size, 1 << 16))
-        header = parse_header(head, label)
+        header = _read_header(f, size, label)
         cur = _Cursor(f, 0, size)
         if header.block:
             try:
@@ -599,7 +605,9 @@ def write_pairs(df: DataFrame, root: str, manifest_path: str, *, file_col: str =
         target = f"{base}/{rel.strip('/')}"
         fs.create_dir(os.path.dirname(target), recursive=True)
         fs.move(tmp, target)
-    fs.delete_dir(f"{base}/_temporary")
+    if fs.get_file_info(f"{base}/_temporary").type == pafs.FileType.Directory:  # absent without rows
+        fs.delete_dir(f"{base}/_temporary")
+    fs.create_dir(base, recursive=True)
     with fs.open_output_stream(f"{base}/_SUCCESS"):
         pass
     return manifest.select("file", "offset", "src_file", "src_pos")
