@@ -7,31 +7,63 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairflow.session import fresh_path
+
 #: JSON Schema types and what Spark calls them in a variant's schema.
 TYPES = {"string": "STRING", "integer": "BIGINT", "number": r"(BIGINT|DOUBLE|FLOAT|DECIMAL.*)", "boolean": "BOOLEAN",
          "array": "ARRAY<.*", "object": "OBJECT<.*"}
 
 
+def chains(waits: DataFrame) -> DataFrame:
+    """``conv_id, call_id, earlier, steps``: where each chain of calls with one predecessor begins.
+
+    ``waits`` has one row per call.  Every round doubles the steps that a call looks back, so
+    a chain of n calls takes log2(n) rounds.  A call in or after a cycle ends at a call of
+    ``waits``; every other one ends outside.
+    """
+    back = waits.withColumn("steps", F.lit(1).cast("long")).checkpoint()
+    reach, calls = 1, back.count()
+    while reach <= calls:
+        further = back.select("conv_id", F.col("call_id").alias("earlier"), F.col("earlier").alias("next"), F.col("steps").alias("more"))
+        moved = back.join(further, ["conv_id", "earlier"], "left").select(
+            "conv_id", "call_id", F.coalesce("next", "earlier").alias("earlier"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+            F.col("more").isNotNull().alias("moved")).checkpoint()
+        back, reach = moved.drop("moved"), 2 * reach
+        if not moved.where("moved").take(1):
+            break
+    return back
+
+
 def levels(calls: DataFrame) -> DataFrame:
     """``conv_id, call_id, level``: 0 without earlier calls, else one more than the highest of them.
 
-    Each round places the calls whose predecessors are all placed, by joins on the
-    identifiers, so a large conversation is spread like any other.  Calls in a cycle or
-    after an unknown call get no level and are left out.
+    Chains of calls are followed first.  What remains are calls that build on several others:
+    each round places those whose predecessors are all placed.  All is done by joins on the
+    identifiers, so a large conversation is spread like any other.  Calls in a cycle or after
+    an unknown call get no level and are left out.
     """
     key = ["conv_id", "call_id"]
+    spark = calls.sparkSession
     waits = calls.select(*key, F.explode("after").alias("earlier")).distinct().checkpoint()
-    placed = calls.select(*key).distinct().join(waits, key, "left_anti").withColumn("level", F.lit(0)).checkpoint()
-    found, last = placed, placed
-    while last.take(1):
-        done = last.select("conv_id", F.col("call_id").alias("earlier"), "level")
-        waits = waits.join(done, ["conv_id", "earlier"], "left").checkpoint()
-        open_ = waits.where("level is null").select(*key).distinct()
-        last = waits.where("level is not null").select(*key).distinct().join(open_, key, "left_anti")
-        last = last.withColumn("level", F.lit(found.select(F.max("level")).first()[0] + 1)).checkpoint()
-        waits = waits.where("level is null").drop("level")
-        found = found.union(last)
-    return found
+    several = waits.groupBy(*key).count().where("count > 1").select(*key)
+    chained = chains(waits.join(several, key, "left_anti"))
+    begins = chained.select("conv_id", F.col("call_id").alias("earlier"), F.col("earlier").alias("begin"), "steps")
+    open_ = waits.join(several, key, "left_semi").join(begins, ["conv_id", "earlier"], "left").select(
+        *key, F.coalesce("begin", "earlier").alias("earlier"), (F.coalesce("steps", F.lit(0)) + 1).alias("steps"), F.lit(None).cast("long").alias("level")).checkpoint()
+    last = calls.select(*key).distinct().join(waits, key, "left_anti").withColumn("level", F.lit(0).cast("long")).checkpoint()
+    path = fresh_path(spark, "call-levels")  # a table, so that plans don't grow with the rounds
+    last.write.parquet(path)
+    while open_.take(1) and last.take(1):
+        done = last.select("conv_id", F.col("call_id").alias("earlier"), F.col("level").alias("below"))
+        reached = open_.join(done, ["conv_id", "earlier"], "left").select(
+            *key, "earlier", "steps", F.coalesce("level", F.col("below") + F.col("steps")).alias("level")).checkpoint()
+        last = (reached.groupBy(*key).agg(F.max("level").alias("level"), F.count_if(F.col("level").isNull()).alias("missing"))
+                .where("missing = 0").drop("missing").checkpoint())
+        last.write.mode("append").parquet(path)
+        open_ = reached.join(last, key, "left_anti").checkpoint()
+    placed = spark.read.schema(last.schema).parquet(path)
+    on = placed.select("conv_id", F.col("call_id").alias("earlier"), "level")
+    return placed.union(chained.join(on, ["conv_id", "earlier"]).select(*key, F.col("level") + F.col("steps")))
 
 
 def faults(name: Column, arguments: Column, tools: Mapping[str, Mapping]) -> Column:
