@@ -87,15 +87,6 @@ def glob_regex(col: Column | str) -> Column:
     return F.concat(F.lit("^"), qmark, F.lit("$"))
 
 
-def glob_anchor(col: Column | str) -> Column:
-    """Longest literal directory prefix of a glob: the path up to the last
-    ``/`` before the first wildcard (``/`` when the first segment has one)."""
-    c = _c(col)
-    head = F.regexp_extract(c, r"^([^*?]*)", 1)
-    d = F.regexp_extract(head, r"^(.*)/[^/]*$", 1)
-    return F.when(d == "", F.lit("/")).otherwise(d)
-
-
 def name_form_regex(form: str) -> str:
     """Java regex for a name form: ``*`` any run of characters, ``@`` one or
     more characters that are not upper case, the rest literal; whole name."""

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from pairflow.functions import typedbytes as tb
 from pairflow.operators import pairs
-from pairflow.operators.globs import glob_join
+from pairflow.operators.globs import glob_candidates, glob_join
 from pairflow.plans import records as R
 
 from records_fixture import RECORDS_SCHEMA
@@ -40,3 +40,12 @@ def test_glob_join_has_no_cross_product(spark):
     paths = spark.createDataFrame([("/a/b/c",), ("/x",)], "path string")
     plan = _plan(glob_join(pats, "pattern", paths, "path"))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_glob_candidates_grow_with_matches_not_with_the_directory(spark):
+    paths = spark.range(20_000).selectExpr("concat('/big/f', id, '.txt') AS path")
+    pats = spark.createDataFrame([("/big/f7.txt",), ("/big/f1999*",), ("/big/*99.txt",), ("/big/f1?.txt",), ("/*/f5.txt",)], "pattern string")
+    found = {r.pattern: r["count"] for r in glob_join(pats, "pattern", paths, "path").groupBy("pattern").count().collect()}
+    assert found == {"/big/f7.txt": 1, "/big/f1999*": 11, "/big/*99.txt": 200, "/big/f1?.txt": 10, "/*/f5.txt": 1}
+    wide = glob_candidates(pats.where("pattern not like '%?%'"), "pattern", paths, "path")
+    assert wide.count() == 213
