@@ -24,7 +24,10 @@ import os
 import struct
 import uuid
 import zlib
+from collections import deque
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -220,26 +223,31 @@ def encode_blocks(pairs, sync: bytes, start: int, compression: str, block_bytes:
         yield flush()
 
 
-def write_file(fs: pafs.FileSystem, path: str, pairs, compression: str | None = None,
-               metadata: dict[str, str] | None = None, block: bool = False,
-               block_bytes: int = 1 << 20) -> list[int]:
-    """Write one SequenceFile; returns the offset of every record.  With
-    ``block`` (and a codec), records are compressed together in blocks of
-    about ``block_bytes`` uncompressed bytes."""
+def write_records(fs: pafs.FileSystem, path: str, pairs, compression: str | None = None,
+                  metadata: dict[str, str] | None = None, block: bool = False,
+                  block_bytes: int = 1 << 20) -> Iterator[int]:
+    """Write one SequenceFile while ``pairs`` is read, and yield the offset of
+    every record once it is written.  With ``block`` (and a codec), records are
+    compressed together in blocks of about ``block_bytes`` uncompressed bytes."""
     sync = uuid.uuid4().bytes
     header = encode_header(sync, compression, metadata, block)
-    offsets = []
     with fs.open_output_stream(path) as f:
         f.write(header)
         if block:
-            for offs, data in encode_blocks(pairs, sync, len(header), compression, block_bytes):
-                offsets += offs
+            for offsets, data in encode_blocks(pairs, sync, len(header), compression, block_bytes):
                 f.write(data)
+                yield from offsets
         else:
-            for off, data in encode_records(pairs, sync, len(header), compression):
-                offsets.append(off)
+            for offset, data in encode_records(pairs, sync, len(header), compression):
                 f.write(data)
-    return offsets
+                yield offset
+
+
+def write_file(fs: pafs.FileSystem, path: str, pairs, compression: str | None = None,
+               metadata: dict[str, str] | None = None, block: bool = False,
+               block_bytes: int = 1 << 20) -> list[int]:
+    """Write one SequenceFile whole (see :func:`write_records`); returns all offsets."""
+    return list(write_records(fs, path, pairs, compression, metadata, block, block_bytes))
 
 
 class _Cursor:
@@ -304,6 +312,8 @@ def _read_blocks(cur: _Cursor, header: Header, start: int, end: int, size: int,
             raise ValueError(f"bad block start at {pos}: {label}")
         block = pos
         n, p = _cursor_vlong(cur, pos + 4 + SYNC_SIZE)
+        if n > 1 << BLOCK_INDEX_BITS:
+            raise ValueError(f"more than 2**{BLOCK_INDEX_BITS} records in the block at {pos}: {label}")
         buffers = []
         for _ in range(4):
             length, p = _cursor_vlong(cur, p)
@@ -540,6 +550,10 @@ def _bytes(v: str) -> int:
 
 # ------------------------------------------------------------------ writer
 
+MANIFEST = pa.schema([("file", pa.string()), ("tmp", pa.string()), ("offset", pa.int64()),
+                      ("src_file", pa.string()), ("src_pos", pa.int64())])
+
+
 def _write_parts(root: str, compression: str | None, block: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -548,26 +562,38 @@ def _write_parts(root: str, compression: str | None, block: bool = False):
         tag = f"{ctx.partitionId():05d}-{ctx.attemptNumber()}-{uuid.uuid4().hex[:8]}" if ctx else uuid.uuid4().hex
         fs, base = filesystem(root)
         staging = f"{base}/_temporary/{tag}"
-        groups: dict[str, list] = {}
-        for b in batches:
-            cols = b.to_pydict()
-            for i in range(b.num_rows):
-                groups.setdefault(cols["file"][i], []).append(
-                    (cols["key"][i], cols["value"][i], cols["src_file"][i], cols["src_pos"][i]))
-        out = {"file": [], "tmp": [], "offset": [], "src_file": [], "src_pos": []}
-        for rel, rows in groups.items():
+        out: list[tuple] = []
+
+        def rows():
+            for b in batches:
+                for at in range(0, b.num_rows, 256):
+                    part = b.slice(at, 256)
+                    yield from zip(*(part.column(c).to_pylist() for c in ("file", "key", "value", "src_file", "src_pos")))
+
+        def manifest() -> pa.RecordBatch:
+            columns = list(zip(*out)) or [()] * len(MANIFEST)
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, MANIFEST)], schema=MANIFEST)
+
+        closed = set()
+        for rel, group in groupby(rows(), key=itemgetter(0)):
+            if rel in closed:
+                raise ValueError(f"rows of one file must follow each other: {rel}")
+            closed.add(rel)
             tmp = f"{staging}/{rel.strip('/')}"
             fs.create_dir(os.path.dirname(tmp), recursive=True)
-            offsets = write_file(fs, tmp, ((k, v) for k, v, _, _ in rows), compression, block=block)
-            for off, (_, _, sf, sp) in zip(offsets, rows):
-                out["file"].append(rel)
-                out["tmp"].append(tmp)
-                out["offset"].append(off)
-                out["src_file"].append(sf)
-                out["src_pos"].append(sp)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("file", pa.string()), ("tmp", pa.string()), ("offset", pa.int64()),
-            ("src_file", pa.string()), ("src_pos", pa.int64())]))
+            sources = deque()  # of the records read but not yet written
+
+            def pairs(group=group, sources=sources):
+                for _, key, value, src_file, src_pos in group:
+                    sources.append((src_file, src_pos))
+                    yield key, value
+
+            for offset in write_records(fs, tmp, pairs(), compression, block=block):
+                out.append((rel, tmp, offset, *sources.popleft()))
+                if len(out) >= 10_000:
+                    yield manifest()
+                    out.clear()
+        yield manifest()
     return run
 
 
@@ -577,8 +603,9 @@ def write_pairs(df: DataFrame, root: str, manifest_path: str, *, file_col: str =
                 block: bool = False) -> DataFrame:
     """Write raw key/value payloads as SequenceFiles under a new ``root``.
 
-    Each row names its target file (relative to root) in ``file_col``; rows
-    should be partitioned so one task writes each file, in the order given.
+    Each row names its target file (relative to root) in ``file_col``; rows must
+    be partitioned and sorted by it, so that one task writes each file, in the order
+    given.  A task holds one record or block at a time.
     ``compression`` is None, "zlib" or "gzip", per record or, with ``block``,
     per block of records.
     Tasks write under ``root/_temporary``; once every task succeeded the
