@@ -221,23 +221,29 @@ def reduce_list(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def exact_median(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key: n and the median (mean of the two middle values when even)."""
+    """Per key: n and the median (mean of the two middle values when even).
+
+    Rows without a key are left out.  Distinct values are counted and dealt out by ranges of key and value.  Counts per range
+    tell which one or two ranges hold a key's middle, and only those are ranked, so a key
+    with most of the values is never sorted in one place.
+    """
     counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("c"))
     if isinstance(df.schema[value].dataType, LongType):  # two large values may add up beyond 64 bits
         counts = counts.withColumn(value, F.col(value).cast("decimal(38,0)"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select(key, value, "c",
-                           F.sum("c").over(w).alias("upto"),
-                           F.sum("c").over(Window.partitionBy(key)).alias("n"))
-    # Middle ranks: lo = (n+1) div 2, hi = n div 2 + 1; a value covers ranks upto-c+1 .. upto.
-    lo = F.floor((F.col("n") + 1) / 2)
-    hi = F.floor(F.col("n") / 2) + 1
+    placed = jobs.materialize(counts.where(F.col(key).isNotNull()).repartitionByRange(key, value)
+                              .withColumn("_range", F.spark_partition_id()))
+    ranges = placed.groupBy(key, "_range").agg(F.sum("c").alias("held"))
+    w = Window.partitionBy(key)
+    ranges = ranges.select(key, "_range", "held", F.sum("held").over(w).alias("n"),
+                           (F.sum("held").over(w.orderBy("_range")) - F.col("held")).alias("before"))
+    # Middle ranks: lo = (n+1) div 2, hi = n div 2 + 1; a value covers ranks first .. upto.
+    lo, hi = F.expr("(n + 1) div 2"), F.expr("n div 2 + 1")
+    middle = ranges.where((F.col("before") < hi) & (F.col("before") + F.col("held") >= lo)).drop("held")
+    upto = F.col("before") + F.sum("c").over(Window.partitionBy(key, "_range").orderBy(value))
+    ranked = placed.join(middle, [key, "_range"]).withColumn("upto", upto)
     first = F.col("upto") - F.col("c") + 1
-    return ranked.groupBy(key).agg(
-        F.first("n").alias("n"),
-        ((F.min(F.when((first <= lo) & (F.col("upto") >= lo), F.col(value)))
-          + F.min(F.when((first <= hi) & (F.col("upto") >= hi), F.col(value)))) / 2).cast("double")
-        .alias("median"))
+    at = lambda rank: F.min(F.when((first <= rank) & (F.col("upto") >= rank), F.col(value)))
+    return ranked.groupBy(key).agg(F.first("n").alias("n"), ((at(lo) + at(hi)) / 2).cast("double").alias("median"))
 
 
 # ------------------------------------------------------------------ total sorts

@@ -1,8 +1,10 @@
 """Values at the edges of what the jobs accept: odd characters, large numbers, late days."""
 
+import statistics
 import struct
 from datetime import datetime
 
+import pytest
 
 from pairflow.functions import typedbytes as tb
 from pairflow.functions.payloads import decode
@@ -91,3 +93,24 @@ def test_an_empty_key_counts_as_a_key(spark, tables):
     base = tables(tb_records=([("/data/pairs/s/part-m-0", 0, b"", b"\x01\x01"), ("/data/pairs/s/part-m-0", 9, b"x", b"\x01\x01")],
                               "file_path string, record_pos long, key_tb binary, value_tb binary"))
     assert [r.approx_keys for r in records.approx_distinct_keys(spark, base).collect()] == [2]
+
+
+def test_exact_median_of_a_key_with_most_values(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 10 = 0, concat('k', id % 100), 'hot') AS k", "(id * 7919) % 10007 AS v")
+    held = {}
+    for r in rows.collect():
+        held.setdefault(r.k, []).append(r.v)
+    found = {r.k: (r.n, r.median) for r in records.exact_median(rows.repartition(7), "k", "v").collect()}
+    assert found == {k: (len(v), statistics.median(v)) for k, v in held.items()}
+
+
+def test_seqfile_writer_streams_files_in_turn(spark, tmp_path):
+    rows = spark.range(25_000).selectExpr("concat('d/', id % 3) AS file", "cast('k' AS binary) AS key", "cast(string(id) AS binary) AS value", "'s' AS src_file", "id AS src_pos")
+    ordered = rows.repartition(2, "file").sortWithinPartitions("file", "src_pos")
+    for block in (False, True):
+        root = str(tmp_path / f"out{block}")
+        found = seqfile.write_pairs(ordered, root, str(tmp_path / f"manifest{block}"), block=block)
+        back = seqfile.read_pairs(spark, root + "/d").selectExpr("concat('d/', regexp_extract(path, '([^/]*)$', 1)) AS file", "offset", "value")
+        assert back.join(found, ["file", "offset"]).where("value = cast(string(src_pos) AS binary)").count() == 25_000
+    with pytest.raises(Exception, match="must follow each other"):
+        seqfile.write_pairs(rows.coalesce(1), str(tmp_path / "mixed"), str(tmp_path / "m"))
