@@ -21,8 +21,8 @@ from pairflow.session import read_table
 
 #: n-grams in a profile; also how far out of place a missing one is.
 RANKS = 300
-#: Profiles are learnt from about so many documents, chosen by a hash of their id.
-TRAINING_ROWS = 20_000
+#: A language is learnt from all its documents, or from about so many chosen by a hash if it has more.
+TRAINING_ROWS = 10_000
 UNKNOWN = "und"
 
 
@@ -111,16 +111,23 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learnt(docs: DataFrame) -> dict[str, np.ndarray]:
-    """Profiles from a sample of about TRAINING_ROWS labelled documents that aren't held out."""
-    usable = docs.where(F.col("lang").isNotNull() & ~F.coalesce(held_out(F.col("doc_id")), F.lit(True)))
-    share = min(1.0, TRAINING_ROWS / max(1, usable.select("doc_id").count()))
-    return profiles(usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)))
+    """Profiles of all languages that ``docs`` has labels for, from at most about TRAINING_ROWS documents each.
+
+    Every language is sampled by itself, so a rare one keeps its profile in a corpus of any size.
+    One count per language reaches the driver.
+    """
+    labelled = docs.where(F.col("lang").isNotNull())
+    large = labelled.groupBy("lang").count().where(F.col("count") > TRAINING_ROWS).collect()
+    chance = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+    below = F.coalesce(*[F.when(F.col("lang") == row.lang, F.lit(TRAINING_ROWS * 2**63 // row["count"])) for row in large], F.lit(2**63 - 1))
+    return profiles(labelled.where(chance <= below))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document, predicted from its text alone."""
     docs = read_table(spark, base_dir, "documents")
-    return predicted(docs.select("doc_id", "text"), learnt(docs)).select(
+    known = learnt(docs.where(~F.coalesce(held_out(F.col("doc_id")), F.lit(True))))
+    return predicted(docs.select("doc_id", "text"), known).select(
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
