@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairflow.llm.pieces import SLICE_BYTES
-from pairflow.session import read_table
+from pairflow.session import fresh_path, read_table
 
 #: n-grams in a profile; also how far out of place a missing one is.
 RANKS = 300
 #: A language is learnt from all its documents, or from about so many chosen by a hash if it has more.
 TRAINING_ROWS = 10_000
+#: With fewer labelled documents, a language's own scores don't tell how low others may be.
+FEW_LABELS = 100
 UNKNOWN = "und"
 
 
@@ -131,7 +133,26 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
-def in_known_language(docs: DataFrame, least: float = 0.15) -> DataFrame:
-    """The rows of ``docs`` that resemble one of the languages of its own labels."""
-    kept = predicted(docs, learnt(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
-    return kept.select(docs.columns)
+def least_scores(scored: DataFrame) -> dict[str, float]:
+    """For every label, the score below which a text isn't in that language.
+
+    It lies under the score that 99% of the language's labelled documents reach, by half of
+    that score's distance from the median, so that unusual documents stay.  Of a language
+    with few labels the profile fits its own documents too well: it gets the least limit of
+    the well-labelled ones if that is lower.
+    """
+    found = (scored.where((F.col("lang_pred") != UNKNOWN) & F.col("lang").isNotNull()).groupBy("lang")
+             .agg(F.count("*").alias("n"), F.percentile_approx("score", [0.01, 0.5]).alias("q")).collect())
+    own = {r.lang: r.q[0] - (r.q[1] - r.q[0]) / 2 for r in found}
+    sure = [own[r.lang] for r in found if r.n >= FEW_LABELS]
+    return {r.lang: own[r.lang] if r.n >= FEW_LABELS else min([own[r.lang], *sure]) for r in found}
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that resemble one of the languages of its own labels as its labelled documents do."""
+    path = fresh_path(docs.sparkSession, "languages")
+    predicted(docs, learnt(docs)).write.parquet(path)
+    scored = docs.sparkSession.read.parquet(path)
+    limits = least_scores(scored)
+    least = F.coalesce(*[F.when(F.col("lang_pred") == name, F.lit(x)) for name, x in limits.items()], F.lit(2.0))
+    return scored.where(F.col("score") >= least).select(docs.columns)
