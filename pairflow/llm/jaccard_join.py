@@ -33,8 +33,8 @@ CROWD = 8
 SEEN = 4
 #: ... of which the most frequent are ordered last.  More would only save candidates.
 COMMON = 1_000_000
-#: Tokens of one side of a block.
-BLOCK = 400_000
+#: Tokens and sets of one side of a block.  Memory grows with the square of the sets.
+BLOCK, BLOCK_SETS = 400_000, 2_000
 
 
 def shingles(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -173,24 +173,32 @@ def links_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
         part = np.zeros((n, 4096), np.float32)
         part[owner[x:y], place[x:y] - a] = 1
         common += part @ part.T
-    linked = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes - common.astype(np.int64))
+    linked = np.zeros((n, n), bool)
+    for i in range(n):
+        both = common[i].astype(np.int64)
+        linked[i] = 100 * both >= percent * (sizes[i] + sizes - both)
     np.fill_diagonal(linked, True)
     label = np.arange(n)
     while True:
-        new = np.where(linked, label, n).min(axis=1)
+        new = np.array([label[row].min() for row in linked])
         new = new[new]
         if (new == label).all():
             return label
         label = new
 
 
+def in_blocks(sets: DataFrame) -> DataFrame:
+    """``sets`` with ``blocks``: into how many blocks the ``component`` of each is cut."""
+    blocks = F.greatest(F.ceil(F.sum("n") / BLOCK), F.ceil(F.count("*") / BLOCK_SETS)).cast("int")
+    return sets.join(sets.groupBy("component").agg(blocks.alias("blocks")), "component")
+
+
 def links(docs: DataFrame, sets: DataFrame, k: int, percent: int) -> DataFrame:
     """Edges ``a, b`` between nodes that make the same groups as all links do."""
     clusters = components(candidate_edges(sets, percent))
     # One document stands for each node; its text is cut into shingles again.
     stands = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")).join(clusters, "node")
-    blocks = stands.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
-    stands = stands.join(blocks, "component").select("doc_id", "node", "component", "blocks")
+    stands = in_blocks(stands).select("doc_id", "node", "component", "blocks")
 
     def cut(batches):
         for batch in batches:
