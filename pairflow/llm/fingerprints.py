@@ -1,6 +1,7 @@
 """Winnowed document fingerprints, and the neighbour of every document in id order.
 
-A text's units are its words, longer ones cut every eight characters.  Every run of
+A text's units are its words; of a longer run without white space, every eight successive
+characters, so that they don't depend on where the run begins.  Every run of
 ``GRAM`` units is hashed, and of each ``WINDOW`` successive hashes the smallest is kept, the
 rightmost of equal ones.  So two texts that share ``GRAM + WINDOW - 1`` successive units
 share a kept hash.  A fingerprint lists kept hashes with their positions.  Everything is
@@ -21,7 +22,10 @@ PLACES = 1 << 31
 
 
 def units(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]{1,8}"), F.lit(0))
+    one = r"[^\x20\x09-\x0D]"
+    # A short run is passed at once, a long one character by character while eight are left.
+    pattern = rf"(?=({one}{{1,8}}))(?:(?<!{one}){one}{{1,8}}(?!{one})|{one}(?={one}{{7}}))"
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(1))
 
 
 def winnowed(found: Column) -> Column:
