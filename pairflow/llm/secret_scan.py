@@ -1,9 +1,11 @@
 """Secrets in texts: known patterns, and strings that pass as random by statistical tests.
 
-A candidate is a long run of key characters with a digit.  Its encoding (hexadecimal,
-base 32, letters and digits, base 64) gives the alphabet, against which three tests ask
-whether the string is random: chi-squared for even use of the alphabet, the number of runs
-above and below its middle, and the serial correlation of neighbours.  Strings that the
+A candidate is a long run of the characters of one kind of key, so a key is also found
+behind a path or a prefix.  Its encoding (letters, hexadecimal, base 32, letters and
+digits, base 64) gives the alphabet, against which four tests ask whether the string is
+random: chi-squared for even use of the alphabet, the number of runs above and below its
+middle, the serial correlation of neighbours, and whether vowels and consonants take turns
+as they do in words.  Strings that the
 tests show to be structured are dismissed under a Benjamini-Hochberg limit on wrong
 dismissals, taken per length band because the tests grow sharper with length.  The rest
 are reported.  Everything is a Spark expression; offsets count code points.
@@ -25,10 +27,14 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}"
+#: Runs of letters and digits, alone or with the other characters of either base 64 alphabet.
+CANDIDATES = [rf"(?<![{x}])[{x}]{{20,}}+={{0,2}}" for x in ("A-Za-z0-9", "A-Za-z0-9+/", "A-Za-z0-9_-")]
 #: Encodings tried in order: the form of the string and the alphabet in value order.
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 ENCODINGS = [
+    ("[a-z]+", LOWER),
+    ("[A-Z]+", UPPER),
+    ("[A-Za-z]+", UPPER + LOWER),
     ("[0-9a-f]*[a-f][0-9a-f]*", DIGITS + "abcdef"),
     ("[0-9A-F]*[A-F][0-9A-F]*", DIGITS + "ABCDEF"),
     ("[A-Z2-7]*[A-Z][A-Z2-7]*=*", UPPER + "234567"),
@@ -72,7 +78,7 @@ def two_sided(z: Column) -> Column:
 def randomness(token: Column) -> Column:
     """The chance that a random string of the token's encoding looks as structured as it, or null.
 
-    The three tests are combined by Bonferroni's rule.  A token of no known encoding, such
+    The four tests are combined by Bonferroni's rule.  A token of no known encoding, such
     as a plain number, gives null.
     """
     def tests(body: Column, alphabet: str) -> Column:
@@ -88,11 +94,15 @@ def randomness(token: Column) -> Column:
             turns = F.size(F.filter(pairs, lambda p: (p["a"] > middle) != (p["b"] > middle)))
             runs = (turns - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
             serial = F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["a"] - middle) * (p["b"] - middle)) / ((k * k - 1) / 12) / F.sqrt(n - 1)
-            return F.least(F.lit(1.0), 3 * F.least(two_sided(F.greatest(uneven, F.lit(0.0))), two_sided(runs), two_sided(serial)))
+            return F.least(F.lit(1.0), 4 * F.least(two_sided(F.greatest(uneven, F.lit(0.0))), two_sided(runs), two_sided(serial), spoken))
 
         return bind(F.transform(F.split(body, ""), lambda c: F.instr(F.lit(alphabet), c) - 1), of)
 
     body = F.regexp_replace(token, "=+$", "")
+    # A vowel is 5 of 26 letters, so 0.311 of random pairs mix; changes next to each other are correlated.
+    pairs = F.regexp_count(body, F.lit("[A-Za-z](?=[A-Za-z])"))
+    mixed = F.regexp_count(body, F.lit("(?i)[aeiou](?=[b-df-hj-np-tv-z])|[b-df-hj-np-tv-z](?=[aeiou])"))
+    spoken = two_sided(F.greatest((mixed - 0.311 * pairs) / F.sqrt(0.332 * F.greatest(pairs, F.lit(1))), F.lit(0.0)))
     return F.coalesce(*[F.when(token.rlike(f"^(?:{form})$"), tests(body, alphabet)) for form, alphabet in ENCODINGS])
 
 
@@ -107,8 +117,8 @@ def step(p: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Candidate spans with their chance ``p`` under randomness."""
-    spans = matches(text, "random", CANDIDATE)
+    """Candidate spans, which may overlap, with their chance ``p`` under randomness."""
+    spans = F.array_distinct(F.concat(*[matches(text, "random", pattern) for pattern in CANDIDATES]))
     scored = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), randomness(s["token"]).alias("p")))
     return F.filter(scored, lambda s: s["p"].isNotNull())
 
@@ -141,7 +151,10 @@ def secret_spans(text: Column, limits: dict[int, int]) -> Column:
             cut = F.coalesce(*[F.when(band(size) == b, F.lit(s)) for b, s in limits.items()], F.lit(81))
             return (step(c["p"]) < cut) & ~F.exists(base, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
 
-        extra = F.transform(F.filter(candidates(text), reported), lambda c: F.struct(c["start"], c["end"], F.lit("random"), F.lit(0), F.lit("")))
+        # Of candidates inside each other the longest counts, so that no part of a key is left.
+        inside = lambda c, o: (o["start"] <= c["start"]) & (c["end"] <= o["end"]) & (c["end"] - c["start"] < o["end"] - o["start"])
+        found = bind(F.filter(candidates(text), reported), lambda x: F.filter(x, lambda c: ~F.exists(x, lambda o: inside(c, o))))
+        extra = F.transform(found, lambda c: F.struct(c["start"], c["end"], F.lit("random"), F.lit(0), F.lit("")))
         rank = lambda s: F.array_position(F.array(*map(F.lit, [*PATTERNS, "random"])), s["kind"])
         return F.array_sort(F.concat(base, extra.cast(SPAN)), lambda a, b: F.coalesce(F.nullif(F.signum(a["start"] - b["start"]), F.lit(0.0)), F.signum(rank(a) - rank(b))).cast("int"))
 
