@@ -26,11 +26,18 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\w.+-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])",
     "ip": r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])",
-    "phone": r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])",
+    "ipv6": r"(?<![\w:.])(?=[0-9A-Fa-f:]*[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?)(?![\w:])",
+    "id": r"(?<![\w.+-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
+    # With a country code in any grouping, then national numbers: grouped, in pairs, compact.
+    "phone": r"(?<![\w+])(?:\+[0-9](?:[ .()/-]{0,2}[0-9]){7,14}(?![\w-])"
+             r"|(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])"
+             r"|0[1-9](?:[ .-][0-9]{2}){4}(?![\w-])|(?<![.-])(?:[2-9][0-9]{2}[2-9][0-9]{6}|0[1-9][0-9]{8,9})(?![\w-]|\.[0-9]))",
 }
 #: Titles that show a name and its bearer's gender.
 TITLES = {"Mr": "m", "Herr": "m", "Señor": "m", "Monsieur": "m", "Господин": "m",
           "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Señora": "f", "Madame": "f", "Госпожа": "f"}
+#: Words that introduce a name without telling its bearer's gender.
+INTRODUCED = r"(?:[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m'appelle|[Mm]e llamo|[Мм]еня зовут|Dear|Kind regards,|Best regards,|Sincerely,)"
 #: Stems and endings that surrogate names are put together from, by gender and script.
 NAMES = {
     ("m", "latin"): (["Al", "Ber", "Cor", "Dan", "Er", "Fal", "Gor", "Hal", "Jor", "Kel", "Lor", "Mar", "Nor", "Or", "Per", "Ros"], ["an", "bert", "do", "ek", "fred", "in", "mond", "ric", "ton", "vin"]),
@@ -38,8 +45,10 @@ NAMES = {
     ("m", "cyrillic"): (["Ал", "Бор", "Вал", "Глеб", "Дан", "Ев", "Зах", "Кон", "Лав", "Мар", "Рад", "Све"], ["ан", "ен", "ил", "ин", "ис", "ор", "слав", "тин"]),
     ("f", "cyrillic"): (["Ал", "Бел", "Вал", "Гал", "Дар", "Ев", "Зар", "Кар", "Лад", "Мар", "Рад", "Све"], ["ана", "ена", "ида", "ина", "ия", "ора", "слава", "тина"]),
 }
+#: Country codes of phone numbers: of one, two or three digits.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 #: Any text with personal data matches this.
-SUSPECT = r"[0-9@]|\b(?:" + "|".join(TITLES) + r")\b"
+SUSPECT = r"[0-9@]|\b(?:" + "|".join(TITLES) + r")\b|" + INTRODUCED
 
 
 class Entity(NamedTuple):
@@ -55,6 +64,9 @@ def find(text: str) -> list[Entity]:
     for m in re.finditer(r"\b(" + "|".join(TITLES) + r")\.? ((?:[^\W\d_a-zа-я][^\W\d_]+)(?: [^\W\d_a-zа-я][^\W\d_]+)?)", text):
         for name in m.group(2).split(" "):
             taken += [Entity(n.start(), n.end(), f"name_{TITLES[m.group(1)]}", name) for n in re.finditer(rf"\b{re.escape(name)}\b", text)]
+    for m in re.finditer(INTRODUCED + r"\s+((?:[^\W\d_a-zа-я][^\W\d_]+)(?: [^\W\d_a-zа-я][^\W\d_]+)?)", text):
+        for name in set(m.group(1).split(" ")) - set(TITLES) - {e.value for e in taken} - {"Sir", "Madam", "All", "Team"}:
+            taken += [Entity(n.start(), n.end(), "name_n", name) for n in re.finditer(rf"\b{re.escape(name)}\b", text)]
     rank = {kind: i for i, kind in enumerate(PATTERNS)}
     found: list[Entity] = []
     covered = bytearray(len(text))
@@ -69,22 +81,32 @@ def surrogate(kind: str, value: str, key: bytes, draw: int) -> str:
     """The ``draw``-th surrogate of a value: characters replaced within their class, or a new name."""
     drawn = b"".join(hmac.digest(key, f"{kind}|{value}|{draw}|{i}".encode(), "sha256") for i in range(len(value) // 32 + 1))
     if kind.startswith("name_"):
-        stems, ends = NAMES[kind[-1], "cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "latin"]
+        stems, ends = NAMES["mf"[drawn[-1] % 2] if kind == "name_n" else kind[-1], "cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "latin"]
         # Later draws grow longer, so there are always more names than values.
         return stems[drawn[0] % len(stems)] + "".join(ends[b % len(ends)] for b in drawn[1:2 + min(draw, 8) // 2])
+    if kind == "ipv6":
+        return ":".join(f"{a:x}{b:02x}" for a, b in zip(drawn[:16:2], drawn[1:16:2]))
     if kind == "ip":
         return ".".join(str(1 + b % 254) for b in drawn[:4])
     # The country code of a phone number or account and the end of a mail domain stay.
-    kept = {"phone": len(value) - len(re.sub(r"^\+[0-9]{1,3}(?=[ .(-])", "", value)), "iban": 2}.get(kind, 0)
+    kept = {"phone": len(value) - len(re.sub(COUNTRY, "", value)), "iban": 2}.get(kind, 0)
     end = value.rfind(".") if kind == "email" else len(value)
-    return value[:kept] + "".join(_alike(c, b) for c, b in zip(value[kept:end], drawn[kept:])) + value[end:]
+    if kind == "email" and draw:
+        # Later draws have a new, longer local part, so a short one or one without letters has others too.
+        local = value.index("@")
+        value = "".join(chr(ord("a") + b % 26) for b in (drawn * 2)[-local - min(draw, 32):]) + value[local:]
+        end = value.rfind(".")
+    return value[:kept] + "".join(_alike(c, b) for c, b in zip(value[kept:end], (drawn * 2)[kept:])) + value[end:]
 
 
 def _alike(char: str, byte: int) -> str:
     for first, size in (("0", 10), ("a", 26), ("A", 26), ("а", 32), ("А", 32), ("α", 17), ("Α", 17)):
         if 0 <= ord(char) - ord(first) < size:
             return chr(ord(first) + byte % size)
-    return char
+    if not char.isalpha():
+        return char
+    near = [x for x in map(chr, range(ord(char) & ~63, (ord(char) | 63) + 1)) if x.isalpha() and x.isupper() == char.isupper()]
+    return near[byte % len(near)]
 
 
 def assigned(entities: DataFrame, key: bytes) -> DataFrame:
