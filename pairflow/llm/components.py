@@ -5,26 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairflow.session import fresh_path
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` from a new table in the shared folder, so that later jobs start from there."""
+    path = fresh_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
 def components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``edges`` (``a``, ``b``); the component is its least node.
+    """``node, component`` for every node of ``edges`` (``a``, ``b``); the component is one of its nodes.
 
     Each round merges every node into its least neighbour, if that is less, and goes on with
-    the edges between merged nodes.  At least half of the nodes that aren't the least of their
-    neighbours go each time, so the rounds are few and all of them together handle little
-    more than the first.  Every round is checkpointed.
+    the edges between merged nodes, so the rounds are few and all of them together handle
+    little more than the first.  Node ids should be hashes: a long chain of ascending ids
+    would lose only one node a round.
     """
-    left = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    left = written(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(), "edges")
     rounds = []
-    while left.take(1):
-        both = left.union(left.select("b", "a"))
-        merged = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("into")).checkpoint()
+    while not left.isEmpty():
+        merged = written(left.groupBy("b").agg(F.min("a").alias("into")), "merged")
         rounds.append(merged)
-        a, b = (merged.select(F.col("node").alias(side), F.col("into").alias(f"{side}_into")) for side in "ab")
-        left = (left.join(a, "a").join(b, "b").select(F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b"))
-                .where("a <> b").distinct().checkpoint())
-    found = left.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        # Every edge's greater node has gone, the lesser one if it has a still lesser neighbour.
+        low = merged.select(F.col("b").alias("a"), F.col("into").alias("a_into"))
+        ends = left.join(merged, "b").join(low, "a", "left").select(F.coalesce("a_into", "a").alias("a"), F.col("into").alias("b"))
+        left = written(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(), "edges")
+    found = left.select(F.col("b").alias("node"), F.col("a").alias("component"))
     for merged in reversed(rounds):
         later = found.select(F.col("node").alias("into"), "component")
-        found = merged.join(later, "into", "left").select("node", F.coalesce("component", "into").alias("component"))
-    return found.checkpoint()
+        found = found.union(merged.join(later, "into", "left").select(F.col("b").alias("node"), F.coalesce("component", "into").alias("component")))
+    found = written(found, "components")
+    return found.union(found.select("component", "component").distinct())

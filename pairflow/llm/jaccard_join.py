@@ -9,23 +9,25 @@ spare token, so a set needs as many shared tokens as it has spare ones left.  A
 almost only of such tokens belongs to a large group of near copies and is compared inside
 that group.  Equal sets are one node from the start, so copies cost nothing.
 
-Candidates only bound where links can be: clusters of candidates are compared exactly, in
-blocks of bounded size, and a block returns at most one row for each of its sets.
+Candidates only bound where links can be: clusters of candidates are compared exactly.  A
+large cluster is cut into blocks, which are compared where their sizes allow links, and a
+comparison returns at most one row for each of its sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairflow.llm.components import components
+from pairflow.llm.components import components, written
 from pairflow.llm.pieces import SPACES, UPPER, _strings, text_slices
-from pairflow.session import fresh_path, read_table
+from pairflow.session import read_table
 
 #: A token of more sets than this is left out of the join.
 CROWD = 8
@@ -35,6 +37,8 @@ SEEN = 4
 COMMON = 1_000_000
 #: Tokens and sets of one side of a block.  Memory grows with the square of the sets.
 BLOCK, BLOCK_SETS = 400_000, 2_000
+#: Name of a helper column beside the user's own.
+KEY = "_pairflow_text_key"
 
 
 def shingles(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -95,9 +99,11 @@ def common_tokens(texts: DataFrame, k: int) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """``doc_id, n, node, spare, tokens``: set size, the set's own hash, and its prefix.
+    """For every row its key (``doc_id, text_key``) and its set: ``n, node, spare, tokens, common``.
 
-    Without the ``spare`` tokens, the prefix is as long as one match needs.
+    ``n`` is the set's size, ``node`` its own hash and ``tokens`` its prefix, of which the
+    last ``common`` tokens are common ones.  Without the ``spare`` tokens, the prefix is as
+    long as one match needs.
     """
     from xxhash import xxh3_64_intdigest
 
@@ -106,25 +112,34 @@ def prefixes(docs: DataFrame, k: int, percent: int) -> DataFrame:
     def run(batches):
         last = common.value
         for batch in batches:
-            sizes, nodes, spares, tokens, seen = [], [], [], [], set()
-            for held in shingles(batch.column(1), k):
+            sizes, nodes, spares, tokens, lates, seen = [], [], [], [], [], set()
+            for held in shingles(batch.column(2), k):
                 n = len(held)
                 need = n - (percent * n + 99) // 100 + 1
                 spare = min(n - need, need // 4 + 3) if n else 0
                 node = xxh3_64_intdigest(held.tobytes()) - (1 << 63) if n else None
+                late_n = 0
                 if n and node not in seen:
                     seen.add(node)
                     late = last[np.minimum(np.searchsorted(last, held), len(last) - 1)] == held if len(last) else np.zeros(n, bool)
                     prefix = held[~late][:need + spare]
-                    tokens.append(np.append(prefix, held[late][:need + spare - len(prefix)]).view(np.int64))
+                    late_n = min(need + spare - len(prefix), int(late.sum()))
+                    tokens.append(np.append(prefix, held[late][:late_n]).view(np.int64))
                 else:
                     tokens.append(None)  # copies in the same batch need no tokens
-                sizes.append(n), nodes.append(node), spares.append(spare)
+                sizes.append(n), nodes.append(node), spares.append(spare), lates.append(late_n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(spares, pa.int32()), pa.array(tokens, pa.list_(pa.int64()))],
-                names=["doc_id", "n", "node", "spare", "tokens"])
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(spares, pa.int32()),
+                 pa.array(tokens, pa.list_(pa.int64())), pa.array(lates, pa.int32())],
+                names=["doc_id", "text_key", "n", "node", "spare", "tokens", "common"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, node long, spare int, tokens array<long>")
+    return docs.select(F.col("doc_id").cast("long"), text_key(), "text").mapInArrow(
+        run, "doc_id long, text_key long, n long, node long, spare int, tokens array<long>, common int")
+
+
+def text_key() -> Column:
+    """Tells rows of one ``doc_id`` apart."""
+    return F.xxhash64("text").alias("text_key")
 
 
 def candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
@@ -133,11 +148,16 @@ def candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
     Linked sets differ in size by no more than the threshold allows.
     """
     held = (sets.where("tokens is not null").dropDuplicates(["node"])
-            .select("node", "n", "spare", F.explode("tokens").alias("token")))
+            .select("node", "n", "spare", F.posexplode("tokens").alias("at", "token"), (F.size("tokens") - F.col("common")).alias("rare"))
+            .select("node", "n", "spare", "token", (F.col("at") >= F.col("rare")).alias("common")))
+    # A common token may be held by a third of all sets: its sets are counted before they meet.
+    often = held.where("common")
+    crowds = often.groupBy("token").agg(F.count("*").alias("crowd"))
     crowd = F.count("*").over(Window.partitionBy("token"))
-    shared = held.withColumn("crowd", crowd).where("crowd > 1").checkpoint()
+    shared = written(held.where("not common").withColumn("crowd", crowd).unionByName(often.join(crowds, "token"))
+                     .where("crowd > 1").drop("common"), "shared-tokens")
     costly = shared.where(F.col("crowd") > CROWD)
-    used = costly.groupBy("node").agg(F.count("*").alias("used"), F.first("spare").alias("spare"))
+    used = written(costly.groupBy("node").agg(F.count("*").alias("used"), F.first("spare").alias("spare")), "used-tokens")
     # Rare tokens: pairs of the few sets that hold each.
     few = shared.where(F.col("crowd") <= CROWD).groupBy("token").agg(F.sort_array(F.collect_list(F.struct("node", "n", "spare"))).alias("s"))
     pair = lambda x, i: F.transform(F.slice("s", i + 2, F.size("s")), lambda y: F.struct(x.alias("x"), y.alias("y")))
@@ -149,11 +169,16 @@ def candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
         pairs = pairs.join(used.select(F.col("node").alias(side), F.col("used").alias(f"used_{side}")), side, "left")
     left = lambda side: F.col(f"spare_{side}") - F.coalesce(f"used_{side}", F.lit(0)) + 1
     pairs = pairs.where(F.col("matches") >= F.greatest(F.lit(1), F.least(left("a"), left("b")))).select("a", "b")
-    # Sets without enough rare tokens are chained along each costly token, by size.
-    crowded = costly.join(used.where("used > spare").select("node"), "node", "left_semi")
-    order = Window.partitionBy("token").orderBy("n", "node")
-    chained = crowded.select(F.lag("node").over(order).alias("a"), F.col("node").alias("b"), F.lag("n").over(order).alias("m"), "n")
-    return pairs.union(chained.where(near(F.col("m"), F.col("n"))).select("a", "b")).distinct()
+    # Sets without enough rare tokens meet at a node for each costly token and size band.
+    crowded = costly.join(used.where("used > spare").select("node"), "node", "left_semi").select("node", "token", band("n", percent).alias("band"))
+    meeting = lambda up: F.xxhash64("token", F.col("band") + up)
+    hubs = crowded.select(F.explode(F.array(F.struct(F.col("node").alias("a"), meeting(0).alias("b")), F.struct(meeting(0).alias("a"), meeting(1).alias("b")))).alias("e"))
+    return pairs.union(hubs.select("e.a", "e.b"))
+
+
+def band(n: str, percent: int) -> Column:
+    """Linked sets are in the same or the next band of sizes."""
+    return F.floor(F.log(F.col(n).cast("double")) / math.log(100 / percent) + 1e-9).cast("int") if percent < 100 else F.col(n).cast("int")
 
 
 def links_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -187,39 +212,64 @@ def links_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = new
 
 
-def in_blocks(sets: DataFrame) -> DataFrame:
-    """``sets`` with ``blocks``: into how many blocks the ``component`` of each is cut."""
-    blocks = F.greatest(F.ceil(F.sum("n") / BLOCK), F.ceil(F.count("*") / BLOCK_SETS)).cast("int")
-    return sets.join(sets.groupBy("component").agg(blocks.alias("blocks")), "component")
+def dealt(sets: DataFrame, percent: int) -> DataFrame:
+    """``sets`` (``node, n, component``) with ``blocks``: keys of all comparisons that each takes part in.
+
+    A component of few sets is one comparison.  The size bands of a larger one are cut into
+    blocks, and each block is compared with itself and those whose sizes allow links.
+    """
+    in_band = sets.withColumn("band", band("n", percent)).groupBy("component", "band").agg(F.sum("n").alias("tokens"), F.count("*").alias("sets"))
+    blocks = lambda tokens, sets: F.greatest(F.ceil(tokens / BLOCK), F.ceil(sets / BLOCK_SETS)).cast("int")
+    cuts = in_band.groupBy("component").agg(
+        (blocks(F.sum("tokens"), F.sum("sets")) == 1).alias("whole"),
+        F.map_from_entries(F.collect_list(F.struct("band", blocks(F.col("tokens"), F.col("sets"))))).alias("cuts"))
+    own = F.struct(F.col("band"), F.pmod(F.xxhash64("node"), F.col("cuts")[F.col("band")]).cast("int").alias("block"))
+    others = F.flatten(F.transform(F.array(*[F.col("band") + i for i in (-1, 0, 1)]), lambda b: F.when(
+        F.col("cuts")[b].isNotNull(), F.transform(F.sequence(F.lit(0), F.col("cuts")[b] - 1), lambda i: F.struct(b.alias("band"), i.alias("block"))))
+        .otherwise(F.array().cast("array<struct<band:int,block:int>>"))))
+    pairs = F.transform(others, lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
+    one = F.struct(F.lit(0).alias("band"), F.lit(0).alias("block"))
+    return (sets.withColumn("band", band("n", percent)).join(cuts, "component")
+            .withColumn("blocks", F.when(F.col("whole"), F.array(F.struct(one.alias("i"), one.alias("j")))).otherwise(pairs)).drop("band", "cuts"))
 
 
 def links(docs: DataFrame, sets: DataFrame, k: int, percent: int) -> DataFrame:
-    """Edges ``a, b`` between nodes that make the same groups as all links do."""
+    """``node, component`` for every node linked with another, except one of each component, which names it."""
     clusters = components(candidate_edges(sets, percent))
-    # One document stands for each node; its text is cut into shingles again.
-    stands = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")).join(clusters, "node")
-    stands = in_blocks(stands).select("doc_id", "node", "component", "blocks")
+    # One row stands for each node; its text is cut into shingles again.
+    stands = (sets.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("n").alias("n"))
+              .join(clusters, "node").select("row.*", "node", "n", "component"))
+    stands = dealt(stands, percent).select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "node", "component", "whole", "blocks")
 
     def cut(batches):
         for batch in batches:
             held = pa.array([x.tobytes() for x in shingles(batch.column("text"), k)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("component"), batch.column("blocks"), held], names=["node", "component", "blocks", "held"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], held], names=[*batch.schema.names[:-1], "held"])
 
-    held = (docs.select("doc_id", "text").join(stands, "doc_id").select("node", "component", "blocks", "text")
-            .mapInArrow(cut, "node long, component long, blocks int, held binary"))
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = held.withColumn("own", own).withColumn("other", other).select(
-        "node", "held", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    rows = docs.select(F.col("doc_id").cast("long"), text_key(), "text")
+    held = (rows.join(stands, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+            .select("node", "component", "whole", "blocks", "text")
+            .mapInArrow(cut, f"node long, component long, whole boolean, blocks {stands.schema['blocks'].dataType.simpleString()}, held binary"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node")
         label = links_in_block([np.frombuffer(x, np.uint64) for x in rows["held"]], percent)
         node = rows["node"].to_numpy()
         found = label != np.arange(len(label))
-        return pd.DataFrame({"a": node[label[found]], "b": node[found]})
+        return pd.DataFrame({"node": node[found], "component": node[label[found]], "whole": rows["whole"].to_numpy()[found]})
+
+    found = written(held.select("node", "component", "whole", "held", F.explode("blocks").alias("block")).groupBy("component", "block")
+                    .applyInPandas(compare, "node long, component long, whole boolean"), "links")
+    apart = components(found.where("not whole").select(F.col("node").alias("a"), F.col("component").alias("b")))
+    return found.where("whole").select("node", "component").union(apart)
+
 
-    return dealt.groupBy("component", "i", "j").applyInPandas(compare, "a long, b long")
+def members(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """``doc_id, text_key, n, component`` for every row; a text without words has no component."""
+    sets = written(prefixes(docs, k, percent), "shingle-prefixes")
+    joined = links(docs, sets, k, percent)
+    return sets.select("doc_id", "text_key", "n", "node").join(joined, "node", "left").select(
+        "doc_id", "text_key", "n", F.coalesce("component", "node").alias("component"))
 
 
 def grouped(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -230,14 +280,9 @@ def grouped(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     linked with nothing.  Repeated rows are all returned; rows of one id with different
     texts are kept apart until their texts link them.
     """
-    spark = docs.sparkSession
-    path = fresh_path(spark, "shingle-prefixes")
-    prefixes(docs, k, percent).write.parquet(path)
-    sets = spark.read.parquet(path)
-    joined = components(links(docs, sets, k, percent))
-    members = sets.select("doc_id", "n", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = members.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return members.join(least, "component", "left").select(
+    found = members(docs, k, percent)
+    least = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return found.join(least, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
@@ -247,9 +292,17 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the least id.
+    """``docs`` with one row of each group of near copies, the one with the least id, nulls last.
 
-    Of repeated ids with equal texts one row stays.
+    Rows count by their texts: rows of one id, or of none, with unlike texts all stay.  So
+    do texts without words.
     """
-    kept = grouped(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    found = written(members(docs, 5, 80).where("component is not null"), "near-copies")
+    rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+    groups = found.groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    crowd = found.join(groups, "component").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), (rank == F.col("first")).alias("stays")).distinct()
+    keyed = docs.withColumn(KEY, F.xxhash64("text"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("id")) & (F.col(KEY) == F.col("key"))
+    alone = keyed.join(crowd, same, "left_anti")
+    first = keyed.join(crowd.where("stays"), same, "left_semi").dropDuplicates(["doc_id", KEY])
+    return alone.unionByName(first).select(*[F.col(f"`{c}`") for c in docs.columns])

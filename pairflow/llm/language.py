@@ -75,8 +75,8 @@ def profiles(labelled: DataFrame, language: str = "lang") -> dict[str, np.ndarra
     return {name: rows["gram"].to_numpy() for name, rows in top.groupby("language")}
 
 
-def predicted(docs: DataFrame, known: dict[str, np.ndarray]) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, 1 less the mean share by which n-grams are out of place.
+def predicted(docs: DataFrame, known: dict[str, np.ndarray], language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """``docs`` with its ``language`` and ``score``, 1 less the mean share by which n-grams are out of place.
 
     Equal distances go to the first language by name.  A null text, one without letters, or
     no known language gives ``und`` and 0.  A column of either name is replaced.
@@ -94,17 +94,17 @@ def predicted(docs: DataFrame, known: dict[str, np.ndarray]) -> DataFrame:
                     ranks = order[name]
                     place = ranks[np.minimum(np.searchsorted(known[name], top, sorter=ranks), len(ranks) - 1)]
                     out = np.where(known[name][place] == top, np.abs(place - np.arange(len(top))), RANKS)
-                    score = 1 - float(out.mean()) / RANKS
-                    if best == UNKNOWN or score > at:
-                        best, at = name, score
+                    close = 1 - float(out.mean()) / RANKS
+                    if best == UNKNOWN or close > at:
+                        best, at = name, close
                 languages.append(best)
                 scores.append(at)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                                             names=[*batch.schema.names, "lang_pred", "score"])
+                                             names=[*batch.schema.names, language, score])
 
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(language, score)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{schema}, lang_pred string, score double")
+    return docs.mapInArrow(run, f"{schema}, `{language}` string, `{score}` double")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -133,6 +133,10 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
+#: Names of helper columns beside the user's own.
+FOUND, CLOSE = "_pairflow_language", "_pairflow_closeness"
+
+
 def least_scores(scored: DataFrame) -> dict[str, float]:
     """For every label, the score below which a text isn't in that language.
 
@@ -141,18 +145,25 @@ def least_scores(scored: DataFrame) -> dict[str, float]:
     with few labels the profile fits its own documents too well: it gets the least limit of
     the well-labelled ones if that is lower.
     """
-    found = (scored.where((F.col("lang_pred") != UNKNOWN) & F.col("lang").isNotNull()).groupBy("lang")
-             .agg(F.count("*").alias("n"), F.percentile_approx("score", [0.01, 0.5]).alias("q")).collect())
+    found = (scored.where((F.col(FOUND) != UNKNOWN) & F.col("lang").isNotNull()).groupBy("lang")
+             .agg(F.count("*").alias("n"), F.percentile_approx(CLOSE, [0.01, 0.5]).alias("q")).collect())
     own = {r.lang: r.q[0] - (r.q[1] - r.q[0]) / 2 for r in found}
     sure = [own[r.lang] for r in found if r.n >= FEW_LABELS]
     return {r.lang: own[r.lang] if r.n >= FEW_LABELS else min([own[r.lang], *sure]) for r in found}
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that resemble one of the languages of its own labels as its labelled documents do."""
+    """The rows of ``docs`` that resemble one of the languages of its own labels as its labelled documents do.
+
+    Without any label there is nothing to compare with, and all rows stay.  Null texts and
+    texts without letters go otherwise.
+    """
+    known = learnt(docs)
+    if not known:
+        return docs
     path = fresh_path(docs.sparkSession, "languages")
-    predicted(docs, learnt(docs)).write.parquet(path)
+    predicted(docs, known, FOUND, CLOSE).write.parquet(path)
     scored = docs.sparkSession.read.parquet(path)
     limits = least_scores(scored)
-    least = F.coalesce(*[F.when(F.col("lang_pred") == name, F.lit(x)) for name, x in limits.items()], F.lit(2.0))
-    return scored.where(F.col("score") >= least).select(docs.columns)
+    least = F.coalesce(*[F.when(F.col(FOUND) == name, F.lit(x)) for name, x in limits.items()], F.lit(2.0))
+    return scored.where(F.col(CLOSE) >= least).select(docs.columns)

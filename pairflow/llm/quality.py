@@ -90,7 +90,7 @@ def ordered(docs: DataFrame, rules: list[Rule], sample_rows: int = 1000) -> list
     rows = docs.count()
     if not rows:
         return rules
-    sample = docs.sample(min(1.0, sample_rows / rows), seed=1).coalesce(1).checkpoint()
+    sample = docs.sample(min(1.0, sample_rows / rows), seed=1).repartition(1).checkpoint()  # sampled in parallel
 
     def measured(rejects: Column) -> tuple[float, int]:
         took = []
