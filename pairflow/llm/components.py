@@ -26,15 +26,15 @@ def components(edges: DataFrame) -> DataFrame:
     left = written(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(), "edges")
     rounds = []
     while not left.isEmpty():
-        merged = written(left.groupBy("b").agg(F.min("a").alias("into")), "merged")
+        both = left.union(left.select("b", "a"))
+        merged = written(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("into")), "merged")
         rounds.append(merged)
-        # Every edge's greater node has gone, the lesser one if it has a still lesser neighbour.
-        low = merged.select(F.col("b").alias("a"), F.col("into").alias("a_into"))
-        ends = left.join(merged, "b").join(low, "a", "left").select(F.coalesce("a_into", "a").alias("a"), F.col("into").alias("b"))
-        left = written(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(), "edges")
-    found = left.select(F.col("b").alias("node"), F.col("a").alias("component"))
+        a, b = (merged.select(F.col("node").alias(side), F.col("into").alias(f"{side}_into")) for side in "ab")
+        left = written(left.join(a, "a").join(b, "b").select(F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b"))
+                       .where("a <> b").distinct(), "edges")
+    # Each round knows all nodes that were left at its start, so the first one knows them all.
+    found = left.select(F.col("a").alias("node"), F.col("b").alias("component"))
     for merged in reversed(rounds):
         later = found.select(F.col("node").alias("into"), "component")
-        found = found.union(merged.join(later, "into", "left").select(F.col("b").alias("node"), F.coalesce("component", "into").alias("component")))
-    found = written(found, "components")
-    return found.union(found.select("component", "component").distinct())
+        found = merged.join(later, "into", "left").select("node", F.coalesce("component", "into").alias("component"))
+    return written(found, "components")
