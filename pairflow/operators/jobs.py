@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 
 from pairflow.session import checkpoint_dir
 
+#: Format name of SequenceFiles, whose ``key`` and ``value`` may have any type.
+SEQUENCE_FILES = "typedbytes_seq"
 COUNTER_SCHEMA = "counter_group string, name string, value bigint"
 
 
@@ -41,12 +43,19 @@ def publish(result: DataFrame, output_path: str, *, fmt: str = "parquet",
     Refuses an existing directory unless ``overwrite``; with ``overwrite`` the
     old directory, stray files included, is replaced.
     """
+    from pairflow.sources.seqfile import write_columns
+
     spark = result.sparkSession
     if name:
         spark.sparkContext.setJobDescription(name)
     try:
-        (result.write.mode("overwrite" if overwrite else "errorifexists")
-         .format(fmt).options(**options).save(output_path))
+        if fmt == SEQUENCE_FILES:
+            if overwrite:
+                raise ValueError("SequenceFiles are written to a new directory only")
+            write_columns(result, output_path, **options)
+        else:
+            (result.write.mode("overwrite" if overwrite else "errorifexists")
+             .format(fmt).options(**options).save(output_path))
     finally:
         if name:
             spark.sparkContext.setJobDescription(None)
@@ -56,6 +65,10 @@ def publish(result: DataFrame, output_path: str, *, fmt: str = "parquet",
 def read_output(spark: SparkSession, output_path: str, schema: StructType | str | None = None,
                 fmt: str = "parquet", **options) -> DataFrame:
     """Read a published job directory back (part files only)."""
+    from pairflow.sources.seqfile import PAIR_SCHEMA, read_pairs
+
+    if fmt == SEQUENCE_FILES:
+        return read_pairs(spark, output_path, schema=schema or PAIR_SCHEMA)
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
@@ -82,18 +95,23 @@ def counters_from(df: DataFrame, group: str, **named_sums) -> DataFrame:
 
 def run_job(spark: SparkSession, name: str, inputs: list[str] | str, output_path: str, mapper,
             reducer, *, input_format: str = "parquet", output_format: str = "parquet",
-            overwrite: bool = False, **map_reduce_options) -> JobResult:
+            overwrite: bool = False, input_schema: StructType | str | None = None,
+            **map_reduce_options) -> JobResult:
     """Read every input (files, directories or globs; a union that keeps
     duplicates, and every input must match something), run ``map_reduce``
-    and publish the result under the job's name."""
+    and publish the result under the job's name.
+
+    SequenceFiles (``SEQUENCE_FILES``) are read with ``input_schema``, such as
+    ``key string, value int``, and written from any typed ``key`` and ``value``,
+    so one job's output is the next one's input."""
     from pairflow.operators.pairs import map_reduce
-    from pairflow.sources.seqfile import read_pairs
+    from pairflow.sources.seqfile import PAIR_SCHEMA, read_pairs
 
     paths = [inputs] if isinstance(inputs, str) else list(inputs)
     if not paths:
         raise ValueError("a job needs at least one input")
-    if input_format == "typedbytes_seq":
-        df = read_pairs(spark, paths)
+    if input_format == SEQUENCE_FILES:
+        df = read_pairs(spark, paths, schema=input_schema or PAIR_SCHEMA)
     else:
         frames = [spark.read.format(input_format).load(p) for p in paths]
         df = frames[0]
@@ -101,4 +119,5 @@ def run_job(spark: SparkSession, name: str, inputs: list[str] | str, output_path
             df = df.unionByName(f)
     result = map_reduce(df, mapper, reducer, **map_reduce_options)
     publish(result, output_path, fmt=output_format, overwrite=overwrite, name=name)
-    return JobResult(output_path, read_output(spark, output_path, fmt=output_format))
+    schema = result.select("key", "value").schema if output_format == SEQUENCE_FILES else None
+    return JobResult(output_path, read_output(spark, output_path, schema, fmt=output_format))

@@ -26,15 +26,22 @@ import uuid
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.fs as pafs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader,
+                                    InputPartition, WriterCommitMessage)
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from pairflow.functions.columnar import decode_array, encode_array
 from pairflow.sources.files import filesystem
 
 TYPED_BYTES_CLASS = "org.apache.hadoop.typedbytes.TypedBytesWritable"
@@ -45,8 +52,10 @@ CODECS = {
 SYNC_ESCAPE = -1
 SYNC_SIZE = 16
 SYNC_INTERVAL = 2000
-PAIR_SCHEMA = "path string, offset bigint, key binary, value binary"
+PAIR_SCHEMA = "path string, offset bigint, item bigint, key binary, value binary"
 DEFAULT_SPLIT = 64 << 20
+#: Payload bytes of one Arrow batch.
+BATCH_BYTES = 32 << 20
 
 
 # ------------------------------------------------------------------ varints
@@ -90,9 +99,35 @@ def _read_text(buf: bytes, pos: int) -> tuple[str, int]:
 
 # ------------------------------------------------------------------ header
 
+def _counted_bytes(data: bytes) -> bytes:
+    return data[4:4 + struct.unpack(">i", data[:4])[0]]
+
+
+def _text_payload(data: bytes) -> bytes:
+    n, at = read_vlong(data, 0)
+    return b"\x07" + struct.pack(">i", n) + data[at:at + n]
+
+
+#: How the records of each key or value class become typed-bytes payloads.
+PAYLOADS = {
+    TYPED_BYTES_CLASS: _counted_bytes,
+    "org.apache.hadoop.io.Text": _text_payload,
+    "org.apache.hadoop.io.BytesWritable": lambda data: b"\x00" + data,
+    "org.apache.hadoop.io.ByteWritable": lambda data: b"\x01" + data,
+    "org.apache.hadoop.io.BooleanWritable": lambda data: b"\x02" + data,
+    "org.apache.hadoop.io.IntWritable": lambda data: b"\x03" + data,
+    "org.apache.hadoop.io.LongWritable": lambda data: b"\x04" + data,
+    "org.apache.hadoop.io.FloatWritable": lambda data: b"\x05" + data,
+    "org.apache.hadoop.io.DoubleWritable": lambda data: b"\x06" + data,
+    "org.apache.hadoop.io.VIntWritable": lambda data: b"\x04" + struct.pack(">q", read_vlong(data, 0)[0]),
+    "org.apache.hadoop.io.VLongWritable": lambda data: b"\x04" + struct.pack(">q", read_vlong(data, 0)[0]),
+    "org.apache.hadoop.io.NullWritable": lambda data: b"\x09\xff",
+}
+
+
 class Header:
-    __slots__ = ("key_class", "value_class", "compressed", "block", "codec", "metadata",
-                 "sync", "end")
+    __slots__ = ("key_class", "value_class", "key_payload", "value_payload", "compressed", "block",
+                 "codec", "metadata", "sync", "end")
 
     def decompress(self, data: bytes) -> bytes:
         if not self.compressed:
@@ -152,6 +187,10 @@ def parse_header(buf: bytes, path: str = "") -> Header:
         raise ValueError(f"truncated SequenceFile header: {path}") from None
     if len(h.sync) != SYNC_SIZE:
         raise ValueError(f"truncated SequenceFile header: {path}")
+    unknown = {h.key_class, h.value_class} - set(PAYLOADS)
+    if unknown:
+        raise TypeError(f"records of class {', '.join(sorted(unknown))} can't be read: {path}")
+    h.key_payload, h.value_payload = PAYLOADS[h.key_class], PAYLOADS[h.value_class]
     return h
 
 
@@ -189,7 +228,7 @@ def _compress(data: bytes, compression: str) -> bytes:
 
 
 def encode_blocks(pairs, sync: bytes, start: int, compression: str, block_bytes: int = 1 << 20):
-    """Yield (offsets, bytes) per block: a sync marker, the record count and
+    """Yield (places, bytes) per block: a sync marker, the record count and
     the compressed key-length, key, value-length and value buffers."""
     pos = start
     escape = struct.pack(">i", SYNC_ESCAPE) + sync
@@ -204,9 +243,9 @@ def encode_blocks(pairs, sync: bytes, start: int, compression: str, block_bytes:
             c = _compress(bytes(b), compression)
             write_vlong(out, len(c))
             out += c
-        offsets = [(pos << BLOCK_INDEX_BITS) | i for i in range(count)]
+        places = [(pos, i) for i in range(count)]
         pos += len(out)
-        return offsets, bytes(out)
+        return places, bytes(out)
 
     for key, value in pairs:
         k, v = _writable(key), _writable(value)
@@ -225,28 +264,29 @@ def encode_blocks(pairs, sync: bytes, start: int, compression: str, block_bytes:
 
 def write_records(fs: pafs.FileSystem, path: str, pairs, compression: str | None = None,
                   metadata: dict[str, str] | None = None, block: bool = False,
-                  block_bytes: int = 1 << 20) -> Iterator[int]:
-    """Write one SequenceFile while ``pairs`` is read, and yield the offset of
-    every record once it is written.  With ``block`` (and a codec), records are
+                  block_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Write one SequenceFile while ``pairs`` is read, and yield the place of
+    every record once it is written: its offset and 0, or its block's offset and
+    its number in the block.  With ``block`` (and a codec), records are
     compressed together in blocks of about ``block_bytes`` uncompressed bytes."""
     sync = uuid.uuid4().bytes
     header = encode_header(sync, compression, metadata, block)
     with fs.open_output_stream(path) as f:
         f.write(header)
         if block:
-            for offsets, data in encode_blocks(pairs, sync, len(header), compression, block_bytes):
+            for places, data in encode_blocks(pairs, sync, len(header), compression, block_bytes):
                 f.write(data)
-                yield from offsets
+                yield from places
         else:
             for offset, data in encode_records(pairs, sync, len(header), compression):
                 f.write(data)
-                yield offset
+                yield offset, 0
 
 
 def write_file(fs: pafs.FileSystem, path: str, pairs, compression: str | None = None,
                metadata: dict[str, str] | None = None, block: bool = False,
-               block_bytes: int = 1 << 20) -> list[int]:
-    """Write one SequenceFile whole (see :func:`write_records`); returns all offsets."""
+               block_bytes: int = 1 << 20) -> list[tuple[int, int]]:
+    """Write one SequenceFile whole (see :func:`write_records`); returns all places."""
     return list(write_records(fs, path, pairs, compression, metadata, block, block_bytes))
 
 
@@ -285,9 +325,6 @@ def _find_sync(cur: _Cursor, start: int, sync: bytes) -> int | None:
     return None
 
 
-BLOCK_INDEX_BITS = 20
-
-
 def _cursor_vlong(cur: _Cursor, pos: int) -> tuple[int, int]:
     first = struct.unpack(">b", cur.read(pos, 1))[0]
     n = 0 if first >= -112 else (-(first + 120) if first < -120 else -(first + 112))
@@ -297,8 +334,7 @@ def _cursor_vlong(cur: _Cursor, pos: int) -> tuple[int, int]:
 def _read_blocks(cur: _Cursor, header: Header, start: int, end: int, size: int, label: str):
     """Records of a block-compressed file.  Every block starts with a sync
     marker, then a record count and four compressed buffers: key lengths,
-    keys, value lengths, values.  A record's offset is its block's position
-    times 2**20 plus its index in the block."""
+    keys, value lengths, values."""
     if start <= 0:
         pos = header.end
     else:
@@ -312,8 +348,6 @@ def _read_blocks(cur: _Cursor, header: Header, start: int, end: int, size: int,
             raise ValueError(f"bad block start at {pos}: {label}")
         block = pos
         n, p = _cursor_vlong(cur, pos + 4 + SYNC_SIZE)
-        if n > 1 << BLOCK_INDEX_BITS:
-            raise ValueError(f"more than 2**{BLOCK_INDEX_BITS} records in the block at {pos}: {label}")
         buffers = []
         for _ in range(4):
             length, p = _cursor_vlong(cur, p)
@@ -327,8 +361,7 @@ def _read_blocks(cur: _Cursor, header: Header, start: int, end: int, size: int,
             k, v = keys[ko:ko + kl], values[vo:vo + vl]
             ko += kl
             vo += vl
-            yield (label, (block << BLOCK_INDEX_BITS) | i,
-                   k[4:4 + struct.unpack(">i", k[:4])[0]], v[4:4 + struct.unpack(">i", v[:4])[0]])
+            yield label, block, i, header.key_payload(k), header.value_payload(v)
         pos = p
 
 
@@ -347,8 +380,8 @@ def _read_header(f, size: int, label: str):
 
 
 def read_split(fs: pafs.FileSystem, path: str, start: int, end: int,
-               label: str | None = None) -> Iterator[tuple[str, int, bytes, bytes]]:
-    """Yield (path, offset, key payload, value payload) of the records this
+               label: str | None = None) -> Iterator[tuple[str, int, int, bytes, bytes]]:
+    """Yield (path, offset, item, key payload, value payload) of the records this
     byte range owns."""
     label = label or path
     with fs.open_input_file(path) as f:
@@ -382,13 +415,11 @@ def read_split(fs: pafs.FileSystem, path: str, start: int, end: int,
                     continue
                 first = False
                 klen = struct.unpack(">i", cur.read(pos + 4, 4))[0]
-                if n < 0 or klen < 4 or klen > n:
+                if not 0 <= klen <= n:
                     raise ValueError(f"corrupt record at {pos}: {label}")
                 kbytes = cur.read(pos + 8, klen)
                 vbytes = header.decompress(cur.read(pos + 8 + klen, n - klen))
-                key = kbytes[4:4 + struct.unpack(">i", kbytes[:4])[0]]
-                value = vbytes[4:4 + struct.unpack(">i", vbytes[:4])[0]]
-                yield label, pos, key, value
+                yield label, pos, 0, header.key_payload(kbytes), header.value_payload(vbytes)
                 pos += 8 + n
         except EOFError:
             raise ValueError(f"truncated SequenceFile: {label}") from None
@@ -483,10 +514,16 @@ def plan_splits(files: list[tuple[str, int]], split: int, pack: int = PACK_SIZE,
 
 
 class SeqFileReader(DataSourceReader):
-    def __init__(self, options: dict):
+    """Reads the declared columns; a key or value that isn't declared is not decoded."""
+
+    def __init__(self, options: dict, schema: StructType):
         self.split = int(options.get("splitSize", DEFAULT_SPLIT))
         self.pack = int(options.get("packSize", PACK_SIZE))
         self.open_cost = int(options.get("openCost", OPEN_COST))
+        self.schema = to_arrow_schema(schema)
+        unknown = set(schema.names) - {"path", "offset", "item", "key", "value"}
+        if unknown:
+            raise ValueError(f"SequenceFiles have no column {', '.join(sorted(unknown))}")
         if "files" in options:
             self.files = [(p, int(n)) for p, n in json.loads(options["files"])]
         else:
@@ -496,25 +533,96 @@ class SeqFileReader(DataSourceReader):
         return [SplitPartition(p)
                 for p in plan_splits(self.files, self.split, self.pack, self.open_cost)]
 
+    def batch(self, rows: list[tuple]) -> pa.RecordBatch:
+        columns = dict(zip(("path", "offset", "item", "key", "value"), zip(*rows)))
+        out = []
+        for field in self.schema:
+            if field.name not in ("key", "value") or pa.types.is_binary(field.type):
+                out.append(pa.array(columns[field.name], field.type))
+                continue
+            values, faulty = decode_array(pa.array(columns[field.name], pa.binary()), field.type)
+            if faulty.any():
+                path, offset, item, *_ = rows[int(faulty.argmax())]
+                raise ValueError(f"the {field.name} of record {offset}, {item} isn't {field.type}: {path}")
+            out.append(values)
+        return pa.RecordBatch.from_arrays(out, schema=self.schema)
+
     def read(self, partition: SplitPartition):
-        batch = {"path": [], "offset": [], "key": [], "value": []}
+        rows, held = [], 0
         for path, start, end in partition.ranges:
             fs, p = filesystem(path)
-            for label, off, k, v in read_split(fs, p, start, end, path):
-                batch["path"].append(label)
-                batch["offset"].append(off)
-                batch["key"].append(k)
-                batch["value"].append(v)
-                if len(batch["offset"]) >= 10_000:
-                    yield pa.RecordBatch.from_pydict(batch)
-                    batch = {"path": [], "offset": [], "key": [], "value": []}
-        if batch["offset"]:
-            yield pa.RecordBatch.from_pydict(batch)
+            for row in read_split(fs, p, start, end, path):
+                rows.append(row)
+                held += len(row[3]) + len(row[4])
+                if len(rows) >= 10_000 or held >= BATCH_BYTES:
+                    yield self.batch(rows)
+                    rows, held = [], 0
+        if rows:
+            yield self.batch(rows)
+
+
+@dataclass
+class WrittenPart(WriterCommitMessage):
+    """The file that one task finished, before it has its final name."""
+
+    staged: str
+
+
+class SeqFileWriter(DataSourceArrowWriter):
+    """Tasks write to a staging folder; the files of tasks that Spark accepts are then renamed."""
+
+    def __init__(self, options: dict):
+        self.root, self.run = options["path"], uuid.uuid4().hex
+        self.compression = options.get("compression") or None
+        self.block = options.get("block", "false") == "true"
+
+    def staging(self) -> tuple[pafs.FileSystem, str, str]:
+        fs, base = filesystem(self.root)
+        return fs, base.rstrip("/"), f"{base.rstrip('/')}/_temporary/{self.run}"
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenPart:
+        fs, _, staging = self.staging()
+        context = TaskContext.get()
+        path = f"{staging}/{context.partitionId():05d}-{uuid.uuid4().hex}"
+
+        def pairs():
+            for batch in iterator:
+                for at in range(0, batch.num_rows, 1000):
+                    part = batch.slice(at, 1000)
+                    yield from zip(*(encode_array(part.column(c)).to_pylist() for c in ("key", "value")))
+
+        fs.create_dir(staging, recursive=True)
+        for _ in write_records(fs, path, pairs(), self.compression, block=self.block):
+            pass
+        return WrittenPart(path)
+
+    def commit(self, messages: list[WrittenPart | None]) -> None:
+        fs, base, staging = self.staging()
+        fs.create_dir(base, recursive=True)
+        parts = sorted(m.staged for m in messages if m)
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(lambda part: fs.move(part[1], f"{base}/part-r-{part[0]:05d}"), enumerate(parts)))
+        self.clear(fs, base, staging)
+        with fs.open_output_stream(f"{base}/_SUCCESS"):
+            pass
+
+    def abort(self, messages: list[WrittenPart | None]) -> None:
+        self.clear(*self.staging())
+
+    def clear(self, fs: pafs.FileSystem, base: str, staging: str) -> None:
+        """Remove the staging folder of this run, and its parent if no other run uses it."""
+        for folder in (staging, f"{base}/_temporary"):
+            there = fs.get_file_info(folder).type == pafs.FileType.Directory
+            if there and (folder == staging or not fs.get_file_info(pafs.FileSelector(folder))):
+                fs.delete_dir(folder)
 
 
 class SeqFileDataSource(DataSource):
-    """``spark.read.format("typedbytes_seq").option("paths", ...)``: one row per
-    record with the file, the record's byte offset and the raw payloads."""
+    """``spark.read.format("typedbytes_seq").schema(...).option("paths", ...)``: one row per record.
+
+    ``path``, ``offset`` and ``item`` tell where it lies; ``key`` and ``value`` have the
+    declared types, binary meaning the raw payload.  Leave out what isn't needed.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -524,11 +632,20 @@ class SeqFileDataSource(DataSource):
         return PAIR_SCHEMA
 
     def reader(self, schema):
-        return SeqFileReader(self.options)
+        return SeqFileReader(self.options, schema)
 
+    def writer(self, schema, overwrite):
+        return SeqFileWriter(self.options)
 
-def read_pairs(spark: SparkSession, paths: list[str] | str, split_size: int = DEFAULT_SPLIT) -> DataFrame:
-    """Read typed-bytes SequenceFiles named by files, directories or globs."""
+
+def read_pairs(spark: SparkSession, paths: list[str] | str, split_size: int = DEFAULT_SPLIT,
+               schema: StructType | str = PAIR_SCHEMA) -> DataFrame:
+    """Read SequenceFiles named by files, directories or globs.
+
+    With a ``schema`` such as ``key string, value array<int>`` the records become typed
+    columns; one that doesn't fit fails the query.  Files of typed bytes and of the
+    standard writable classes are read; a field of the latter is one value.
+    """
     if isinstance(paths, str):
         paths = [paths]
     files = expand_inputs(paths)  # on the driver, once; fails when an input matches nothing
@@ -536,7 +653,7 @@ def read_pairs(spark: SparkSession, paths: list[str] | str, split_size: int = DE
     conf = spark.conf
     pack = _bytes(conf.get("spark.sql.files.maxPartitionBytes", str(PACK_SIZE)))
     cost = _bytes(conf.get("spark.sql.files.openCostInBytes", str(OPEN_COST)))
-    return (spark.read.format("typedbytes_seq").option("files", json.dumps(files))
+    return (spark.read.format("typedbytes_seq").schema(schema).option("files", json.dumps(files))
             .option("splitSize", str(split_size)).option("packSize", str(pack))
             .option("openCost", str(cost)).load())
 
@@ -550,14 +667,31 @@ def _bytes(v: str) -> int:
 
 # ------------------------------------------------------------------ writer
 
-MANIFEST = pa.schema([("file", pa.string()), ("tmp", pa.string()), ("offset", pa.int64()),
+def write_columns(df: DataFrame, path: str, *, compression: str | None = "zlib", block: bool = False) -> str:
+    """Write the columns ``key`` and ``value``, of any type made of booleans, numbers, strings,
+    bytes, lists, maps and structs, as SequenceFiles in a new directory, one part file per task.
+
+    An existing path is refused.  Files get their names, and the directory its ``_SUCCESS``,
+    when all tasks are done; a job that fails leaves no part file.
+    """
+    fs, base = filesystem(path)
+    if fs.get_file_info(base).type != pafs.FileType.NotFound:
+        raise FileExistsError(f"target exists: {path}")
+    pairs = df.select("key", "value")
+    for field in to_arrow_schema(pairs.schema):
+        encode_array(pa.array([], field.type))  # a type without a form fails here, not in a task
+    df.sparkSession.dataSource.register(SeqFileDataSource)
+    (pairs.write.format("typedbytes_seq").mode("append").option("compression", compression or "")
+     .option("block", str(block).lower()).save(path))
+    return path
+
+
+MANIFEST = pa.schema([("file", pa.string()), ("tmp", pa.string()), ("offset", pa.int64()), ("item", pa.int64()),
                       ("src_file", pa.string()), ("src_pos", pa.int64())])
 
 
 def _write_parts(root: str, compression: str | None, block: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
         ctx = TaskContext.get()
         tag = f"{ctx.partitionId():05d}-{ctx.attemptNumber()}-{uuid.uuid4().hex[:8]}" if ctx else uuid.uuid4().hex
         fs, base = filesystem(root)
@@ -588,8 +722,8 @@ def _write_parts(root: str, compression: str | None, block: bool = False):
                     sources.append((src_file, src_pos))
                     yield key, value
 
-            for offset in write_records(fs, tmp, pairs(), compression, block=block):
-                out.append((rel, tmp, offset, *sources.popleft()))
+            for place in write_records(fs, tmp, pairs(), compression, block=block):
+                out.append((rel, tmp, *place, *sources.popleft()))
                 if len(out) >= 10_000:
                     yield manifest()
                     out.clear()
@@ -622,7 +756,7 @@ def write_pairs(df: DataFrame, root: str, manifest_path: str, *, file_col: str =
                      F.col(value_col).alias("value"), F.col(src_file_col).alias("src_file"),
                      F.col(src_pos_col).cast("bigint").alias("src_pos"))
     man = rows.mapInArrow(_write_parts(root, compression, block),
-                          "file string, tmp string, offset bigint, src_file string, src_pos bigint")
+                          "file string, tmp string, offset bigint, item bigint, src_file string, src_pos bigint")
     man.write.mode("errorifexists").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     # Commit: every task succeeded; move each winning attempt's files into place.
@@ -637,4 +771,4 @@ def write_pairs(df: DataFrame, root: str, manifest_path: str, *, file_col: str =
     fs.create_dir(base, recursive=True)
     with fs.open_output_stream(f"{base}/_SUCCESS"):
         pass
-    return manifest.select("file", "offset", "src_file", "src_pos")
+    return manifest.select("file", "offset", "item", "src_file", "src_pos")

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     from pyspark.sql import SparkSession
 
     ckpt = tmp_path_factory.mktemp("checkpoints")
-    s = (SparkSession.builder.master("local[*]")
+    s = (SparkSession.builder.master("local[*,2]")  # a failed task is tried again
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false")

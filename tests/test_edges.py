@@ -110,7 +110,7 @@ def test_seqfile_writer_streams_files_in_turn(spark, tmp_path):
     for block in (False, True):
         root = str(tmp_path / f"out{block}")
         found = seqfile.write_pairs(ordered, root, str(tmp_path / f"manifest{block}"), block=block)
-        back = seqfile.read_pairs(spark, root + "/d").selectExpr("concat('d/', regexp_extract(path, '([^/]*)$', 1)) AS file", "offset", "value")
-        assert back.join(found, ["file", "offset"]).where("value = cast(string(src_pos) AS binary)").count() == 25_000
+        back = seqfile.read_pairs(spark, root + "/d").selectExpr("concat('d/', regexp_extract(path, '([^/]*)$', 1)) AS file", "offset", "item", "value")
+        assert back.join(found, ["file", "offset", "item"]).where("value = cast(string(src_pos) AS binary)").count() == 25_000
     with pytest.raises(Exception, match="must follow each other"):
         seqfile.write_pairs(rows.coalesce(1), str(tmp_path / "mixed"), str(tmp_path / "m"))

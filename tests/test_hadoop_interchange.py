@@ -3,6 +3,7 @@ ship with Spark), so that a mistake shared by our writer and reader cannot
 hide behind a round trip through our code alone."""
 
 import pyarrow.fs as pafs
+import pytest
 
 from pairflow.functions import typedbytes as tb
 from pairflow.sources import seqfile as sq
@@ -30,7 +31,7 @@ def test_hadoop_reads_our_files(spark, tmp_path):
         fs = pafs.LocalFileSystem()
         size = fs.get_file_info(path).size
         ours = list(sq.read_split(fs, path, 0, size + 1))
-        assert [(k, v) for _, _, k, v in ours] == PAIRS and [o for _, o, _, _ in ours] == offsets
+        assert [(k, v) for *_, k, v in ours] == PAIRS and [(o, i) for _, o, i, _, _ in ours] == offsets
         p = jvm.org.apache.hadoop.fs.Path("file://" + path)
         reader = io.SequenceFile.Reader(p.getFileSystem(conf), p, conf)
         key, value = io.BytesWritable(), io.BytesWritable()
@@ -55,13 +56,36 @@ def test_we_read_hadoop_files(spark, tmp_path):
         writer.close()
         fs = pafs.LocalFileSystem()
         size = fs.get_file_info(path).size
-        whole = [(k, v) for _, _, k, v in sq.read_split(fs, path, 0, size + 1)]
+        whole = [(k[5:], v[5:]) for *_, k, v in sq.read_split(fs, path, 0, size + 1)]  # after the code and length of bytes
         assert whole == PAIRS, name
         split = []
         start = 0
         while start < size:  # byte-range splits give the same records
             end = min(start + 3000, size)
-            split += [(k, v) for _, _, k, v in sq.read_split(fs, path, start, end if end < size else size + 1)]
+            split += [(k[5:], v[5:]) for *_, k, v in sq.read_split(fs, path, start, end if end < size else size + 1)]
             start = end
         assert split == PAIRS, name
     conf.unset("io.seqfile.compress.blocksize")
+
+
+def test_standard_classes_become_typed_columns(spark, tmp_path):
+    jvm, conf, io = _hadoop(spark)
+    kinds = io.SequenceFile.CompressionType
+    cases = {"Text": ("string", "é x"), "BytesWritable": ("binary", b"\x00\xff"), "BooleanWritable": ("boolean", True), "ByteWritable": ("tinyint", -3),
+             "IntWritable": ("int", -70000), "LongWritable": ("bigint", 2**40), "FloatWritable": ("float", 0.5), "DoubleWritable": ("double", -0.0),
+             "VIntWritable": ("int", -70000), "VLongWritable": ("bigint", 2**40)}
+    name = lambda x: jvm.java.lang.Class.forName("org.apache.hadoop.io." + x)
+    for n, (kind, (ddl, value)) in enumerate(cases.items()):
+        p = jvm.org.apache.hadoop.fs.Path(f"file://{tmp_path}/{kind}/f")
+        writer = io.SequenceFile.createWriter(p.getFileSystem(conf), conf, p, name("LongWritable"), name(kind), [kinds.NONE, kinds.RECORD, kinds.BLOCK][n % 3])
+        given = getattr(io, kind)(bytearray(value) if kind == "BytesWritable" else value)
+        for key in range(100):
+            writer.append(io.LongWritable(key), given)
+        writer.close()
+        rows = sq.read_pairs(spark, f"{tmp_path}/{kind}", split_size=300, schema=f"key long, value {ddl}").collect()
+        assert sorted(r.key for r in rows) == list(range(100))
+        assert {repr(r.value) for r in rows} == {repr(b"\x00\x00\x00\x00\x02" + value if ddl == "binary" else value)}
+    p = jvm.org.apache.hadoop.fs.Path(f"file://{tmp_path}/other/f")
+    io.SequenceFile.createWriter(p.getFileSystem(conf), conf, p, name("LongWritable"), name("MD5Hash"), kinds.NONE).close()
+    with pytest.raises(Exception, match="MD5Hash"):
+        sq.read_pairs(spark, f"{tmp_path}/other").collect()

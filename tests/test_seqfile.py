@@ -21,7 +21,7 @@ def test_split_reads_equal_whole_reads(tmp_path, compression):
     path = str(tmp_path / "f.seq")
     offsets = sq.write_file(fs, path, pairs, compression)
     size = fs.get_file_info(path).size
-    whole = [(o, k, v) for _, o, k, v in sq.read_split(fs, path, 0, size + 1)]
+    whole = [((o, i), k, v) for _, o, i, k, v in sq.read_split(fs, path, 0, size + 1)]
     assert [(k, v) for _, k, v in whole] == pairs
     assert [o for o, _, _ in whole] == offsets
     for split in (97, 2500, 7777, 50000):
@@ -29,7 +29,7 @@ def test_split_reads_equal_whole_reads(tmp_path, compression):
         start = 0
         while start < size:
             end = min(start + split, size)
-            got += [(o, k, v) for _, o, k, v in sq.read_split(fs, path, start, end if end < size else size + 1)]
+            got += [((o, i), k, v) for _, o, i, k, v in sq.read_split(fs, path, start, end if end < size else size + 1)]
             start = end
         assert got == whole
 
