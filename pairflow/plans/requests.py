@@ -16,23 +16,26 @@ from pairflow.operators.globs import glob_join
 from pairflow.plans.catalog import current, listings
 from pairflow.plans.records import distinct_records, records_table
 from pairflow.session import read_table
+from pairflow.sources.files import copy_paths, dealt_by_size
 
 
-def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def requested(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All requests, their paths without a trailing slash."""
     r = read_table(spark, base_dir, "fs_requests")
     return r.select("req_id", "op", P.strip_slash("src").alias("src"),
                     P.strip_slash("dst").alias("dst"), "requested_at")
 
 
-def _kinds(spark: SparkSession, base_dir: str) -> DataFrame:
+def listed_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kind and size of every path from its latest listing."""
     return current(listings(spark, base_dir), ["kind", "bytes"])
 
 
 def fs_request_preflight(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each request checked alone against the current listing: how many
     paths it touches and whether it may go ahead."""
-    req = _requests(spark, base_dir)
-    cat = _kinds(spark, base_dir)
+    req = requested(spark, base_dir)
+    cat = listed_kinds(spark, base_dir)
     kinds = cat.select("path", "kind")
     is_delete = F.col("op").isin("delete", "delete_dir")
     globbed = glob_join(req.where(is_delete).select("req_id", "src"), "src",
@@ -56,41 +59,48 @@ def fs_request_preflight(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def copy_plan(requests: DataFrame, cat: DataFrame) -> DataFrame:
-    """Expand copy requests into one row per copied path (or one failure row).
+    """Expand copy requests into one row per path to copy (``status`` null), or one failure row.
 
     The target root is ``dst/<last segment of src>`` when dst is a directory,
     else dst; every path equal to src or under it maps to the target root
     plus its remainder.  Paths under a source are found by joining each
     path's ancestors-or-self with the sources.
     """
-    kinds = cat.select("path", "kind", "bytes")
-    src = kinds.select(F.col("path").alias("src"), F.col("kind").alias("src_kind"),
-                       F.col("bytes").alias("src_bytes"))
+    kinds = cat.select("path", "kind", F.col("bytes").cast("bigint").alias("bytes"))
+    src = kinds.select(F.col("path").alias("src"), F.col("kind").alias("src_kind"), "bytes")
     dst = kinds.select(F.col("path").alias("dst"), F.col("kind").alias("dst_kind"))
-    r = requests.join(src, "src", "left").join(dst, "dst", "left")
-    failed = r.where(F.col("src_kind").isNull() | (F.col("dst_kind") == "File")).select(
-        "req_id", F.col("src").alias("src_path"), F.lit(None).cast("string").alias("dst_path"),
-        F.lit(None).cast("string").alias("kind"), F.col("src_bytes").cast("bigint").alias("bytes"),
-        F.when(F.col("src_kind").isNull(), "missing_source").otherwise("target_is_file")
-        .alias("status"))
-    ok = r.where(F.col("src_kind").isNotNull() & ~F.coalesce(F.col("dst_kind") == "File", F.lit(False)))
     root = F.when(F.col("dst_kind") == "Directory",
                   F.concat(F.col("dst"), F.when(F.col("dst") == "/", "").otherwise("/"), P.name("src"))
                   ).otherwise(F.col("dst"))
-    ok = ok.select("req_id", "src", root.alias("root"))
+    r = requests.join(src, "src", "left").join(dst, "dst", "left").withColumn("root", root)
+    inside = (F.col("root") == F.col("src")) | F.startswith("root", F.concat("src", F.lit("/"))) | (F.col("src") == "/")
+    r = r.withColumn("fault", F.when(F.col("src_kind").isNull(), "missing_source")
+                     .when(F.col("dst_kind") == "File", "target_is_file")
+                     .when(F.col("dst").isNull() | inside, "bad_target"))
+    failed = r.where("fault is not null").select(
+        "req_id", F.col("src").alias("src_path"), F.lit(None).cast("string").alias("dst_path"),
+        F.lit(None).cast("string").alias("kind"), "bytes", F.col("fault").alias("status"))
     under = kinds.select(F.explode(P.ancestors("path", include_self=True)).alias("src"),
                          "path", "kind", "bytes")
-    copied = ok.join(under, "src").select(
+    todo = r.where("fault is null").select("req_id", "src", "root").join(under, "src").select(
         "req_id", F.col("path").alias("src_path"),
         F.concat(F.col("root"), F.expr("substring(path, length(src) + 1)")).alias("dst_path"),
-        "kind", F.col("bytes").cast("bigint").alias("bytes"), F.lit("copied").alias("status"))
-    return failed.unionByName(copied)
+        "kind", "bytes", F.lit(None).cast("string").alias("status"))
+    return failed.unionByName(todo)
 
 
-def copy_directory_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Copy requests expanded against the listing: one status row per path."""
-    req = _requests(spark, base_dir).where(F.col("op") == "copy").select("req_id", "src", "dst")
-    return copy_plan(req, _kinds(spark, base_dir))
+def carry_out_copies(plan: DataFrame, src_root: str, dst_root: str, status_path: str) -> DataFrame:
+    """Copy the real files and directories of a :func:`copy_plan` from below one root to another.
+
+    The copies of each request go below ``dst_root/<req_id>``, so requests don't meet.  A
+    row's status comes from the copy: ``copied`` or ``target_exists``.
+    """
+    parts = int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dst = F.concat(F.lit("/"), F.col("req_id"), F.col("dst_path"))
+    todo = plan.where("status is null").drop("status").withColumns({"src": F.col("src_path"), "dst": dst})
+    done = copy_paths(dealt_by_size(todo, "bytes", parts), src_root, dst_root, status_path)
+    status = F.when(F.col("status").isin("copied", "identical"), "copied").when(F.col("status") == "conflict", "target_exists").otherwise(F.col("status"))
+    return done.withColumn("status", status).select(plan.columns).unionByName(plan.where("status is not null"))
 
 
 # ------------------------------------------------------------------ job inputs

@@ -11,6 +11,7 @@ start with ``_`` or ``.``.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 
@@ -18,11 +19,16 @@ import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pairflow.operators.jobs import materialize
+from pairflow.operators.pairs import with_positions
 
 LISTING_SCHEMA = "path string, kind string, bytes bigint, modified timestamp"
 STATUS_SCHEMA = "path string, bytes bigint, status string"
+#: Bytes of a file that are in memory at once while it is copied.
+COPY_CHUNK = 4 << 20
 
 
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -184,73 +190,122 @@ def read_text_tree(spark: SparkSession, root: str, start: str = "/") -> DataFram
     return read_files(files.repartition(parts), root)
 
 
-COPY_SCHEMA = "src string, dst string, bytes bigint, status string"
-
-
-def _same_file(fs: pafs.FileSystem, a: str, b: str, chunk: int = 1 << 20) -> bool:
-    ia, ib = fs.get_file_info(a), fs.get_file_info(b)
-    if ia.size != ib.size:
-        return False
+def _same_bytes(fs: pafs.FileSystem, a: str, b: str) -> tuple[bool, int, str]:
+    """Whether two files are equal, and size and MD5 of the second."""
+    same, size, digest = True, 0, hashlib.md5(usedforsecurity=False)
     with fs.open_input_stream(a) as fa, fs.open_input_stream(b) as fb:
         while True:
-            x, y = fa.read(chunk), fb.read(chunk)
-            if x != y:
-                return False
-            if not x:
-                return True
+            x, y = fa.read(COPY_CHUNK) if same else b"", fb.read(COPY_CHUNK)
+            same = same and x == y
+            digest.update(y)
+            size += len(y)
+            if not y:
+                return same, size, digest.hexdigest()
 
 
-def _copy_batch(src_root: str, dst_root: str):
+def _copy_file(fs: pafs.FileSystem, source: str, target: str) -> tuple[str, int, str]:
+    """Copy one file unless the target exists; (status, size, MD5) of the target.
+
+    The bytes go to a temporary name first, so a stop leaves no half-written target.
+    """
+    if fs.get_file_info(target).type == pafs.FileType.File:
+        same, size, md5 = _same_bytes(fs, source, target)
+        return ("identical" if same else "conflict"), size, md5
+    parent, name = target.rsplit("/", 1)
+    staged, size, digest = f"{parent}/.{name}.tmp-{uuid.uuid4().hex}", 0, hashlib.md5(usedforsecurity=False)
+    with fs.open_input_stream(source) as f, fs.open_output_stream(staged) as out:
+        while data := f.read(COPY_CHUNK):
+            out.write(data)
+            digest.update(data)
+            size += len(data)
+    fs.move(staged, target)
+    return "copied", size, digest.hexdigest()
+
+
+def _copy_batch(src_root: str, dst_root: str, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, sbase = filesystem(src_root)
         _, dbase = filesystem(dst_root)
+        made: dict[str, bool] = {}
+
+        def directory(path: str) -> bool:
+            """Make a directory and those above it; false if one of them is a file."""
+            if len(path) <= len(dbase.rstrip("/")):
+                return True
+            if path not in made:
+                kind = fs.get_file_info(path).type
+                made[path] = kind == pafs.FileType.Directory or kind == pafs.FileType.NotFound and directory(path.rsplit("/", 1)[0])
+                if made[path] and kind == pafs.FileType.NotFound:
+                    fs.create_dir(path, recursive=True)
+            return made[path]
+
         for b in batches:
-            out = {"src": [], "dst": [], "bytes": [], "status": []}
-            for src, dst, kind in zip(b.column("src").to_pylist(), b.column("dst").to_pylist(),
-                                      b.column("kind").to_pylist()):
-                s, d = _join(sbase, src), _join(dbase, dst)
-                info = fs.get_file_info(s)
-                size = None
-                if info.type == pafs.FileType.NotFound:
-                    status = "missing_source"
-                elif kind == "Directory" or info.type == pafs.FileType.Directory:
-                    fs.create_dir(d, recursive=True)
-                    status = "copied"
+            found = []
+            for src, dst in zip(b.column("src").to_pylist(), b.column("dst").to_pylist()):
+                source, target = _join(sbase, src), _join(dbase, dst)
+                kind = fs.get_file_info(source).type
+                if kind == pafs.FileType.NotFound:
+                    found.append(("missing_source", None, None))
+                elif kind == pafs.FileType.Directory:
+                    found.append(("copied" if directory(target) else "conflict", None, None))
+                elif not directory(target.rsplit("/", 1)[0]) or fs.get_file_info(target).type == pafs.FileType.Directory:
+                    found.append(("conflict", None, None))
                 else:
-                    size = info.size
-                    target = fs.get_file_info(d)
-                    if target.type == pafs.FileType.NotFound:
-                        parent = d.rsplit("/", 1)[0]
-                        fs.create_dir(parent, recursive=True)
-                        tmp = f"{parent}/.{d.rsplit('/', 1)[1]}.tmp-{uuid.uuid4().hex}"
-                        fs.copy_file(s, tmp)
-                        fs.move(tmp, d)
-                        status = "copied"
-                    elif target.type == pafs.FileType.File and _same_file(fs, s, d):
-                        status = "copied"  # a retried copy found its own finished work
-                    else:
-                        status = "target_exists"  # never replace a different file
-                out["src"].append(src)
-                out["dst"].append(dst)
-                out["bytes"].append(size)
-                out["status"].append(status)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("src", pa.string()), ("dst", pa.string()), ("bytes", pa.int64()),
-                ("status", pa.string())]))
+                    found.append(_copy_file(fs, source, target))
+            added = [pa.array(c, t) for c, t in zip(zip(*found), (pa.string(), pa.int64(), pa.string()))] if found else [pa.array([], schema.field(n).type) for n in ("status", "size", "md5")]
+            yield pa.RecordBatch.from_arrays([*b.columns, *added], schema=schema)
     return run
 
 
+def dealt_by_size(rows: DataFrame, size_col: str, parts: int) -> DataFrame:
+    """``rows`` in ``parts`` partitions of about equal total size: dealt out in the order of size."""
+    order = with_positions(rows.withColumn(size_col, F.coalesce(size_col, F.lit(0))), size_col, parts)
+    return order.withColumn("pos", F.col("pos") % parts).repartitionByRange(parts, "pos").drop("pos")
+
+
+def copy_paths(plan: DataFrame, src_root: str, dst_root: str, status_path: str) -> DataFrame:
+    """Carry out a copy plan (``src`` and ``dst``, relative to the two roots) in parallel tasks.
+
+    Returns the plan's rows with ``status``, ``size`` and ``md5`` of the target: ``copied``;
+    ``identical`` if it held the same bytes already, as when a task is run again;
+    ``conflict`` if something else was there, which is left alone; or ``missing_source``.
+    The rows are written once to ``status_path`` and read from there.
+    """
+    full = StructType([*plan.schema.fields]).add("status", "string").add("size", "long").add("md5", "string")
+    plan.mapInArrow(_copy_batch(src_root, dst_root, to_arrow_schema(full)), full).write.mode("errorifexists").parquet(status_path)
+    return plan.sparkSession.read.schema(full).parquet(status_path)
+
+
 def copy_files(plan: DataFrame, src_root: str, dst_root: str, status_path: str) -> DataFrame:
-    """Carry out a copy plan (``src``, ``dst``, ``kind`` per path, relative to
-    the two roots) in parallel tasks.  Files go through a temporary name; an
-    existing identical target counts as copied, a different one is kept and
-    reported.  Status rows are written once to ``status_path`` and returned."""
-    spark = plan.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    status = (plan.select("src", "dst", "kind").repartition(parts)
-              .mapInArrow(_copy_batch(src_root, dst_root), COPY_SCHEMA))
-    status.write.mode("errorifexists").parquet(status_path)
-    return spark.read.parquet(status_path)
+    """:func:`copy_paths` with a file found identical counted as copied: ``src, dst, bytes, status``."""
+    parts = int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    done = copy_paths(plan.select("src", "dst").repartition(parts), src_root, dst_root, status_path)
+    status = F.when(F.col("status") == "identical", "copied").when(F.col("status") == "conflict", "target_exists").otherwise(F.col("status"))
+    return done.select("src", "dst", F.col("size").alias("bytes"), status.alias("status"))
+
+
+def copy_tree(spark: SparkSession, root: str, source: str, target: str, work_path: str) -> DataFrame:
+    """Copy the directory ``source`` to ``target``, both below ``root``, without replacing any file.
+
+    If ``target`` is a directory, the tree arrives in it under its own name.  Returns one row
+    per source file: ``src_path, dst_path, status, bytes, md5`` of the target file, with the
+    statuses of :func:`copy_paths`.  What was there before is noted first, so a task that is
+    run again still reports its files as copied.
+    """
+    if path_info(_join(root, source)).type == pafs.FileType.NotFound:
+        raise FileNotFoundError(source)
+    there = path_info(_join(root, target)).type
+    if there == pafs.FileType.File:
+        raise FileExistsError(target)
+    arrives = f"{target.rstrip('/')}/{source.rstrip('/').rsplit('/', 1)[1]}" if there == pafs.FileType.Directory else target
+    moved = F.concat(F.lit(arrives), F.substring("path", len(source.rstrip("/")) + 1, 2**31 - 1))
+    files = walk(spark, root, source).where(F.col("kind") == "File").select(F.col("path").alias("src"), moved.alias("dst"), "bytes")
+    before = stat_paths(files.select("dst"), root, "dst").select(F.col("path").alias("dst"), F.col("exists").alias("before"))
+    files.join(before, "dst").write.parquet(f"{work_path}/plan")
+    plan = dealt_by_size(spark.read.parquet(f"{work_path}/plan"), "bytes", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    done = copy_paths(plan, root, root, f"{work_path}/done")
+    status = F.when((F.col("status") == "identical") & ~F.col("before"), "copied").otherwise(F.col("status"))
+    return done.select(F.col("src").alias("src_path"), F.col("dst").alias("dst_path"), status.alias("status"), F.col("size").alias("bytes"), "md5")
 
 
 STAT_SCHEMA = ("path string, type string, exists boolean, is_file boolean, is_dir boolean, "

@@ -99,9 +99,9 @@ def test_job_output_and_requests(spark, tables):
     pre = {r.req_id: (r.matched, r.status) for r in Q.fs_request_preflight(spark, base).collect()}
     assert pre == {1: (1, "ok"), 2: (0, "missing_source"), 3: (1, "target_is_file"), 4: (12, "ok"),
                    5: (1, "target_exists"), 6: (0, "ok"), 7: (0, "no_match")}
-    copies = {(r.req_id, r.src_path): (r.dst_path, r.status) for r in Q.copy_directory_job(spark, base).collect()}
-    assert copies[(1, "/user/a/out/j1")] == ("/tmp/j1", "copied")
-    assert copies[(1, "/user/a/out/j1/_SUCCESS")] == ("/tmp/j1/_SUCCESS", "copied")
+    copies = {(r.req_id, r.src_path): (r.dst_path, r.status) for r in Q.copy_plan(Q.requested(spark, base).where("op = 'copy'"), Q.listed_kinds(spark, base)).collect()}
+    assert copies[(1, "/user/a/out/j1")] == ("/tmp/j1", None)
+    assert copies[(1, "/user/a/out/j1/_SUCCESS")] == ("/tmp/j1/_SUCCESS", None)
     assert copies[(2, "/missing")] == (None, "missing_source")
     assert copies[(3, "/user/a/small/f1")] == (None, "target_is_file")
     assert len([k for k in copies if k[0] == 1]) == 4

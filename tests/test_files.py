@@ -119,3 +119,30 @@ def test_stat_paths(spark, tmp_path):
     assert got == {"/d": ("Directory", True, False, True, 0),
                    "/d/f.txt": ("File", True, True, False, 5),
                    "/missing": ("None", False, False, False, None)}
+
+
+def test_copy_tree_replaces_nothing(spark, tmp_path):
+    import hashlib
+
+    from pairflow.sources.files import copy_tree
+
+    files = {"a.txt": "alpha", "empty": "", ".hidden": "h", "sub/b c.txt": "x" * 100_000, "sub/é": "é"}
+    for name, text in files.items():
+        path = tmp_path / "r" / "data" / "text" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, encoding="utf-8")
+    (tmp_path / "r" / "backup" / "text" / "sub").mkdir(parents=True)
+    (tmp_path / "r" / "backup" / "text" / "a.txt").write_text("alpha")
+    (tmp_path / "r" / "backup" / "text" / "sub" / "é").write_text("other")
+    held = dict(files) | {"sub/é": "other"}
+    for run, new in enumerate(("copied", "identical")):
+        found = copy_tree(spark, str(tmp_path / "r"), "/data/text", "/backup", str(tmp_path / f"work{run}")).collect()
+        status = {"a.txt": "identical", "sub/é": "conflict"}
+        assert {r.src_path: (r.dst_path, r.status, r.bytes, r.md5) for r in found} == {
+            f"/data/text/{n}": (f"/backup/text/{n}", status.get(n, new), len(held[n].encode()), hashlib.md5(held[n].encode()).hexdigest()) for n in files}
+    assert (tmp_path / "r" / "backup" / "text" / "sub" / "é").read_text() == "other"
+    assert not [p for p in (tmp_path / "r").rglob("*.tmp-*")]
+    with pytest.raises(FileNotFoundError):
+        copy_tree(spark, str(tmp_path / "r"), "/data/none", "/backup", str(tmp_path / "w"))
+    with pytest.raises(FileExistsError):
+        copy_tree(spark, str(tmp_path / "r"), "/data/text", "/backup/text/a.txt", str(tmp_path / "w"))
