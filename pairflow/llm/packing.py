@@ -1,12 +1,13 @@
-"""Documents packed into training sequences whose sources keep their target proportions.
-
-Every source is a queue of documents.  A window hands each queue a quantum, its share of
-the window's tokens; a document leaves its queue in the first window by which the quanta
-handed out so far cover it, and what is left over carries on as the queue's deficit.  That
-window is ``ceil(tokens in the queue up to the document's end / quantum)``, so the schedule
-of a deficit round-robin needs only running totals, which Spark takes in parallel, and no
-deficit is lost between windows or partitions.  The documents in schedule order form one
-stream, cut every ``length`` tokens: only the last sequence of the corpus needs padding.
+"""Documents packed into training sequences that are all filled in the sources' target proportions.
+
+Every source is a queue of tokens, its documents one after the other.  A window hands each
+queue a quantum, its share of the window's tokens; documents are cut where a quantum ends.
+A queue whose quantum would be a shred waits: its deficit grows until it covers a piece of
+LEAST tokens, so it is served every few windows.  Which window serves a piece follows from
+the piece's number in its queue alone, so the schedule of a deficit round-robin needs only
+running totals, which Spark takes in parallel, and no deficit is lost between windows or
+partitions.  The pieces in schedule order form one stream, cut every ``length`` tokens: only
+the last sequence of the corpus needs padding.
 """
 
 from __future__ import annotations
@@ -59,11 +60,16 @@ def tokenized(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> DataFr
     return docs.sparkSession.read.parquet(path)
 
 
+#: A queue isn't served fewer tokens at once, unless it ends.
+LEAST = 64
+
+
 def schedule(rows: DataFrame, window: int, targets: Mapping[str, float] | None = None) -> DataFrame:
-    """``task, row, at``: where each document begins in the mixed stream.
+    """``task, row, pieces``: how each document is cut, and where the pieces lie in the mixed stream.
 
-    ``targets`` gives sources' shares of a window; a source without one gets its share of
-    the corpus.  When a queue is empty, the others go on in their own proportions.
+    ``pieces`` are ``start, size, at`` by start.  ``targets`` gives sources' shares of a
+    window; a source without one gets its share of the corpus.  When a queue is empty, the
+    others go on in their own proportions; a source with a target of 0 comes after them all.
     """
     spark = rows.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -76,18 +82,31 @@ def schedule(rows: DataFrame, window: int, targets: Mapping[str, float] | None =
     corpus = rows.agg(F.sum("tokens")).first()[0] or 1
     share = F.col("all_of_source") / F.lit(corpus)
     if targets:
+        if min(targets.values()) < 0:
+            raise ValueError("a target can't be negative")
         given = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair])
         share = F.coalesce(given[F.col("source")].cast("double"), share)
-    placed = (rows.select("source", "task", "row", "tokens", "before").join(totals, ["source", "task"])
-              .withColumn("window", F.ceil((F.col("earlier") + F.col("before") + F.col("tokens")) / (share * window))))
+    quantum = F.greatest(F.lit(LEAST), F.round(F.col("share") * window)).cast("long")
+    totals = totals.withColumn("share", share).withColumn("quantum", quantum).withColumn("every", F.when(F.col("share") > 0, F.col("quantum") / (F.col("share") * window)))
+    last = totals.agg(F.max(F.ceil((F.col("all_of_source") / F.col("quantum") + 1) * F.col("every")))).first()[0] or 0
+    # Sources that are served every few windows begin at different ones.
+    begin = F.pmod(F.xxhash64("source"), F.lit(1000)) / 1000
+    served = F.floor(F.coalesce((F.col("nth") + begin) * F.col("every"), F.col("nth") + last)).alias("window")
+    first = F.col("earlier") + F.col("before")
+    nth = F.explode(F.sequence(F.floor(first / F.col("quantum")), F.floor((first + F.col("tokens") - 1) / F.col("quantum"))))
+    from_, to = F.greatest(F.col("nth") * F.col("quantum"), "first"), F.least((F.col("nth") + 1) * F.col("quantum"), F.col("first") + F.col("tokens"))
+    pieces = (rows.select("source", "task", "row", "tokens", "before").join(totals, ["source", "task"])
+              .select("source", "task", "row", "tokens", "quantum", "every", first.alias("first"), nth.alias("nth"))
+              .select("source", "task", "row", served, (from_ - F.col("first")).alias("start"), (to - from_).alias("size")))
     # Windows hold about as many tokens each; ranges of them are laid out in parallel.
     per_range = max(1, -(-corpus // window) // (4 * parts))
-    placed = placed.withColumn("range", F.floor(F.col("window") / per_range)).select("range", "window", "source", "task", "row", "tokens")
-    ranges = placed.groupBy("range").agg(F.sum("tokens").alias("held"))
-    ranges = ranges.select("range", (F.sum("held").over(Window.orderBy("range")) - F.col("held")).alias("first"))
+    pieces = pieces.withColumn("range", F.floor(F.col("window") / per_range))
+    ranges = pieces.groupBy("range").agg(F.sum("size").alias("held"))
+    ranges = ranges.select("range", (F.sum("held").over(Window.orderBy("range")) - F.col("held")).alias("base"))
     inside = Window.partitionBy("range").orderBy("window", "source", "task", "row")
-    return (placed.withColumn("at", F.sum("tokens").over(inside) - F.col("tokens")).join(ranges, "range")
-            .select("task", "row", (F.col("first") + F.col("at")).alias("at")))
+    placed = pieces.withColumn("at", F.sum("size").over(inside) - F.col("size")).join(ranges, "range")
+    piece = F.struct("start", F.col("size").cast("long").alias("size"), (F.col("base") + F.col("at")).alias("at"))
+    return placed.groupBy("task", "row").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096, targets: Mapping[str, float] | None = None) -> DataFrame:
@@ -104,24 +123,26 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096, targe
 
     def cut(batches):
         for batch in batches:
-            doc_id, tokens, at = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1, 3))
-            column = batch.column(2)
+            tokens, column, pieces = batch.column(1).to_numpy(), batch.column(2), batch.column(3)
             ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
             data = np.frombuffer(column.buffers()[2], np.uint8)[ends[0]:ends[-1]]
             ids = data.view("<u2" if len(data) == 2 * tokens.sum() else "<u4").astype("<u4")
-            pieces = (at + tokens - 1) // length - at // length + 1
-            doc = np.repeat(np.arange(len(tokens)), pieces)
-            nth = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            sequence = at[doc] // length + nth
-            start = np.maximum(sequence * length - at[doc], 0)
-            size = np.minimum((sequence + 1) * length - at[doc], tokens[doc]) - start
-            borders = (np.append(0, np.cumsum(size)) * 4).astype(np.int32)
-            held = pa.BinaryArray.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(borders), pa.py_buffer(ids)])
+            own = np.repeat(np.arange(len(tokens)), pieces.value_lengths().to_numpy())
+            begin, held, at = (pieces.flatten().field(i).to_numpy() for i in range(3))
+            # Where a sequence ends inside a piece, the piece is cut once more.
+            times = (at + held - 1) // length - at // length + 1
+            piece = np.repeat(np.arange(len(own)), times)
+            nth = np.arange(len(piece)) - np.repeat(np.cumsum(times) - times, times)
+            sequence = at[piece] // length + nth
+            skipped = np.maximum(sequence * length - at[piece], 0)
+            size = np.minimum((sequence + 1) * length - at[piece], held[piece]) - skipped
+            doc, borders = own[piece], (np.append(0, np.cumsum(size)) * 4).astype(np.int32)
+            binary = pa.BinaryArray.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(borders), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(doc)), *map(pa.array, (start, size, tokens[doc], sequence, at[doc] + start - sequence * length)), held],
+                [batch.column(0).take(pa.array(doc)), *map(pa.array, (begin[piece] + skipped, size, tokens[doc], sequence, at[piece] + skipped - sequence * length)), binary],
                 names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    return placed.select("doc_id", "tokens", "ids", "at").mapInArrow(
+    return placed.select("doc_id", "tokens", "ids", "pieces").mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 

@@ -93,14 +93,30 @@ def test_packing_keeps_every_id_and_the_mixture(spark):
         ends = np.cumsum([n for _, n in sorted(held)])
         assert [o for o, _ in sorted(held)] == [0, *ends[:-1]]
         assert ends[-1] == 512 or sequence == max(by_sequence)
-    # By any point of the stream a source has its share, but for one document in waiting.
-    source = {r[0]: r[2] for r in rows}
-    sizes = {d: len(x) // 4 for d, x in want.items() if d != 5}
-    total, longest = sum(sizes.values()), max(sizes.values())
-    for name in set(source.values()):
-        share = sum(n for d, n in sizes.items() if source[d] == name) / total
-        early = sum(p.length for p in pieces if p.sequence_id < len(by_sequence) // 2 and source[p.doc_id] == name)
-        assert abs(early - share * 512 * (len(by_sequence) // 2)) <= 4 * longest
+
+
+def test_every_sequence_has_the_target_mixture(spark):
+    rng = random.Random(2)
+    sources = ["web"] * 300 + ["books"] * 30 + ["code"] * 60 + ["rare"] * 4 + ["later"] * 20 + [None] * 10
+    rows = [(i, " ".join(rng.choices(["a", "bc", "the", "one"], k=rng.randint(1, 60 if s == "web" else 500))), s) for i, s in enumerate(sources)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    for targets in (None, {"web": 0.5, "books": 0.25, "code": 0.2, "rare": 0.01, "later": 0.0}):
+        pieces = packing.pack(docs, path("word_bpe_49k.json"), 2, length=512, targets=targets).select("doc_id", "length", "sequence_id").collect()
+        sizes, held = {}, {}
+        for p in pieces:
+            source = sources[p.doc_id] or ""
+            sizes[source] = sizes.get(source, 0) + p.length
+            held.setdefault(p.sequence_id, {}).setdefault(source, []).append(p.length)
+        share = {s: n / sum(sizes.values()) for s, n in sizes.items()} | (targets or {})
+        ends = {s: max(i for i, x in held.items() if s in x) for s in sizes}
+        full = min(ends[s] for s in sizes if share[s] * 512 >= packing.LEAST)
+        assert full > 15 and sum(sizes.values()) == sum(p.length for p in pieces)
+        for s in sizes:
+            piece = max(packing.LEAST, share[s] * 512)
+            away = [abs(sum(held[i].get(s, [])) - share[s] * 512) for i in range(full)]
+            assert max(away) <= piece + 1 and sum(away) / full <= piece / 3, s
+        if targets:
+            assert min(i for i, x in held.items() if "later" in x) >= max(n for s, n in ends.items() if s != "later")
 
 
 def test_empty_tables(spark, tmp_path):
