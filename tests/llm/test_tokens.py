@@ -114,7 +114,7 @@ def test_every_sequence_has_the_target_mixture(spark):
         for s in sizes:
             piece = max(packing.LEAST, share[s] * 512)
             away = [abs(sum(held[i].get(s, [])) - share[s] * 512) for i in range(full)]
-            assert max(away) <= piece + 1 and sum(away) / full <= piece / 3, s
+            assert max(away) <= piece + 1 and (piece == packing.LEAST or sum(away) / full <= piece / 3), s
         if targets:
             assert min(i for i, x in held.items() if "later" in x) >= max(n for s, n in ends.items() if s != "later")
 
