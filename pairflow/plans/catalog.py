@@ -12,7 +12,6 @@ no report joins directories with files pairwise.
 
 from __future__ import annotations
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from pairflow.functions import paths as P
 from pairflow.operators import jobs
 from pairflow.operators.globs import glob_join
 from pairflow.session import fresh_path, read_table
-from pairflow.sources.files import filesystem
+from pairflow.sources.files import exists
 
 ENTRY_COLUMNS = ["path", "fs_id", "kind", "bytes", "modified", "accessed", "replication",
                  "block_size", "owner", "grp", "permission", "listed_at"]
@@ -278,133 +277,56 @@ def path_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ daily merge
 
+DAY_SCHEMA = ("path string, last struct<listed_at:timestamp,kind:string,bytes:bigint,modified:timestamp>, "
+              "first struct<listed_at:timestamp,kind:string,bytes:bigint,modified:timestamp>, n bigint, day date")
 
 
-class CrawlCatalog:
-    """A catalog table merged from one crawl batch (a UTC day of listings)
-    at a time.
+def merge_days(entries: DataFrame, table_path: str) -> None:
+    """Write what each UTC day of listings tells about each path as that day's partition.
 
-    Each day is written as ``<path>/delta=<merge number>_<day>``: per path, the day's latest
-    and earliest rows and its number of distinct listing times, work in
-    proportion to the day, not the catalog.  A marker of that name in ``<path>/_merged``
-    follows the delta, so a restart resumes with the first day without one,
-    and merging a day that has a marker does nothing.  Every
-    ``compact_every`` days the deltas are folded into ``base=<last merge>``.  The
-    catalog is read by keeping, per path, the latest row over base and
-    deltas (a later listing replaces an earlier one, never the reverse), the
-    earliest row, and the sum of listing counts (days do not overlap).
+    A partition holds the day's latest and earliest row of every path and its number of
+    distinct listing times.  Merging a day again replaces its partition by the same rows;
+    pass whole days.
     """
+    row = F.struct("listed_at", "kind", "bytes", "modified")
+    days = entries.groupBy(F.to_date("listed_at").alias("day"), "path").agg(
+        F.max_by(row, "listed_at").alias("last"), F.min_by(row, "listed_at").alias("first"),
+        F.count_distinct("listed_at").alias("n"))
+    (days.select("path", "last", "first", "n", "day").hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path))
 
-    def __init__(self, path: str, compact_every: int = 16):
-        self.path = path.rstrip("/")
-        self.compact_every = compact_every
-        self._written: list[str] = []  # folders this object wrote and may remove
-
-    def _merges(self) -> list[str]:
-        """``<merge number>_<day>`` of every merge, in merge order."""
-        fs, base = filesystem(self.path + "/_merged")
-        infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-        return sorted(i.base_name for i in infos if i.type == pafs.FileType.File)
-
-    def merged_days(self) -> list[str]:
-        return sorted(m.split("_", 1)[1] for m in self._merges())
-
-    def _mark(self, day: str) -> None:
-        fs, base = filesystem(self.path + "/_merged")
-        fs.create_dir(base, recursive=True)
-        with fs.open_output_stream(f"{base}/{day}"):
-            pass
-
-    def _bases(self) -> list[str]:
-        fs, base = filesystem(self.path)
-        infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-        return sorted(i.base_name[5:] for i in infos if i.base_name.startswith("base=")
-                      and fs.get_file_info(f"{i.path}/_SUCCESS").type == pafs.FileType.File)
-
-    def _parts(self, spark: SparkSession) -> list[DataFrame]:
-        bases = self._bases()
-        start = bases[-1] if bases else ""
-        parts = [spark.read.parquet(f"{self.path}/base={start}")] if bases else []
-        parts += [spark.read.parquet(f"{self.path}/delta={d}") for d in self._merges() if d > start]
-        return parts
-
-    @staticmethod
-    def _resolve(parts: list[DataFrame]) -> DataFrame:
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return rows.groupBy("path").agg(
-            F.max_by("last", F.col("last.listed_at")).alias("last"),
-            F.min_by("first", F.col("first.listed_at")).alias("first"),
-            F.sum("n").cast("bigint").alias("n"))
-
-    def merge(self, batch: DataFrame, day: str) -> None:
-        """Merge one day's listings (path, kind, bytes, modified, listed_at)."""
-        if day in self.merged_days():
-            return
-        cols = ["kind", "bytes", "modified", "listed_at"]
-        delta = batch.groupBy("path").agg(
-            F.max_by(F.struct(*cols), "listed_at").alias("last"),
-            F.min_by(F.struct(*cols), "listed_at").alias("first"),
-            F.count_distinct("listed_at").cast("bigint").alias("n"))
-        # Numbered, so that a day merged late still counts as newer than the last base.
-        day = f"{len(self._merges()):08d}_{day}"
-        target = f"{self.path}/delta={day}"
-        delta.write.mode("overwrite").parquet(target)
-        self._mark(day)
-        self._written.append(target)
-        bases = self._bases()
-        pending = [d for d in self._merges() if d > (bases[-1] if bases else "")]
-        if len(pending) >= self.compact_every:
-            self._compact(batch.sparkSession, day)
-
-    def _compact(self, spark: SparkSession, day: str) -> None:
-        base = f"{self.path}/base={day}"
-        self._resolve(self._parts(spark)).write.mode("overwrite").parquet(base)
-        # Folders this object wrote earlier are folded into the new base.
-        fs, _ = filesystem(self.path)
-        for folder in self._written:
-            local = filesystem(folder)[1]
-            if fs.get_file_info(local).type == pafs.FileType.Directory:
-                fs.delete_dir(local)
-        self._written = [base]
-
-    def report(self, spark: SparkSession) -> DataFrame:
-        parts = self._parts(spark)
-        if not parts:
-            return spark.createDataFrame(
-                [], "path string, kind string, bytes bigint, modified timestamp, "
-                    "listed_at timestamp, first_seen timestamp, versions bigint, changed boolean")
-        s = self._resolve(parts)
-        changed = ~(F.col("last.bytes").eqNullSafe(F.col("first.bytes"))
-                    & F.col("last.modified").eqNullSafe(F.col("first.modified")))
-        return s.select("path", F.col("last.kind").alias("kind"), F.col("last.bytes").alias("bytes"),
-                        F.col("last.modified").alias("modified"),
-                        F.col("last.listed_at").alias("listed_at"),
-                        F.col("first.listed_at").alias("first_seen"), F.col("n").alias("versions"),
-                        changed.alias("changed"))
-
-
-def merge_daily_crawls(entries: DataFrame, catalog: CrawlCatalog) -> DataFrame:
-    """Merge every not yet merged day of listings, late ones included, in day order."""
-    spark = entries.sparkSession
-    day = F.date_format(F.col("listed_at"), "yyyy-MM-dd")
-    days = [r[0] for r in entries.select(day.alias("d")).distinct().orderBy("d").collect()]
-    done = set(catalog.merged_days())
-    cols = ["path", "kind", "bytes", "modified", "listed_at"]
-    for d in days:
-        if d in done:
-            continue
-        # A range on the stored column, which the Parquet scan can skip by.
-        start = F.lit(d).cast("timestamp")
-        listed = F.col("listed_at")
-        catalog.merge(entries.where((listed >= start) & (listed < start + F.expr("interval 1 day"))).select(*cols), d)
-    return catalog.report(spark)
+
+def unmerged_days(entries: DataFrame, table_path: str) -> DataFrame:
+    """The rows of days that have no partition yet, from which a stopped merge goes on."""
+    done = merged_table(entries.sparkSession, table_path).select("day").distinct()
+    return entries.withColumn("day", F.to_date("listed_at")).join(done, "day", "left_anti").drop("day")
+
+
+def merged_table(spark: SparkSession, table_path: str) -> DataFrame:
+    if not exists(table_path):
+        return spark.createDataFrame([], DAY_SCHEMA)
+    return spark.read.schema(DAY_SCHEMA).parquet(table_path)
+
+
+def catalog_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current row, first sighting and number of listings of every path merged so far.
+
+    Days don't overlap, so one aggregate over their partitions gives the catalog.
+    """
+    held = merged_table(spark, table_path).groupBy("path").agg(
+        F.max_by("last", "last.listed_at").alias("last"), F.min_by("first", "first.listed_at").alias("first"),
+        F.sum("n").alias("versions"))
+    changed = ~(F.col("last.bytes").eqNullSafe(F.col("first.bytes"))
+                & F.col("last.modified").eqNullSafe(F.col("first.modified")))
+    return held.select("path", "last.kind", "last.bytes", "last.modified", "last.listed_at",
+                       F.col("first.listed_at").alias("first_seen"), "versions", changed.alias("changed"))
 
 
 def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each day's crawl merged into a persistent catalog with history columns."""
-    return merge_daily_crawls(listings(spark, base_dir), CrawlCatalog(fresh_path(spark, "crawl_catalog")))
+    table = fresh_path(spark, "crawl_catalog")
+    merge_days(unmerged_days(listings(spark, base_dir), table), table)
+    return catalog_history(spark, table)
 
 
 # ------------------------------------------------------------------ DuckDB SQL

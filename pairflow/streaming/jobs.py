@@ -2,8 +2,8 @@
 
 Each job takes a streaming DataFrame (rows may arrive late, repeated and in
 any batching), keeps its per-key state in Spark's checkpointed state store,
-and upserts changed rows into a :class:`SnapshotTable`.  Running a job again
-with the same checkpoint resumes after the last committed batch.
+and writes changed rows to a table with a partition per batch.  Running a job
+again with the same checkpoint resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -13,56 +13,55 @@ from pyspark.sql import functions as F
 
 from pairflow.functions.payloads import decode
 from pairflow.plans.history import job_counters
-from pairflow.streaming.tables import SnapshotTable, run_until_caught_up
+from pairflow.streaming.tables import current_rows, into_table, run_until_caught_up
 
 CATALOG_COLUMNS = ["kind", "bytes", "modified", "owner", "permission", "listed_at"]
+CATALOG_SCHEMA = ("path string, kind string, bytes bigint, modified timestamp, owner string, "
+                  "permission string, listed_at timestamp")
 
 
-def catalog_latest(listings: DataFrame, table_path: str, checkpoint: str) -> SnapshotTable:
+def catalog_latest(listings: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Keep every path's row with the greatest listed_at; late older rows and
     repeats change nothing."""
     latest = (listings.groupBy("path")
               .agg(F.max_by(F.struct(*CATALOG_COLUMNS), F.col("listed_at")).alias("r"))
               .select("path", *[F.col("r")[c].alias(c) for c in CATALOG_COLUMNS]))
-    table = SnapshotTable(table_path, ["path"], order="listed_at")
-    run_until_caught_up(latest, checkpoint, table.upsert, name="catalog_latest")
-    return table
+    run_until_caught_up(latest, checkpoint, into_table(table_path), name="catalog_latest")
+    return current_rows(listings.sparkSession, table_path, CATALOG_SCHEMA, ["path"], "listed_at")
 
 
-def latest_reports(reports: DataFrame, table_path: str, checkpoint: str) -> SnapshotTable:
+def latest_reports(reports: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Keep each attempt's latest report per counter."""
     latest = reports.groupBy("attempt_id", "counter_group", "counter_name").agg(
         F.max_by("value", "reported_at").alias("value"), F.max("reported_at").alias("reported_at"))
-    table = SnapshotTable(table_path, ["attempt_id", "counter_group", "counter_name"],
-                          order="reported_at")
-    run_until_caught_up(latest, checkpoint, table.upsert, name="latest_reports")
-    return table
+    run_until_caught_up(latest, checkpoint, into_table(table_path), name="latest_reports")
+    return current_rows(reports.sparkSession, table_path,
+                        "attempt_id string, counter_group string, counter_name string, value bigint, reported_at timestamp",
+                        ["attempt_id", "counter_group", "counter_name"], "reported_at")
 
 
-def counter_totals(spark: SparkSession, table: SnapshotTable, attempts: DataFrame) -> DataFrame:
+def counter_totals(latest: DataFrame, attempts: DataFrame) -> DataFrame:
     """Job counters from the maintained latest reports and the attempts table."""
-    latest = table.read(spark, "attempt_id string, counter_group string, counter_name string, "
-                               "value bigint, reported_at timestamp")
     return job_counters(latest, attempts)
 
 
-def daily_states(runs: DataFrame, table_path: str, checkpoint: str) -> SnapshotTable:
+def daily_states(runs: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Submissions per UTC day, final state and owner (exact owner counts
     follow from the owner-level rows)."""
     per_owner = runs.groupBy(F.to_date(F.col("submitted_at")).alias("day"), "state", "owner").agg(
         F.count(F.lit(1)).alias("jobs"))
-    table = SnapshotTable(table_path, ["day", "state", "owner"])
-    run_until_caught_up(per_owner, checkpoint, table.upsert, name="daily_states")
-    return table
+    run_until_caught_up(per_owner, checkpoint, into_table(table_path), name="daily_states")
+    return current_rows(runs.sparkSession, table_path, "day date, state string, owner string, jobs bigint",
+                        ["day", "state", "owner"])
 
 
-def daily_state_report(spark: SparkSession, table: SnapshotTable) -> DataFrame:
-    t = table.read(spark, "day date, state string, owner string, jobs bigint")
-    return t.groupBy("day", "state").agg(F.sum("jobs").cast("bigint").alias("jobs"),
+def daily_state_report(states: DataFrame) -> DataFrame:
+    """Jobs and distinct owners per day and state."""
+    return states.groupBy("day", "state").agg(F.sum("jobs").cast("bigint").alias("jobs"),
                                          F.count(F.lit(1)).alias("owners"))
 
 
-def key_sums(records: DataFrame, table_path: str, checkpoint: str) -> SnapshotTable:
+def key_sums(records: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Per-key exact sums of int values; a record seen in an earlier batch
     (same file_path and record_pos) is dropped by the deduplication state."""
     fresh = records.dropDuplicates(["file_path", "record_pos"])
@@ -72,9 +71,9 @@ def key_sums(records: DataFrame, table_path: str, checkpoint: str) -> SnapshotTa
     sums = d.groupBy(F.col("k.kind").alias("key_kind"), F.col("k.text").alias("key_text")).agg(
         F.sum(F.col("v.ival").cast("decimal(38,0)")).cast("decimal(38,0)").alias("total"),
         F.count(F.lit(1)).alias("n"))
-    table = SnapshotTable(table_path, ["key_kind", "key_text"])
-    run_until_caught_up(sums, checkpoint, table.upsert, name="key_sums")
-    return table
+    run_until_caught_up(sums, checkpoint, into_table(table_path), name="key_sums")
+    return current_rows(records.sparkSession, table_path,
+                        "key_kind string, key_text string, total decimal(38,0), n bigint", ["key_kind", "key_text"])
 
 
 PROGRESS_GROUP = "org.apache.hadoop.mapreduce.TaskCounter"
@@ -88,9 +87,7 @@ def distinct_progress(reports: DataFrame, table_path: str, checkpoint: str,
     r = (reports.where((F.col("counter_group") == group) & (F.col("counter_name") == name))
          .select("attempt_id", "reported_at", "value")
          .dropDuplicates(["attempt_id", "reported_at"]))
-    (r.writeStream.outputMode("append").format("parquet").option("path", table_path)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-     .awaitTermination())
+    run_until_caught_up(r, checkpoint, table_path, output_mode="append", name="distinct_progress")
     return table_path
 
 

@@ -1,114 +1,63 @@
-"""Keyed result tables maintained by streaming micro-batches.
+"""Result tables of streaming micro-batches: plain Parquet tables with a partition per batch.
 
-A :class:`SnapshotTable` is log-structured: each micro-batch writes only its
-own rows as ``delta=<batch id>`` (work proportional to the batch, not the
-table), and every ``compact_every`` batches the deltas are folded into a new
-``base=<batch id>``.  Readers take the newest complete base and the deltas
-after it and keep, per key, the winning row.  Every folder is written with
-Spark's commit protocol, so it has a ``_SUCCESS`` marker only when whole.
-Replaying a batch after a restart rewrites the same delta from the same
-input, and a delta already folded into a base is ignored, so updates are
-neither lost nor applied twice.
+A batch that is replayed after a restart replaces its own partition with the same rows, so
+updates are neither lost nor applied twice.  The current state is one aggregate over the
+partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairflow.sources.files import filesystem
+from pairflow.sources.files import exists
 
 BATCH = "_batch"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class SnapshotTable:
-    """A table keyed by ``keys``.  With ``order`` set, a key's row is replaced
-    only by a row with a greater ``order`` value; otherwise the newer batch's
-    row wins."""
+def into_table(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes each batch as one partition of the table."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+    return write
 
-    def __init__(self, path: str, keys: list[str], order: str | None = None,
-                 compact_every: int = 16):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.order = order
-        self.compact_every = compact_every
-        self._written: list[str] = []  # folders this object wrote and may remove
 
-    def _complete(self, prefix: str) -> list[int]:
-        fs, base = filesystem(self.path)
-        sel = pafs.FileSelector(base, allow_not_found=True, recursive=False)
-        out = []
-        for info in fs.get_file_info(sel):
-            if info.type == pafs.FileType.Directory and info.base_name.startswith(prefix + "="):
-                if fs.get_file_info(f"{info.path}/_SUCCESS").type == pafs.FileType.File:
-                    out.append(int(info.base_name.split("=", 1)[1]))
-        return sorted(out)
+def current_rows(spark: SparkSession, path: str, schema: str, keys: list[str], order: str | None = None) -> DataFrame:
+    """Every key's row with the greatest ``order``, or that of the latest batch."""
+    if not exists(path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, {BATCH} long").parquet(path)
+    others = [c for c in rows.columns if c not in (*keys, BATCH)]
+    rank = F.struct(order, BATCH) if order else F.col(BATCH)
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*others), rank).alias("r")).select(*keys, "r.*")
 
-    def _folder(self, prefix: str, n: int) -> str:
-        return f"{self.path}/{prefix}={n:012d}"
 
-    def _parts(self, spark: SparkSession, upto: int | None = None) -> list[DataFrame]:
-        bases = [b for b in self._complete("base") if upto is None or b <= upto]
-        start = bases[-1] if bases else -1
-        parts = []
-        if bases:
-            parts.append(spark.read.parquet(self._folder("base", start)).withColumn(BATCH, F.lit(start)))
-        for d in self._complete("delta"):
-            if d > start and (upto is None or d <= upto):
-                parts.append(spark.read.parquet(self._folder("delta", d)).withColumn(BATCH, F.lit(d)))
-        return parts
-
-    def _resolve(self, parts: list[DataFrame]) -> DataFrame:
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        cols = [c for c in rows.columns if c not in self.keys and c != BATCH]
-        rank = F.struct(F.col(self.order), F.col(BATCH)) if self.order else F.col(BATCH)
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), rank).alias("r"))
-        return latest.select(*self.keys, *[F.col("r")[c].alias(c) for c in cols])
-
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
-        parts = self._parts(spark)
-        if not parts:
-            return spark.createDataFrame([], schema) if schema else None
-        return self._resolve(parts)
-
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch target: write this batch's rows as a delta, and fold
-        the deltas into a new base every ``compact_every`` batches."""
-        spark = batch.sparkSession
-        delta = self._folder("delta", batch_id)
-        batch.write.mode("overwrite").parquet(delta)
-        if delta not in self._written:
-            self._written.append(delta)
-        bases = self._complete("base")
-        pending = [d for d in self._complete("delta") if d > (bases[-1] if bases else -1)]
-        if len(pending) >= self.compact_every:
-            self._compact(spark, batch_id)
-
-    def _compact(self, spark: SparkSession, upto: int) -> None:
-        base = self._folder("base", upto)
-        self._resolve(self._parts(spark, upto)).write.mode("overwrite").parquet(base)
-        # Folders this object wrote earlier are now folded into the new base.
-        keep = [base]
-        fs, _ = filesystem(self.path)
-        for folder in self._written:
-            local = filesystem(folder)[1]
-            if fs.get_file_info(local).type == pafs.FileType.Directory:
-                fs.delete_dir(local)
-        self._written = keep
-
-
-def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
+def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | str,
                         output_mode: str = "update", name: str | None = None) -> None:
-    """Process everything available now in micro-batches, then stop.  The
-    checkpoint holds offsets, commits and operator state, so a later run
-    resumes where this one stopped."""
-    w = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    """Process everything available now in micro-batches, then stop.
+
+    ``sink`` is a ``foreachBatch`` function, or a path to which files are appended.  The
+    checkpoint holds offsets, commits and operator state, so a later run resumes where this
+    one stopped.  State is kept on disk (RocksDB) unless the session names a state store:
+    that of a job that drops repeats grows with all rows it has seen.
+    """
+    conf = stream.sparkSession.conf
+    writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    writer = writer.format("parquet").option("path", sink) if isinstance(sink, str) else writer.foreachBatch(sink)
     if name:
-        w = w.queryName(name)
-    w.start().awaitTermination()
+        writer = writer.queryName(name)
+    own = "HDFSBackedStateStoreProvider" in conf.get(STATE_STORE)
+    before = conf.get(STATE_STORE)
+    if own:
+        conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        writer.start().awaitTermination()
+    finally:
+        if own:
+            conf.set(STATE_STORE, before)

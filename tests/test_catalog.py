@@ -112,19 +112,17 @@ def test_daily_merge_is_idempotent_and_resumes(spark, tables, tmp_path):
                      entry("/late", "File", 1, at=0), entry("/late", "File", 2, at=4)]
     base = tables(fs_entries=(rows, ENTRY_SCHEMA))
     entries = C.listings(spark, base)
-    day = F.date_format(F.col("listed_at"), "yyyy-MM-dd")
+    day = F.to_date("listed_at")
     days = sorted(r[0] for r in entries.select(day).distinct().collect())
-    cols = ["path", "kind", "bytes", "modified", "listed_at"]
     path = str(tmp_path / "catalog")
-    first = C.CrawlCatalog(path)
-    for d in days[:2]:  # stop after two days
-        first.merge(entries.where(day == d).select(*cols), d)
-    before = sorted(tuple(r) for r in first.report(spark).collect())
-    again = C.CrawlCatalog(path)
-    again.merge(entries.where(day == days[1]).select(*cols), days[1])  # the same batch again
-    again.merge(entries.where(day == days[0]).select(*cols), days[0])
-    assert sorted(tuple(r) for r in again.report(spark).collect()) == before
-    resumed = C.merge_daily_crawls(entries, C.CrawlCatalog(path))  # restart
+    C.merge_days(entries.where(day.isin(days[0], days[-1])), path)  # stop after two days, the last one early
+    before = sorted(tuple(r) for r in C.catalog_history(spark, path).collect())
+    C.merge_days(entries.where(day == days[-1]), path)  # the same batch again
+    assert sorted(tuple(r) for r in C.catalog_history(spark, path).collect()) == before
+    left = C.unmerged_days(entries, path)
+    assert {r[0] for r in left.select(day).distinct().collect()} == set(days[1:-1])
+    C.merge_days(left, path)  # restart
+    resumed = C.catalog_history(spark, path)
     got = {r.path: r for r in resumed.collect()}
     assert got["/user/a/small/f1"].bytes == 99 and got["/user/a/small/f1"].changed
     assert got["/user/a/small/f1"].versions == 2 and got["/late"].versions == 2
