@@ -12,8 +12,10 @@ start with ``_`` or ``.``.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -29,6 +31,8 @@ LISTING_SCHEMA = "path string, kind string, bytes bigint, modified timestamp"
 STATUS_SCHEMA = "path string, bytes bigint, status string"
 #: Bytes of a file that are in memory at once while it is copied.
 COPY_CHUNK = 4 << 20
+#: Bytes of whole files in one Arrow batch.
+READ_BYTES = 64 << 20
 
 
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -110,23 +114,73 @@ def walk(spark: SparkSession, root: str, start: str = "/") -> DataFrame:
     return out
 
 
+def _expand_batch(root: str, schema: pa.Schema):
+    """mapInArrow function: list the directory each row has come to, up to its next wildcard."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = filesystem(root)
+        for b in batches:
+            out = []
+            for row in b.to_pylist():
+                segments = row["rest"]
+                n = next(i for i, x in enumerate(segments) if "*" in x)
+                folder = "/".join([row["path"], *segments[:n]])
+                if fs.get_file_info(base.rstrip("/") + folder).type != pafs.FileType.Directory:
+                    continue
+                wanted = re.compile(".*".join(map(re.escape, segments[n].split("*"))), re.DOTALL)
+                for info in fs.get_file_info(pafs.FileSelector(base.rstrip("/") + folder)):
+                    if wanted.fullmatch(info.base_name):
+                        out.append({"pattern": row["pattern"], "path": f"{folder}/{info.base_name}", "rest": segments[n + 1:], "name": info.base_name, "kind": _kind(info.type)})
+            yield pa.RecordBatch.from_pylist(out, schema=schema)
+    return run
+
+
+def list_patterns(patterns: DataFrame, root: str) -> DataFrame:
+    """``pattern, path, name, kind`` of what lies in the directories that each pattern names.
+
+    A ``*`` stands for any run of characters within one name; all names count, also those
+    with a leading ``_`` or ``.``.  A pattern with a ``*`` gets ``/*`` appended unless it ends
+    so; one without lists the children of its directory.  Paths are relative to ``root``.
+
+    Patterns are expanded one wildcard at a time in parallel tasks, and only directories
+    that match so far are listed.
+    """
+    spark = patterns.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    whole = F.when(F.endswith("pattern", F.lit("/*")), F.col("pattern")).otherwise(F.concat(F.rtrim("pattern", F.lit("/")), F.lit("/*")))
+    left = patterns.select("pattern").distinct().select("pattern", F.lit("").alias("path"), F.filter(F.split(whole, "/"), lambda x: x != "").alias("rest"))
+    kind = StructType(left.schema.fields[:3] + StructType().add("name", "string").add("kind", "string").fields)
+    found = []
+    while not left.isEmpty():
+        level = materialize(left.repartition(parts).mapInArrow(_expand_batch(root, to_arrow_schema(kind)), kind))
+        found.append(level.where(F.size("rest") == 0))
+        left = level.where((F.size("rest") > 0) & (F.col("kind") == "Directory")).select("pattern", "path", "rest")
+    if not found:
+        return spark.createDataFrame([], "pattern string, path string, name string, kind string")
+    return reduce(DataFrame.unionByName, found).select("pattern", "path", "name", "kind")
+
+
 def _read_batch(root: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = filesystem(root)
+        schema = pa.schema([("path", pa.string()), ("content", pa.binary())])
         for b in batches:
-            paths = b.column("path").to_pylist()
-            contents = []
-            for rel in paths:
+            paths, contents, held = [], [], 0
+            for rel in b.column("path").to_pylist():
                 with fs.open_input_stream(_join(base, rel)) as f:
                     contents.append(f.read())
-            yield pa.RecordBatch.from_pydict({"path": paths, "content": contents},
-                                             schema=pa.schema([("path", pa.string()),
-                                                               ("content", pa.binary())]))
+                paths.append(rel)
+                held += len(contents[-1])
+                if held >= READ_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(contents, pa.binary())], schema=schema)
+                    paths, contents, held = [], [], 0
+            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(contents, pa.binary())], schema=schema)
     return run
 
 
 def read_files(files: DataFrame, root: str, path_col: str = "path") -> DataFrame:
-    """Whole content of each listed file as ``binary`` (empty files included)."""
+    """Whole content of each listed file as ``binary`` (empty files included).
+
+    A task holds READ_BYTES and one file more."""
     return files.select(F.col(path_col).alias("path")).mapInArrow(
         _read_batch(root), "path string, content binary")
 
@@ -185,9 +239,9 @@ def write_text_files(df: DataFrame, root: str, status_path: str, *, path_col: st
 
 def read_text_tree(spark: SparkSession, root: str, start: str = "/") -> DataFrame:
     """One row per file under ``root`` (relative ``path``, raw ``content``)."""
-    files = walk(spark, root, start).where(F.col("kind") == "File").select("path")
+    files = walk(spark, root, start).where(F.col("kind") == "File").select("path", "bytes")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return read_files(files.repartition(parts), root)
+    return read_files(dealt_by_size(files, "bytes", parts), root)
 
 
 def _same_bytes(fs: pafs.FileSystem, a: str, b: str) -> tuple[bool, int, str]:
