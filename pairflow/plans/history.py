@@ -197,6 +197,41 @@ def job_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
         "job_id", "upstream_job_id", F.col("depth").cast("int"))
 
 
+# ------------------------------------------------------------------ load
+
+def load_hours(attempts: DataFrame) -> DataFrame:
+    """How busy the cluster was in each hour and task type, for capacity planning.
+
+    Every attempt is cut at the hours it spans, so the most attempts running at once are
+    found hour by hour and no running total covers the whole history.
+    """
+    hour = lambda c: F.date_trunc("hour", c)
+    spans = F.explode(F.sequence(hour("started_at"), hour(F.col("finished_at") - F.expr("interval 1 microsecond")), F.expr("interval 1 hour")))
+    cut = attempts.where("finished_at > started_at").select("task_type", "started_at", "finished_at", spans.alias("hour"))
+    cut = cut.select("hour", "task_type", F.greatest("started_at", "hour").alias("a"), F.least("finished_at", F.col("hour") + F.expr("interval 1 hour")).alias("b"))
+    # At equal times ends come before starts.
+    turns = cut.select("hour", "task_type", F.inline(F.array(F.struct(F.col("a").alias("at"), F.lit(1).alias("turn")), F.struct(F.col("b").alias("at"), F.lit(-1).alias("turn")))))
+    running = F.sum("turn").over(Window.partitionBy("hour", "task_type").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0))
+    peaks = turns.withColumn("running", running).groupBy("hour", "task_type").agg(F.max("running").alias("peak"))
+    busy = cut.groupBy("hour", "task_type").agg(F.count("*").alias("attempts"), (F.sum(F.unix_micros("b") - F.unix_micros("a")) / 1e6).alias("busy_s"))
+    return busy.join(peaks, ["hour", "task_type"]).select("hour", "task_type", "attempts", "busy_s", "peak")
+
+
+def cluster_load_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Task time used and the most attempts running at once, per hour and task type."""
+    return load_hours(read_table(spark, base_dir, "task_attempts"))
+
+
+CLUSTER_LOAD_SQL = """
+WITH c AS (SELECT task_type, h AS hour, greatest(started_at, h) AS a, least(finished_at, h + INTERVAL 1 HOUR) AS b
+           FROM task_attempts, unnest(generate_series(date_trunc('hour', started_at), date_trunc('hour', finished_at - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS u(h)
+           WHERE finished_at > started_at)
+SELECT hour, task_type, count(*) AS attempts, sum(epoch_us(b) - epoch_us(a)) / 1e6 AS busy_s,
+       max((SELECT count(*) FROM c AS o WHERE o.hour = c.hour AND o.task_type = c.task_type AND o.a <= c.a AND o.b > c.a)) AS peak
+FROM c GROUP BY hour, task_type
+"""
+
+
 # ------------------------------------------------------------------ encode / emit
 
 def encode_column(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairflow.operators import jobs, pairs
@@ -108,3 +108,70 @@ WITH l AS (SELECT l_orderkey AS k, count(*) AS lines, sum(l_extendedprice * (1 -
            FROM orders FULL JOIN l ON o_orderkey = k)
 SELECT orderkey, CASE WHEN fault IS NULL THEN o_custkey END AS custkey, lines, CASE WHEN fault IS NULL THEN revenue END AS revenue, fault FROM b
 """
+
+
+# ------------------------------------------------------------------ sessions
+
+def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's events split where more than ``gap_minutes`` pass, with the path taken in each session.
+
+    Rows equal in every column count once.  A session's events must fit into one row.
+    """
+    order = Window.partitionBy("user_id").orderBy("ts", "event_id", F.col("event_type").asc_nulls_last())
+    before = F.lag("ts").over(order)
+    new = F.coalesce(F.col("ts") > before + F.expr(f"interval {gap_minutes} minutes"), F.lit(True)).cast("long")
+    held = (events.where("user_id is not null and ts is not null").distinct()
+            .withColumn("new", new).withColumn("session", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    step = F.struct("ts", "event_id", F.col("event_type").isNull().alias("last"), "event_type")
+    return held.groupBy("user_id", "session").agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
+        F.transform(F.array_sort(F.collect_list(step)), lambda e: e["event_type"]).alias("path"),
+        F.sum(F.coalesce("value", F.lit(0.0))).alias("value")).drop("session")
+
+
+def event_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's sessions, with the types of their events in order."""
+    return sessions(read_table(spark, base_dir, "events"))
+
+
+EVENT_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+     n AS (SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE, true)::INT AS new FROM e),
+     s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING) AS session FROM n)
+SELECT user_id, min(ts) AS started_at, max(ts) AS ended_at, list(event_type ORDER BY ts, event_id, event_type NULLS LAST) AS path,
+       sum(coalesce(value, 0)) AS value FROM s GROUP BY user_id, session
+"""
+
+
+# ------------------------------------------------------------------ parts bought together
+
+def part_pairs(lines: DataFrame, least_orders: int = 2) -> DataFrame:
+    """Parts that share at least ``least_orders`` orders, and how much more often than chance.
+
+    The pairs are made inside each order.  An order's parts are few next to the table; the
+    work grows with the square of the longest order, not of the most frequent part.
+    """
+    held = lines.where("l_orderkey is not null and l_partkey is not null").select("l_orderkey", "l_partkey").distinct()
+    orders = held.select("l_orderkey").distinct().count()
+    of_part = held.groupBy("l_partkey").agg(F.count("*").alias("n"))
+    basket = held.groupBy("l_orderkey").agg(F.array_sort(F.collect_list("l_partkey")).alias("p"))
+    first = basket.select("p", F.posexplode("p").alias("at", "part_a"))
+    pairs = first.select("part_a", F.explode(F.slice("p", F.col("at") + 2, F.size("p"))).alias("part_b"))
+    often = pairs.groupBy("part_a", "part_b").agg(F.count("*").alias("orders")).where(F.col("orders") >= least_orders)
+    a, b = (of_part.select(F.col("l_partkey").alias(f"part_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    lift = F.col("orders").cast("double") * orders / (F.col("n_a").cast("double") * F.col("n_b"))
+    return often.join(a, "part_a").join(b, "part_b").select("part_a", "part_b", "orders", lift.alias("lift"))
+
+
+def part_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of parts for bundles, from all order lines."""
+    return part_pairs(read_table(spark, base_dir, "lineitem"))
+
+
+PART_PAIRS_SQL = """
+WITH l AS (SELECT DISTINCT l_orderkey AS o, l_partkey AS p FROM lineitem WHERE l_partkey IS NOT NULL AND l_orderkey IS NOT NULL),
+     n AS (SELECT p, count(*) AS n FROM l GROUP BY p),
+     c AS (SELECT a.p AS part_a, b.p AS part_b, count(*) AS orders FROM l a JOIN l b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT part_a, part_b, orders, orders::DOUBLE * (SELECT count(DISTINCT o) FROM l) / (x.n::DOUBLE * y.n) AS lift
+FROM c JOIN n x ON x.p = part_a JOIN n y ON y.p = part_b
+"""
