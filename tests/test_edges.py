@@ -82,10 +82,11 @@ def test_words_are_lower_cased_by_character(spark):
 def test_an_older_day_that_arrives_late_is_merged(spark, tmp_path):
     row = lambda path, day: (path, "File", day, datetime(2026, 3, day), datetime(2026, 3, day, 5))
     schema = "path string, kind string, bytes long, modified timestamp, listed_at timestamp"
-    table = catalog.CrawlCatalog(str(tmp_path / "catalog"), compact_every=2)
-    catalog.merge_daily_crawls(spark.createDataFrame([row("/a", 2), row("/a", 4), row("/b", 5)], schema), table)
+    table = str(tmp_path / "catalog")
+    catalog.merge_days(spark.createDataFrame([row("/a", 2), row("/a", 4), row("/b", 5)], schema), table)
     late = spark.createDataFrame([row("/a", 2), row("/a", 3), row("/c", 1)], schema)
-    found = {r.path: (r.bytes, r.versions) for r in catalog.merge_daily_crawls(late, table).collect()}
+    catalog.merge_days(catalog.unmerged_days(late, table), table)
+    found = {r.path: (r.bytes, r.versions) for r in catalog.catalog_history(spark, table).collect()}
     assert found == {"/a": (4, 3), "/b": (5, 1), "/c": (1, 1)}
 
 

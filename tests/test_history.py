@@ -71,14 +71,14 @@ def test_streams_with_restart_match_batch(spark, tmp_path):
         stream = spark.readStream.schema(COUNTER_SCHEMA).option("recursiveFileLookup", "true").parquet(str(src))
         latest = SJ.latest_reports(stream, table, ckpt)
         SJ.distinct_progress(stream, ptable, pckpt)
-    totals = [(r.counter_name, r.value) for r in SJ.counter_totals(spark, latest, attempts).orderBy("counter_name").collect()]
+    totals = [(r.counter_name, r.value) for r in SJ.counter_totals(latest, attempts).orderBy("counter_name").collect()]
     assert totals == [("MAP_INPUT_RECORDS", 20), ("n", 30)]
     win = sorted((r.window_start.minute, r.records) for r in SJ.progress_windows(spark, ptable, attempts).collect())
     assert win == [(0, 12), (1, 8)]
 
 
-def test_snapshot_table_compaction_and_replay(spark, tmp_path):
-    from pairflow.streaming.tables import SnapshotTable
+def test_current_rows_after_a_replayed_batch(spark, tmp_path):
+    from pairflow.streaming.tables import current_rows, into_table
 
     schema = "k string, v long, at long"
     batches = [[("a", 1, 5), ("b", 1, 1)], [("a", 2, 3), ("c", 7, 2)], [("b", 4, 9)],
@@ -86,12 +86,9 @@ def test_snapshot_table_compaction_and_replay(spark, tmp_path):
     for order, want in ((None, {"a": 9, "b": 4, "c": 1, "d": 3}),
                         ("at", {"a": 9, "b": 4, "c": 7, "d": 3})):
         path = str(tmp_path / f"t-{order}")
-        table = SnapshotTable(path, ["k"], order=order, compact_every=2)
+        assert current_rows(spark, path, schema, ["k"], order).count() == 0
         for i, rows in enumerate(batches):
-            table.upsert(spark.createDataFrame(rows, schema), i)
+            into_table(path)(spark.createDataFrame(rows, schema), i)
             if i == 2:  # a replayed batch changes nothing
-                table.upsert(spark.createDataFrame(rows, schema), i)
-        got = {r.k: r.v for r in table.read(spark).collect()}
-        assert got == want
-        again = SnapshotTable(path, ["k"], order=order, compact_every=2)  # a restarted reader
-        assert {r.k: r.v for r in again.read(spark).collect()} == want
+                into_table(path)(spark.createDataFrame(rows, schema), i)
+        assert {r.k: r.v for r in current_rows(spark, path, schema, ["k"], order).collect()} == want
