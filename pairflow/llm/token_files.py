@@ -29,6 +29,8 @@ from pairflow.sources.files import filesystem
 MAGIC = b"TOKENS8B"
 #: Ids coded at once, a whole number of blocks.
 GROUP = 1024 * simple8b.BLOCK
+#: The id in the files of a document that has none; it sorts first.
+NO_ID = -(1 << 63)
 
 
 class TokenFileWriter:
@@ -105,7 +107,8 @@ def read_token_file(file) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 def write_token_files(docs: DataFrame, root: str, tokenizer: str, end_id: int) -> DataFrame:
     """Tokenise ``doc_id, text`` and write one file per range of document ids below ``root``.
 
-    A null text has only the end id; repeated rows are all kept.  Files appear under their
+    A null text has only the end id; repeated rows are all kept.  Rows without an id come
+    first, in an order that their texts give.  Files appear under their
     final name when complete, so a task that runs again replaces its own file by the same
     bytes.  Returns the written manifest: ``part, path, docs, tokens``, in document order of
     ``part``.
@@ -126,8 +129,11 @@ def write_token_files(docs: DataFrame, root: str, tokenizer: str, end_id: int) -
         fs.move(hidden, path)
         yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "path": [f"{part:06d}.tok"], "docs": [docs_], "tokens": [tokens]})
 
-    ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+    number = F.col("doc_id").cast("long")
+    # Rows without an id may be many: their texts spread them over the files.
+    spread = F.when(number.isNull(), F.xxhash64("text")).alias("spread")
+    ordered = (docs.select(F.coalesce(number, F.lit(NO_ID)).alias("doc_id"), "text", spread)
+               .repartitionByRange("doc_id", "spread").sortWithinPartitions("doc_id", "spread").select("doc_id", "text"))
     ordered.mapInArrow(run, "part int, path string, docs long, tokens long").write.parquet(f"{root}/manifest")
     return docs.sparkSession.read.parquet(f"{root}/manifest")
 
@@ -144,7 +150,7 @@ def read_token_files(manifest: DataFrame, root: str) -> DataFrame:
                         data = pa.py_buffer(ids.astype("<u4"))
                         ends = pa.py_buffer(((start - start[0]) * 4).astype(np.int32))
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(doc_ids), pa.array(start[:-1] + before), pa.BinaryArray.from_buffers(pa.binary(), len(doc_ids), [None, ends, data])],
+                            [pa.array(doc_ids, mask=doc_ids == NO_ID), pa.array(start[:-1] + before), pa.BinaryArray.from_buffers(pa.binary(), len(doc_ids), [None, ends, data])],
                             names=["doc_id", "start", "ids"])
 
     # One row per file, so the running total is over a small table.

@@ -119,6 +119,16 @@ def test_every_sequence_has_the_target_mixture(spark):
             assert min(i for i, x in held.items() if "later" in x) >= max(n for s, n in ends.items() if s != "later")
 
 
+def test_rows_without_an_id_are_in_the_files(spark, tmp_path):
+    rows = [(None, "a b"), (7, "c"), (None, None), (None, "a b"), (-3, "d e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    manifest = token_files.write_token_files(docs, str(tmp_path / "f"), path("word_bpe_49k.json"), 2)
+    found = token_files.read_token_files(manifest, str(tmp_path / "f")).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, None, -3, 7]
+    assert [r.start for r in found] == np.cumsum([0, *[len(r.ids) // 4 for r in found[:-1]]]).tolist()
+    assert sorted(len(r.ids) // 4 for r in found[:3]) == [1, 3, 3]
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert packing.pack(none, path("word_bpe_49k.json"), 2).count() == 0
