@@ -205,7 +205,7 @@ def approx_file_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def side_data_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Totals per filesystem address: each path's fs_id looked up in the small
-    filesystems dictionary (broadcast; it has one row per filesystem), after
+    filesystems dictionary, after
     pre-aggregating the catalog per fs_id."""
     cat = current(listings(spark, base_dir), ["fs_id", "kind", "bytes", "replication"])
     per_fs = cat.groupBy("fs_id").agg(
@@ -215,7 +215,7 @@ def side_data_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("kind") == "File", F.col("bytes") * F.col("replication"))),
                    F.lit(0)).alias("raw_bytes"))
     fss = read_table(spark, base_dir, "filesystems").select("fs_id", "uri")
-    j = per_fs.join(F.broadcast(fss), "fs_id", "left")
+    j = per_fs.join(fss, "fs_id", "left")
     return j.groupBy("uri").agg(*[F.sum(c).cast("bigint").alias(c)
                                   for c in ("files", "dirs", "bytes", "raw_bytes")])
 
