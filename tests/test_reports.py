@@ -8,7 +8,8 @@ import duckdb
 import pytest
 from records_fixture import info
 
-from pairflow.plans import catalog, history, records, requests, text
+from pairflow.functions import typedbytes as tb
+from pairflow.plans import catalog, history, records, requests, seqfiles, text
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -112,3 +113,31 @@ def test_words_and_their_files(spark, base):
     assert {r.word: (r.n, r.files) for r in text.text_word_count(spark, base).collect()} == {w: (n, len(paths[w])) for w, n in counts.items()}
     index = {r.word: (r.paths, r.n_files) for r in text.inverted_index_job(spark, base).collect()}
     assert index == {w: (sorted(p, key=str.encode), len(p)) for w, p in paths.items()}
+
+
+def typed_value(node):
+    """Column and value of one parsed payload."""
+    if node.kind == "list" and all(x.kind == "int" for x in node.value):
+        return "value_ints", [x.value for x in node.value]
+    if node.kind == "map":
+        last = {tb.canonical_text(k): (k, v) for k, v in node.value}
+        if all(k.kind == "string" and v.kind == "int" for k, v in last.values()):
+            return "value_counts", {k.value: v.value for k, v in last.values()}
+    return ("value_json", tb.canonical_text(node)) if node.kind in ("list", "map") else (f"value_{node.kind}", node.value)
+
+
+def test_typed_table_of_records(spark, base):
+    expected = {}
+    for path, pos, key, value in table(base, "tb_records", "file_path, record_pos, key_tb, value_tb"):
+        (kind, text_, _, k), (_, _, _, v) = info(bytes(key)), info(bytes(value))
+        if k is not None and v is not None:
+            expected[path, pos] = ({"string": "key_string", "int": "key_int"}.get(kind, "key_json"), k.value if kind in ("string", "int") else text_, *typed_value(v))
+    found = seqfiles.record_table_job(spark, base)
+    names = found.columns[2:]
+    plain = lambda x: repr(sorted(x.items())) if isinstance(x, dict) else repr(bytes(x)) if isinstance(x, bytes | bytearray) else repr(x)
+    rows = found.collect()
+    assert len(rows) == len(expected) > 100
+    for r in rows:
+        held = [(n, r[n]) for n in names if r[n] is not None]
+        want = expected[r.file_path, r.record_pos]
+        assert len(held) == 2 and (held[0][0], plain(held[0][1]), held[1][0], plain(held[1][1])) == (want[0], plain(want[1]), want[2], plain(want[3]))
