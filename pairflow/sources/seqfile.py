@@ -25,7 +25,7 @@ import struct
 import uuid
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import groupby
@@ -45,6 +45,8 @@ from pairflow.functions.columnar import decode_array, encode_array
 from pairflow.sources.files import filesystem
 
 TYPED_BYTES_CLASS = "org.apache.hadoop.typedbytes.TypedBytesWritable"
+#: The usual classes of key and value.
+TYPED_BYTES = (TYPED_BYTES_CLASS, TYPED_BYTES_CLASS)
 CODECS = {
     "zlib": "org.apache.hadoop.io.compress.DefaultCodec",
     "gzip": "org.apache.hadoop.io.compress.GzipCodec",
@@ -125,6 +127,48 @@ PAYLOADS = {
 }
 
 
+def _text_record(payload: bytes) -> bytes:
+    out = bytearray()
+    write_vlong(out, len(payload) - 5)
+    return bytes(out + payload[5:])
+
+
+def _counted_record(payload: bytes) -> bytes:
+    return struct.pack(">i", len(payload)) + payload
+
+
+def _whole_record(size: int) -> Callable[[bytes], bytes]:
+    return lambda payload: int.from_bytes(payload[1:], "big", signed=True).to_bytes(size, "big", signed=True)
+
+
+#: How typed-bytes payloads become the records of a class, and the type codes that they may have.
+RECORDS = {
+    TYPED_BYTES_CLASS: (range(256), _counted_record),
+    "org.apache.hadoop.io.Text": ([7], _text_record),
+    "org.apache.hadoop.io.BytesWritable": ([0], lambda payload: payload[1:]),
+    "org.apache.hadoop.io.ByteWritable": ([1, 3], _whole_record(1)),
+    "org.apache.hadoop.io.BooleanWritable": ([2], lambda payload: payload[1:]),
+    "org.apache.hadoop.io.IntWritable": ([1, 3], _whole_record(4)),
+    "org.apache.hadoop.io.LongWritable": ([1, 3, 4], _whole_record(8)),
+    "org.apache.hadoop.io.FloatWritable": ([6], lambda payload: struct.pack(">f", *struct.unpack(">d", payload[1:]))),
+    "org.apache.hadoop.io.DoubleWritable": ([6], lambda payload: payload[1:]),
+}
+
+
+def record_writer(name: str) -> Callable[[bytes], bytes]:
+    """The function that turns payloads into records of the class ``name``."""
+    if name not in RECORDS:
+        raise TypeError(f"records of class {name} can't be written")
+    codes, form = RECORDS[name]
+
+    def write(payload: bytes) -> bytes:
+        if payload[0] not in codes:
+            raise TypeError(f"a value of type code {payload[0]} isn't a {name}")
+        return form(payload)
+
+    return write
+
+
 class Header:
     __slots__ = ("key_class", "value_class", "key_payload", "value_payload", "compressed", "block",
                  "codec", "metadata", "sync", "end")
@@ -140,12 +184,13 @@ class Header:
 
 
 def encode_header(sync: bytes, compression: str | None = None,
-                  metadata: dict[str, str] | None = None, block: bool = False) -> bytes:
+                  metadata: dict[str, str] | None = None, block: bool = False,
+                  classes: tuple[str, str] = TYPED_BYTES) -> bytes:
     if block and not compression:
         raise ValueError("block compression needs a codec")
     out = bytearray(b"SEQ\x06")
-    _write_text(out, TYPED_BYTES_CLASS)
-    _write_text(out, TYPED_BYTES_CLASS)
+    for name in classes:
+        _write_text(out, name)
     out.append(1 if compression else 0)
     out.append(1 if block else 0)
     if compression:
@@ -196,24 +241,21 @@ def parse_header(buf: bytes, path: str = "") -> Header:
 
 # ------------------------------------------------------------------ records
 
-def _writable(payload: bytes) -> bytes:
-    return struct.pack(">i", len(payload)) + payload
-
-
-def encode_records(pairs, sync: bytes, start: int, compression: str | None = None):
+def encode_records(pairs, sync: bytes, start: int, compression: str | None = None,
+                   classes: tuple[str, str] = TYPED_BYTES):
     """Yield (offset, bytes) per record, with sync markers interleaved; the
     offset is where the record (not its preceding sync) starts."""
     pos = start
     last_sync = start
     escape = struct.pack(">i", SYNC_ESCAPE) + sync
+    key_record, value_record = map(record_writer, classes)
     for key, value in pairs:
         chunk = b""
         if pos - last_sync >= SYNC_INTERVAL:
             chunk = escape
             last_sync = pos
             pos += len(escape)
-        k = _writable(key)
-        v = _writable(value)
+        k, v = key_record(key), value_record(value)
         if compression == "zlib":
             v = zlib.compress(v)
         elif compression == "gzip":
@@ -227,13 +269,15 @@ def _compress(data: bytes, compression: str) -> bytes:
     return zlib.compress(data) if compression == "zlib" else gzip.compress(data)
 
 
-def encode_blocks(pairs, sync: bytes, start: int, compression: str, block_bytes: int = 1 << 20):
+def encode_blocks(pairs, sync: bytes, start: int, compression: str, block_bytes: int = 1 << 20,
+                  classes: tuple[str, str] = TYPED_BYTES):
     """Yield (places, bytes) per block: a sync marker, the record count and
     the compressed key-length, key, value-length and value buffers."""
     pos = start
     escape = struct.pack(">i", SYNC_ESCAPE) + sync
     bufs = [bytearray(), bytearray(), bytearray(), bytearray()]
     count = 0
+    key_record, value_record = map(record_writer, classes)
 
     def flush():
         nonlocal pos
@@ -248,7 +292,7 @@ def encode_blocks(pairs, sync: bytes, start: int, compression: str, block_bytes:
         return places, bytes(out)
 
     for key, value in pairs:
-        k, v = _writable(key), _writable(value)
+        k, v = key_record(key), value_record(value)
         write_vlong(bufs[0], len(k))
         bufs[1] += k
         write_vlong(bufs[2], len(v))
@@ -264,21 +308,21 @@ def encode_blocks(pairs, sync: bytes, start: int, compression: str, block_bytes:
 
 def write_records(fs: pafs.FileSystem, path: str, pairs, compression: str | None = None,
                   metadata: dict[str, str] | None = None, block: bool = False,
-                  block_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
+                  block_bytes: int = 1 << 20, classes: tuple[str, str] = TYPED_BYTES) -> Iterator[tuple[int, int]]:
     """Write one SequenceFile while ``pairs`` is read, and yield the place of
     every record once it is written: its offset and 0, or its block's offset and
     its number in the block.  With ``block`` (and a codec), records are
     compressed together in blocks of about ``block_bytes`` uncompressed bytes."""
     sync = uuid.uuid4().bytes
-    header = encode_header(sync, compression, metadata, block)
+    header = encode_header(sync, compression, metadata, block, classes)
     with fs.open_output_stream(path) as f:
         f.write(header)
         if block:
-            for places, data in encode_blocks(pairs, sync, len(header), compression, block_bytes):
+            for places, data in encode_blocks(pairs, sync, len(header), compression, block_bytes, classes):
                 f.write(data)
                 yield from places
         else:
-            for offset, data in encode_records(pairs, sync, len(header), compression):
+            for offset, data in encode_records(pairs, sync, len(header), compression, classes):
                 f.write(data)
                 yield offset, 0
 
@@ -575,6 +619,7 @@ class SeqFileWriter(DataSourceArrowWriter):
         self.root, self.run = options["path"], uuid.uuid4().hex
         self.compression = options.get("compression") or None
         self.block = options.get("block", "false") == "true"
+        self.classes = tuple(options.get(f"{part}Class", TYPED_BYTES_CLASS) for part in ("key", "value"))
 
     def staging(self) -> tuple[pafs.FileSystem, str, str]:
         fs, base = filesystem(self.root)
@@ -592,7 +637,7 @@ class SeqFileWriter(DataSourceArrowWriter):
                     yield from zip(*(encode_array(part.column(c)).to_pylist() for c in ("key", "value")))
 
         fs.create_dir(staging, recursive=True)
-        for _ in write_records(fs, path, pairs(), self.compression, block=self.block):
+        for _ in write_records(fs, path, pairs(), self.compression, block=self.block, classes=self.classes):
             pass
         return WrittenPart(path)
 
@@ -667,13 +712,18 @@ def _bytes(v: str) -> int:
 
 # ------------------------------------------------------------------ writer
 
-def write_columns(df: DataFrame, path: str, *, compression: str | None = "zlib", block: bool = False) -> str:
+def write_columns(df: DataFrame, path: str, *, compression: str | None = "zlib", block: bool = False,
+                  classes: tuple[str, str] = TYPED_BYTES) -> str:
     """Write the columns ``key`` and ``value``, of any type made of booleans, numbers, strings,
     bytes, lists, maps and structs, as SequenceFiles in a new directory, one part file per task.
 
     An existing path is refused.  Files get their names, and the directory its ``_SUCCESS``,
-    when all tasks are done; a job that fails leaves no part file.
+    when all tasks are done; a job that fails leaves no part file.  Other tools can read the
+    files if ``classes`` names standard classes of key and value, such as
+    ``org.apache.hadoop.io.Text``; the columns must have the types of these.
     """
+    for name in classes:
+        record_writer(name)  # an unknown class fails here, not in a task
     fs, base = filesystem(path)
     if fs.get_file_info(base).type != pafs.FileType.NotFound:
         raise FileExistsError(f"target exists: {path}")
@@ -682,7 +732,7 @@ def write_columns(df: DataFrame, path: str, *, compression: str | None = "zlib",
         encode_array(pa.array([], field.type))  # a type without a form fails here, not in a task
     df.sparkSession.dataSource.register(SeqFileDataSource)
     (pairs.write.format("typedbytes_seq").mode("append").option("compression", compression or "")
-     .option("block", str(block).lower()).save(path))
+     .option("block", str(block).lower()).option("keyClass", classes[0]).option("valueClass", classes[1]).save(path))
     return path
 
 

@@ -6,6 +6,7 @@ import pyarrow.fs as pafs
 import pytest
 
 from pairflow.functions import typedbytes as tb
+from pairflow.plans import seqfiles
 from pairflow.sources import seqfile as sq
 
 PAIRS = [(tb.encode(f"k{i}"), tb.encode([i, "x" * (i % 7)])) for i in range(500)]
@@ -89,3 +90,31 @@ def test_standard_classes_become_typed_columns(spark, tmp_path):
     io.SequenceFile.createWriter(p.getFileSystem(conf), conf, p, name("LongWritable"), name("MD5Hash"), kinds.NONE).close()
     with pytest.raises(Exception, match="MD5Hash"):
         sq.read_pairs(spark, f"{tmp_path}/other").collect()
+
+
+def test_files_of_standard_classes_for_other_tools(spark, tmp_path):
+    jvm, conf, io = _hadoop(spark)
+    cases = {"Text": ("string", ["", " É x\n", "日本"]), "Bytes": ("binary", [b"", b"\x00\xff"]), "Boolean": ("boolean", [True, False]), "Byte": ("tinyint", [-3]),
+             "Int": ("int", [-70000, 5]), "Long": ("bigint", [2**40]), "Float": ("float", [0.5]), "Double": ("double", [-0.0, float("nan"), 0.1])}
+    name = lambda kind: "org.apache.hadoop.io." + (kind if kind == "Text" else kind + "Writable")
+    expected = []
+    for n, (kind, (ddl, values)) in enumerate(cases.items()):
+        rows = spark.createDataFrame(list(enumerate(values)), f"key bigint, value {ddl}").coalesce(1)
+        sq.write_columns(rows, str(tmp_path / kind), compression=[None, "zlib", "zlib"][n % 3], block=n % 3 == 2, classes=(name("Long"), name(kind)))
+        p = jvm.org.apache.hadoop.fs.Path(f"file://{tmp_path}/{kind}/part-r-00000")
+        reader = io.SequenceFile.Reader(p.getFileSystem(conf), p, conf)
+        key, value = io.LongWritable(), getattr(io, name(kind).rsplit(".", 1)[1])()
+        read = []
+        while reader.next(key, value):
+            read.append((key.get(), value.toString() if kind == "Text" else bytes(value.copyBytes()) if kind == "Bytes" else value.get()))
+        reader.close()
+        assert repr(read) == repr(list(enumerate(values)))
+        column = {"Text": 0, "Bytes": 1, "Float": 3, "Double": 3}.get(kind, 2)
+        expected += [(kind, i, *[(int(v) if column == 2 else v) if c == column else None for c in range(4)]) for i, v in enumerate(values)]
+    for size in (100, 1 << 20):
+        found = seqfiles.import_standard_classes(spark, [f"{tmp_path}/*"], split_size=size)
+        assert sorted(repr((*r[:3], r[3] and bytes(r[3]), *r[4:])) if r[3] else repr(tuple(r)) for r in found.collect()) == sorted(map(repr, expected))
+    with pytest.raises(TypeError, match="MD5Hash"):
+        sq.write_columns(rows, str(tmp_path / "never"), classes=(name("Long"), "org.apache.hadoop.io.MD5Hash"))
+    with pytest.raises(Exception, match="isn't a org.apache.hadoop.io.Text"):
+        sq.write_columns(rows, str(tmp_path / "never"), classes=(name("Long"), name("Text")))
