@@ -34,6 +34,15 @@ def test_split_reads_equal_whole_reads(tmp_path, compression):
         assert got == whole
 
 
+@pytest.mark.parametrize("block", [False, True])
+def test_empty_and_malformed_payloads_are_kept(tmp_path, block):
+    fs = pafs.LocalFileSystem()
+    pairs = [(tb.encode("a"), b""), (b"", tb.encode(1)), (b"", b""), (b"\x07\x00", b"\xff")]  # malformed on purpose
+    path = str(tmp_path / "f.seq")
+    sq.write_file(fs, path, pairs, "zlib", block=block)
+    assert [(k, v) for *_, k, v in sq.read_split(fs, path, 0, fs.get_file_info(path).size + 1)] == pairs
+
+
 def test_spark_reader_and_missing_input(spark, tmp_path):
     fs = pafs.LocalFileSystem()
     (tmp_path / "d").mkdir()
