@@ -103,7 +103,8 @@ def schedule(rows: DataFrame, window: int, targets: Mapping[str, float] | None =
     pieces = pieces.withColumn("range", F.floor(F.col("window") / per_range))
     ranges = pieces.groupBy("range").agg(F.sum("size").alias("held"))
     ranges = ranges.select("range", (F.sum("held").over(Window.orderBy("range")) - F.col("held")).alias("base"))
-    inside = Window.partitionBy("range").orderBy("window", "source", "task", "row")
+    # A window may serve a queue twice, and so two pieces of one document.
+    inside = Window.partitionBy("range").orderBy("window", "source", "task", "row", "start")
     placed = pieces.withColumn("at", F.sum("size").over(inside) - F.col("size")).join(ranges, "range")
     piece = F.struct("start", F.col("size").cast("long").alias("size"), (F.col("base") + F.col("at")).alias("at"))
     return placed.groupBy("task", "row").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))

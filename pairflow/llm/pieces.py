@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer single text is handled alone.
 SLICE_BYTES = 8 << 20
-#: Distinct pieces remembered by one task before it starts afresh.
+#: About so many distinct pieces are remembered by one task; those not seen lately go first.
 MEMORY_PIECES = 400_000
 
 SPACES = np.zeros(256, bool)
@@ -53,9 +53,14 @@ def _strings(data: np.ndarray, borders: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data))
 
 
+def _within(data: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """``marked[data]``, without an index of eight bytes for every byte of text."""
+    return np.frombuffer(bytearray(data).translate(marked.tobytes()), bool)
+
+
 def _after_letter(data: np.ndarray) -> np.ndarray:
     """For every byte but the first, whether an ASCII or Latin-1 letter ends before it."""
-    found = LETTERS[data[:-1]]
+    found = _within(data[:-1], LETTERS)
     found[1:] |= (data[:-2] == 0xC3) & (data[1:-1] != 0x97) & (data[1:-1] != 0xB7)
     return found
 
@@ -70,18 +75,18 @@ def words(data: np.ndarray, borders: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """
     if not len(data):
         return pa.array([], pa.large_string()), np.zeros(len(borders), np.int64)
-    space = SPACES[data]
+    space = _within(data, SPACES)
     begins = np.ones(len(data), bool)
-    begins[1:] = space[:-1] | (_after_letter(data) & STOPS[data[1:]])
+    begins[1:] = space[:-1] | (_after_letter(data) & _within(data[1:], STOPS))
     begins[borders[:-1][borders[:-1] < len(data)]] = True
     begins &= ~space
-    starts = np.flatnonzero(begins)
-    kept = np.cumsum(~space)
+    starts, kept = np.flatnonzero(begins), ~space
     if not CAPITAL_IN_SPECIAL.search(data):
-        capital = UPPER[data]
+        capital = _within(data, UPPER)
         capital[:-1] &= data[1:] < 128
         data = np.where(capital, data | 32, data)
-    pieces = _strings(data[~space], np.append(kept[starts] - 1, kept[-1]))
+    data = data[kept]
+    pieces = _strings(data, np.append(np.flatnonzero(begins[kept]), len(data)))
     return pieces, np.searchsorted(starts, borders)
 
 
@@ -93,12 +98,12 @@ def spaced_words(data: np.ndarray, borders: np.ndarray) -> tuple[pa.Array, np.nd
     """
     if not len(data):
         return pa.array([], pa.large_string()), np.zeros(len(borders), np.int64)
-    after_space = SPACES[data]
+    after_space = _within(data, SPACES)
     # Wider white space ends in these bytes; leaving a border out is always right.
     after_space[1:] |= data[:-1] == 0xC2
     after_space[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
     begins = np.zeros(len(data), bool)
-    begins[1:] = ((data[1:] == 32) & ~after_space[:-1]) | (_after_letter(data) & STOPS[data[1:]])
+    begins[1:] = ((data[1:] == 32) & ~after_space[:-1]) | (_after_letter(data) & _within(data[1:], STOPS))
     begins[borders[:-1][borders[:-1] < len(data)]] = True
     starts = np.flatnonzero(begins)
     return _strings(data, np.append(starts, len(data))), np.searchsorted(starts, borders)
@@ -112,16 +117,19 @@ class PieceIds:
     """
 
     def __init__(self, cut: Callable, encode: Callable[[list[str]], list[bytes]]):
-        self.cut, self.encode, self.known = cut, encode, {}
+        self.cut, self.encode, self.known, self.older = cut, encode, {}, {}
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, ids, text borders in them) for runs of rows."""
         for row, data, borders in text_slices(texts):
             pieces, first = self.cut(data, borders)
             distinct = pieces.dictionary_encode()
-            names = distinct.dictionary.to_pylist()
-            if len(self.known) > MEMORY_PIECES:
-                self.known = {}
+            names = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist()
+            if len(self.known) > MEMORY_PIECES // 2:
+                self.known, self.older = {}, self.known
+            for x in names:
+                if x not in self.known and x in self.older:
+                    self.known[x] = self.older[x]
             new = [x for x in names if x not in self.known]
             self.known.update(zip(new, self.encode(new)))
             coded = pa.array([self.known[x] for x in names], pa.large_binary()).take(distinct.indices)

@@ -95,6 +95,16 @@ def test_packing_keeps_every_id_and_the_mixture(spark):
         assert ends[-1] == 512 or sequence == max(by_sequence)
 
 
+def test_pieces_of_one_document_in_one_window_follow_each_other(spark):
+    rows = [(i, "the " * 4000, "large" if i % 20 < 11 else "small") for i in range(20)]  # quanta of 70 and 58 for shares of 70.4 and 57.6
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    held = {}
+    for p in packing.pack(docs, path("word_bpe_49k.json"), 2, length=128).drop("ids").collect():
+        held.setdefault(p.sequence_id, []).append((p.offset, p.length))
+    for pieces in held.values():
+        assert [o for o, _ in sorted(pieces)] == np.cumsum([0, *[n for _, n in sorted(pieces)[:-1]]]).tolist()
+
+
 def test_every_sequence_has_the_target_mixture(spark):
     rng = random.Random(2)
     sources = ["web"] * 300 + ["books"] * 30 + ["code"] * 60 + ["rare"] * 4 + ["later"] * 20 + [None] * 10
