@@ -63,11 +63,15 @@ def daily_state_report(states: DataFrame) -> DataFrame:
 
 def key_sums(records: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Per-key exact sums of int values; a record seen in an earlier batch
-    (same file_path and record_pos) is dropped by the deduplication state."""
-    fresh = records.dropDuplicates(["file_path", "record_pos"])
-    d = fresh.select(decode("key_tb", "kind", "text").alias("k"),
-                     decode("value_tb", "kind", "ival").alias("v"))
-    d = d.where(F.col("k.kind").isNotNull() & (F.col("v.kind") == "int"))
+    (same file_path and record_pos) is dropped by the deduplication state.
+
+    Copies of a record are identical, so records that add nothing to a sum are
+    left out first: neither they nor any payload reach the state's shuffle.
+    """
+    d = records.select("file_path", "record_pos", decode("key_tb", "kind", "text").alias("k"),
+                       decode("value_tb", "kind", "ival").alias("v"))
+    d = (d.where(F.col("k.kind").isNotNull() & (F.col("v.kind") == "int"))
+         .dropDuplicates(["file_path", "record_pos"]))
     sums = d.groupBy(F.col("k.kind").alias("key_kind"), F.col("k.text").alias("key_text")).agg(
         F.sum(F.col("v.ival").cast("decimal(38,0)")).cast("decimal(38,0)").alias("total"),
         F.count(F.lit(1)).alias("n"))
