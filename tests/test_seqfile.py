@@ -1,8 +1,16 @@
+import json
+import pickle
+import struct
+
 import pyarrow.fs as pafs
 import pytest
+from pyspark.sql.types import StructType
 
 from pairflow.functions import typedbytes as tb
+from pairflow.functions.payloads import decode, first_code
+from pairflow.plans import seqfiles
 from pairflow.sources import seqfile as sq
+from pairflow.sources.files import filesystem
 
 
 def test_record_frame_bytes():
@@ -71,3 +79,49 @@ def test_vlong_round_trip():
         out = bytearray()
         sq.write_vlong(out, n)
         assert sq.read_vlong(bytes(out), 0) == (n, len(out))
+
+
+def test_reading_tasks_do_not_carry_the_list_of_all_files():
+    sent = []
+    for n in (1, 1000):
+        files = json.dumps([[f"/data/{i}/part-00000", 100] for i in range(n)])
+        reader = sq.SeqFileReader({"files": files}, StructType.fromDDL("path string"))
+        assert sum(len(p.ranges) for p in reader.partitions()) == n
+        sent.append(len(pickle.dumps(reader)))
+    assert sent[0] == sent[1]
+
+
+def test_described_payloads_equal_decoded_ones(spark, tmp_path):
+    # Made up for the test: control characters, broken UTF-8, cut and empty payloads.
+    texts = [b"a\x1f\x0b\n\"\\u001f\\", b"\xff\xc3\xa9\xe2\x80", b""]
+    payloads = [tb.STRING.to_bytes() + struct.pack(">i", len(t)) + t for t in texts]
+    payloads += [tb.encode(v) for v in (-5, 2**40, 0.5, True, b"\x00", ["x", 1, 1.0], {"k": 2})] + [b"", b"\x07\x00", b"\x0c"]
+    fs, path = filesystem(str(tmp_path / "pairs"))
+    sq.write_file(fs, path, [(p, p) for p in payloads], "zlib")
+    seen = sq.read_pairs(spark, path, schema="value binary, key_code int, key_kind string, key_text string")
+    rows = seen.select("*", decode("value", "kind", "text").alias("d"), first_code("value").alias("code")).collect()
+    assert len(rows) == len(payloads)
+    for r in rows:
+        assert (r.key_code, r.key_kind, r.key_text) == (r.code, r.d.kind, r.d.text)
+
+
+def test_rewriting_equals_decoding_and_encoding():
+    vector = lambda *items: b"\x08" + struct.pack(">i", len(items)) + b"".join(items)
+    entries = lambda *items: b"\x0a" + struct.pack(">i", len(items) // 2) + b"".join(items)
+    one, long_one, text = tb.encode(1), b"\x04" + struct.pack(">q", 1), tb.encode("é")
+    for payload in (long_one, b"\x01\xff", b"\x02\x07", b"\x05" + struct.pack(">f", 1.5), vector(one, one), vector(one, long_one, text),
+                    b"\x09" + one + text + b"\xff", entries(one, text, text, one, long_one, one), entries(tb.encode(0.0), one, tb.encode(-0.0), text)):
+        assert tb.rewrite(payload) == tb.encode(tb.to_python(tb.parse(payload)))
+        for broken in (payload[:-1], payload + b"\x00"):
+            with pytest.raises(tb.Malformed):
+                tb.rewrite(broken)
+
+
+def test_export_splits_only_large_datasets(spark, tmp_path):
+    rows = [(f"/d/{name}/part-0", i, tb.encode(i), tb.encode(str(i))) for name, n in (("big", 25), ("small", 10)) for i in range(n)]
+    records = spark.createDataFrame(rows, "file_path string, record_pos long, key_tb binary, value_tb binary")
+    manifest = seqfiles.export_pairs(records, *(str(tmp_path / n) for n in ("out", "manifest", "rejected")), records_per_file=10)
+    files = {r.file for r in manifest.collect()}
+    assert manifest.count() == 35 and {f for f in files if "small" in f} == {"/d/small/part-00000"}
+    assert {f for f in files if "big" in f} == {f"/d/big/part-0000{i}" for i in range(3)}
+    assert all((tmp_path / "out" / f.strip("/")).is_file() for f in files)
